@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from valuelens.operators import estimates as est
+from valuelens.operators import sectors as sec
 from valuelens.operators import valuation as val
 from valuelens.sources.tables import Tables, scan_history
 
@@ -102,3 +103,57 @@ def series_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_tables(spark: SparkSession, root: str) -> DataFrame:
     return scan_history(spark, root)
+
+
+# --- sectors ---------------------------------------------------------------------------
+
+def select_measures(spark: SparkSession, root: str) -> DataFrame:
+    return sec.select_measures(_t(spark, root).sectors)
+
+
+def year_end_rate(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return sec.year_end_rate(t.sectors, t.history)
+
+
+def last_actual_year(spark: SparkSession, root: str) -> DataFrame:
+    return sec.last_actual_year(_t(spark, root).sectors)
+
+
+def period_labels(spark: SparkSession, root: str) -> DataFrame:
+    return sec.period_labels(_t(spark, root).sectors)
+
+
+def sector_wide(spark: SparkSession, root: str) -> DataFrame:
+    return sec.sector_wide(_t(spark, root).sectors)
+
+
+def sector_pe_long(spark: SparkSession, root: str) -> DataFrame:
+    return sec.sector_pe_long(_t(spark, root).sectors)
+
+
+def sector_rank(spark: SparkSession, root: str) -> DataFrame:
+    return sec.sector_rank(_t(spark, root).sectors)
+
+
+def sector_share(spark: SparkSession, root: str) -> DataFrame:
+    return sec.sector_share(_t(spark, root).sectors)
+
+
+def sector_share_stack(spark: SparkSession, root: str) -> DataFrame:
+    return sec.sector_share_stack(_t(spark, root).sectors)
+
+
+def sector_correlation(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return sec.sector_correlation(t.sectors, t.history)
+
+
+def sector_distance(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return sec.sector_distance(t.sectors, t.history)
+
+
+def sector_cluster_order(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return sec.sector_cluster_order(t.sectors, t.history)
