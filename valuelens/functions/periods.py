@@ -46,7 +46,7 @@ def quarter_index(yr_qtr: str | Column) -> Column:
 def text_date(text: str | Column) -> Column:
     """The first space-separated word of a text read as ``M/D/YYYY``; null unless a real date."""
     word = F.substring_index(_col(text), " ", 1)
-    return F.when(word.rlike(TEXT_DATE_PATTERN), F.try_to_date(word, F.lit("M/d/yyyy")))
+    return F.when(word.rlike(TEXT_DATE_PATTERN), F.try_to_date(word, "M/d/yyyy"))
 
 
 def cell_date(date: str | Column = "date", text: str | Column = "text") -> Column:
@@ -70,7 +70,7 @@ def workbook_date(name: str | Column) -> Column:
     """The file date of a valid workbook name; null for other names or impossible dates."""
     n = _col(name)
     ymd = F.concat_ws("-", *[F.regexp_extract(n, WORKBOOK_NAME_PATTERN, i) for i in (2, 3, 4)])
-    return F.when(n.rlike(WORKBOOK_NAME_PATTERN), F.try_to_date(ymd, F.lit("yyyy-MM-dd")))
+    return F.when(n.rlike(WORKBOOK_NAME_PATTERN), F.try_to_date(ymd, "yyyy-MM-dd"))
 
 
 def file_entity(file: str | Column) -> Column:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from valuelens.operators import estimates as est
+from valuelens.operators import files as fil
+from valuelens.operators import rates as rat
 from valuelens.operators import sectors as sec
 from valuelens.operators import valuation as val
 from valuelens.sources.tables import Tables, scan_history
@@ -157,3 +159,44 @@ def sector_distance(spark: SparkSession, root: str) -> DataFrame:
 def sector_cluster_order(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return sec.sector_cluster_order(t.sectors, t.history)
+
+
+# --- files, ledger and rates -----------------------------------------------------------
+
+def file_date(spark: SparkSession, root: str) -> DataFrame:
+    return fil.file_date(_t(spark, root).arrivals)
+
+
+def discover_files(spark: SparkSession, root: str) -> DataFrame:
+    return fil.discover_files(_t(spark, root).arrivals)
+
+
+def new_files(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return fil.new_files(t.arrivals, t.ledger)
+
+
+def latest_file_per_quarter(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return fil.latest_file_per_quarter(t.arrivals, t.ledger)
+
+
+def files_to_read(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return fil.files_to_read(t.arrivals, t.ledger)
+
+
+def ordered_periods(spark: SparkSession, root: str) -> DataFrame:
+    return fil.ordered_periods(_t(spark, root).ledger)
+
+
+def load_rates(spark: SparkSession, root: str) -> DataFrame:
+    return rat.load_rates(_t(spark, root).rates)
+
+
+def quarter_key(spark: SparkSession, root: str) -> DataFrame:
+    return rat.quarter_key(_t(spark, root).rates)
+
+
+def quarter_end_rate(spark: SparkSession, root: str) -> DataFrame:
+    return rat.quarter_end_rate(_t(spark, root).rates)
