@@ -27,7 +27,7 @@ def sector_name(label: str | Column) -> Column:
 
 def raw_header(text: str | Column = "text", num: str | Column = "num") -> Column:
     """A header cell as text: its text, or its number written as an integer."""
-    return F.coalesce(_col(text), _col(num).cast("bigint").cast("string"))
+    return F.coalesce(_col(text), _col(num).try_cast("bigint").cast("string"))
 
 
 def year_header(raw: str | Column) -> Column:

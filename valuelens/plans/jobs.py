@@ -8,13 +8,17 @@ DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from valuelens.operators import estimates as est
+from valuelens.operators import history as hist
+from valuelens.operators import sheets as sh
+from valuelens.operators import validate as vld
 from valuelens.operators import files as fil
 from valuelens.operators import rates as rat
 from valuelens.operators import sectors as sec
 from valuelens.operators import valuation as val
-from valuelens.sources.tables import Tables, scan_history
+from valuelens.sources.tables import SECTOR_COLUMNS, Tables, scan_history
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -200,3 +204,117 @@ def quarter_key(spark: SparkSession, root: str) -> DataFrame:
 
 def quarter_end_rate(spark: SparkSession, root: str) -> DataFrame:
     return rat.quarter_end_rate(_t(spark, root).rates)
+
+
+# --- workbook sheets -------------------------------------------------------------------
+
+def cell_date(spark: SparkSession, root: str) -> DataFrame:
+    return sh.cell_dates(_t(spark, root).cells)
+
+
+def clean_headers(spark: SparkSession, root: str) -> DataFrame:
+    return sh.clean_headers(_t(spark, root).cells)
+
+
+def clean_sector_names(spark: SparkSession, root: str) -> DataFrame:
+    return sh.clean_sector_names(_t(spark, root).cells)
+
+
+def anchor_rows(spark: SparkSession, root: str) -> DataFrame:
+    return sh.anchor_rows(_t(spark, root).cells, sh.ESTIMATES_SHEET, sh.ACTUALS_KEYS)
+
+
+def anchor_cols(spark: SparkSession, root: str) -> DataFrame:
+    return sh.anchor_cols(_t(spark, root).cells, sh.SECTOR_SHEET, sh.SECTOR_SCAN_ROW,
+                          sh.SECTOR_SCAN_START)
+
+
+def cell_block(spark: SparkSession, root: str) -> DataFrame:
+    return sh.cell_block(_t(spark, root).cells)
+
+
+def snapshot_prices(spark: SparkSession, root: str) -> DataFrame:
+    return sh.snapshot_prices(_t(spark, root).cells)
+
+
+def load_actuals(spark: SparkSession, root: str) -> DataFrame:
+    return sh.load_actuals(_t(spark, root).cells)
+
+
+def load_fundamentals(spark: SparkSession, root: str) -> DataFrame:
+    return sh.load_fundamentals(_t(spark, root).cells)
+
+
+def load_estimates(spark: SparkSession, root: str) -> DataFrame:
+    return sh.load_estimates(_t(spark, root).cells)
+
+
+def load_margins(spark: SparkSession, root: str) -> DataFrame:
+    return sh.load_margins(_t(spark, root).cells)
+
+
+def load_sectors(spark: SparkSession, root: str) -> DataFrame:
+    return sh.load_sectors(_t(spark, root).cells)
+
+
+def sector_measures(spark: SparkSession, root: str) -> DataFrame:
+    return sh.sector_measures(_t(spark, root).cells)
+
+
+# --- loads and merges ------------------------------------------------------------------
+
+def append_provisional(spark: SparkSession, root: str) -> DataFrame:
+    return hist.append_provisional(_t(spark, root).cells)
+
+
+def enrich_history(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return hist.enrich_workbooks(t.cells, t.rates, t.entities)
+
+
+def merge_history(spark: SparkSession, root: str) -> DataFrame:
+    """Stored history merged with each entity's newest workbook that has actuals."""
+    t = _t(spark, root)
+    cells = t.cells
+    lay = sh.estimates_layout(cells)
+    newest = hist.newest_with_anchor(lay, "act_row")
+    load = (hist.append_provisional(cells.join(newest.select("file"), "file", "left_semi"))
+            .join(newest, "file").drop("file", "source"))
+    stored = t.history.select("entity", *hist.ACTUAL_FIELDS)
+    return hist.merge_history(stored, load).select("entity", *hist.ACTUAL_FIELDS, "source")
+
+
+def merge_sectors(spark: SparkSession, root: str) -> DataFrame:
+    """The stored sector panel merged with each entity's newest workbook that has a sector sheet."""
+    t = _t(spark, root)
+    cells = t.cells
+    newest = hist.newest_with_anchor(sh.sector_layout(cells).withColumn("has", F.lit(1)), "has")
+    load = (sh.sector_measures(cells.join(newest.select("file"), "file", "left_semi"))
+            .join(newest, "file").drop("file"))
+    return hist.merge_sectors(t.sectors, load).select(*SECTOR_COLUMNS, "source")
+
+
+def replace_vintage(spark: SparkSession, root: str) -> DataFrame:
+    """Stored vintages with every vintage loaded from the workbooks replaced whole."""
+    t = _t(spark, root)
+    load = hist.newest_per_vintage(sh.load_estimates(t.cells))
+    return hist.replace_vintage(t.estimates, load)
+
+
+def normalize_types(spark: SparkSession, root: str) -> DataFrame:
+    return hist.normalize_types(_t(spark, root).history)
+
+
+def settled_periods(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return hist.settled_periods(t.history, t.sectors)
+
+
+def validate_inputs(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return vld.validate_inputs(t.arrivals, t.cells, t.rates)
+
+
+def vintage_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return vld.vintage_mismatch(t.arrivals, t.cells)
