@@ -18,7 +18,11 @@ from valuelens.operators import files as fil
 from valuelens.operators import rates as rat
 from valuelens.operators import sectors as sec
 from valuelens.operators import valuation as val
-from valuelens.sources.tables import SECTOR_COLUMNS, Tables, scan_history
+from valuelens.plans import update as upd
+from valuelens.session import new_run_dir
+from valuelens.sources.store import VersionedStore
+from valuelens.sources.tables import (ESTIMATE_COLUMNS, HISTORY_COLUMNS, SECTOR_COLUMNS, Tables,
+                                      scan_history)
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -318,3 +322,48 @@ def validate_inputs(spark: SparkSession, root: str) -> DataFrame:
 def vintage_mismatch(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return vld.vintage_mismatch(t.arrivals, t.cells)
+
+
+# --- update runs -----------------------------------------------------------------------
+
+def _updated_store(spark: SparkSession, root: str) -> tuple[VersionedStore, Tables]:
+    t = _t(spark, root)
+    store = VersionedStore(spark, new_run_dir(spark, "update"))
+    upd.run_update(store, t.arrivals, t.cells, t.rates, t.entities, initial=t)
+    return store, t
+
+
+def _latest_or(store: VersionedStore, name: str, fallback: DataFrame) -> DataFrame:
+    return store.read(name) if store.latest_version(name) is not None else fallback
+
+
+def ingest_update(spark: SparkSession, root: str) -> DataFrame:
+    """One update run over the tables under ``root``; the per-file outcomes of the new ledger."""
+    store, t = _updated_store(spark, root)
+    return upd.outcomes(_latest_or(store, "ledger", t.ledger))
+
+
+def refresh_history(spark: SparkSession, root: str) -> DataFrame:
+    """The stored quarterly history after one update run."""
+    store, t = _updated_store(spark, root)
+    return _latest_or(store, "quarterly_history", t.history).select(*HISTORY_COLUMNS)
+
+
+def refresh_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """The stored forecast vintages after one update run."""
+    store, t = _updated_store(spark, root)
+    return _latest_or(store, "estimate_vintages", t.estimates).select(*ESTIMATE_COLUMNS)
+
+
+def refresh_sectors(spark: SparkSession, root: str) -> DataFrame:
+    """The stored sector panel after one update run."""
+    store, t = _updated_store(spark, root)
+    return _latest_or(store, "sector_panel", t.sectors).select(*SECTOR_COLUMNS)
+
+
+def rebuild_from_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild every stored table from all workbooks with an empty ledger; the new history."""
+    t = _t(spark, root)
+    store = VersionedStore(spark, new_run_dir(spark, "rebuild"))
+    upd.rebuild(store, t.arrivals, t.cells, t.rates, t.entities, current=t)
+    return store.read("quarterly_history").select(*HISTORY_COLUMNS)
