@@ -18,8 +18,11 @@ from valuelens.operators import files as fil
 from valuelens.operators import rates as rat
 from valuelens.operators import sectors as sec
 from valuelens.operators import valuation as val
+from valuelens.operators import vintages as vin
+from valuelens.plans import reports as rep
 from valuelens.plans import update as upd
 from valuelens.session import new_run_dir
+from valuelens.sources import ledger_json as lj
 from valuelens.sources.store import VersionedStore
 from valuelens.sources.tables import (ESTIMATE_COLUMNS, HISTORY_COLUMNS, SECTOR_COLUMNS, Tables,
                                       scan_history)
@@ -367,3 +370,31 @@ def rebuild_from_archive(spark: SparkSession, root: str) -> DataFrame:
     store = VersionedStore(spark, new_run_dir(spark, "rebuild"))
     upd.rebuild(store, t.arrivals, t.cells, t.rates, t.entities, current=t)
     return store.read("quarterly_history").select(*HISTORY_COLUMNS)
+
+
+def ledger_json(spark: SparkSession, root: str) -> DataFrame:
+    """Write each entity's ledger as a JSON document (a new store version) and read it back."""
+    store = VersionedStore(spark, new_run_dir(spark, "ledger-json"))
+    lj.write_ledger_json(store, _t(spark, root).ledger)
+    return lj.read_ledger_json(store)
+
+
+# --- vintages and reports --------------------------------------------------------------
+
+def vintages_wide(spark: SparkSession, root: str) -> DataFrame:
+    return vin.vintages_wide(_t(spark, root).estimates)
+
+
+def vintages_tall(spark: SparkSession, root: str) -> DataFrame:
+    """The wide layout built from the stored vintages, unpacked back to forecast rows."""
+    return vin.vintages_tall(vin.vintages_wide(_t(spark, root).estimates))
+
+
+def valuation_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return rep.valuation_report(t.history, t.estimates, t.ledger)
+
+
+def sector_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return rep.sector_report(t.sectors, t.history)

@@ -142,15 +142,24 @@ class StoredState:
     sectors: DataFrame
 
 
-def stored_state(store: VersionedStore, initial: Tables | None) -> StoredState:
-    """The current stored tables: the store's latest versions, else the initial tables."""
+def stored_state(store: VersionedStore, initial: Tables | None,
+                 below: int | None = None) -> StoredState:
+    """The current stored tables: the store's latest versions (older than ``below``),
+    else the initial tables."""
     spark = store.spark
+    committed = store.committed()
+
+    def latest(name: str) -> int | None:
+        vs = [v for v, ts in committed.items() if name in ts and (below is None or v < below)]
+        return max(vs) if vs else None
 
     def pick(name: str, attr: str) -> DataFrame:
-        if store.latest_version(name) is not None:
-            return store.read(name)
+        v = latest(name)
+        if v is not None:
+            return store.read(name, v)
         return getattr(initial, attr) if initial is not None else empty(spark, name)
-    led = (store.read("ledger") if store.latest_version("ledger") is not None
+    lv = latest("ledger")
+    led = (store.read("ledger", lv) if lv is not None
            else (initial.ledger if initial is not None else empty(spark, "ledger_entries")))
     return StoredState(with_outcomes(led), pick("quarterly_history", "history"),
                        pick("estimate_vintages", "estimates"), pick("sector_panel", "sectors"))
@@ -166,26 +175,29 @@ def run_update(store: VersionedStore, arrivals: DataFrame, cells: DataFrame, rat
     explicit ``version`` the run writes versions ``version`` (tables) and
     ``version + 1`` (ledger), so replaying it rewrites the same folders.
     """
-    state = state or stored_state(store, initial)
+    if version is None:
+        version = store.next_version()
+    state = state or stored_state(store, initial, below=version)
     now = recorded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     if rate_obs.limit(1).count() == 0:
         return None
-    if version is None:
-        latest = store.latest_version()
-        version = 1 if latest is None else latest + 1
     store.write_files({"intake": intake(arrivals, state.ledger, cells)}, version)
     checked = store.spark.read.parquet(store.table_dir("intake", version))
     if checked.limit(1).count() == 0:
         return None
+    # The new files' cells are copied once into the version (the archive) and
+    # parsed from that copy, so no later step rescans the full cell table.
+    store.write_files({"archive": cells.join(checked.select("file"), "file", "left_semi")},
+                      version)
+    archived = store.spark.read.parquet(store.table_dir("archive", version))
     won = winners(state.ledger, checked)
     used_before = state.ledger.where(F.col("used")).select("file")
     to_read = won.join(used_before, "file", "left_anti")
-    r = refresh(to_read, cells, rate_obs, entity_info, state.history, state.estimates,
+    r = refresh(to_read, archived, rate_obs, entity_info, state.history, state.estimates,
                 state.sectors)
-    archived = cells.join(checked.select("file", "entity"), "file", "left_semi")
     store.write_files({"quarterly_history": r.history, "estimate_vintages": r.estimates,
                        "sector_panel": r.sectors, "rejects": rejects_table(checked, rate_obs),
-                       "vintage_mismatch": r.mismatches, "archive": archived},
+                       "vintage_mismatch": r.mismatches},
                       version, partition_by={"estimate_vintages": ["vintage"]})
     store.commit(version, ["intake", *RUN_TABLES], note="update")
     store.publish({"ledger": new_ledger(state.ledger, checked, won, now)}, version=version + 1,

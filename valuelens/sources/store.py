@@ -45,40 +45,46 @@ class VersionedStore:
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
-    def _versions_of(self, table: str | None) -> DataFrame:
-        v = self.versions()
-        return v if table is None else v.where(F.array_contains("tables", table))
+    def committed(self) -> dict[int, list[str]]:
+        """Committed version numbers and their tables (one small metadata read)."""
+        return {int(r["version"]): list(r["tables"])
+                for r in self.versions().select("version", "tables").collect()}
 
-    def latest_version(self, table: str | None = None) -> int | None:
-        """The newest committed version (holding ``table`` when given), or None."""
-        row = self._versions_of(table).agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+    def _candidates(self, table: str | None, below: int | None) -> list[int]:
+        return sorted(v for v, ts in self.committed().items()
+                      if (table is None or table in ts) and (below is None or v < below))
+
+    def latest_version(self, table: str | None = None, below: int | None = None) -> int | None:
+        """The newest committed version (holding ``table``, older than ``below``), or None."""
+        vs = self._candidates(table, below)
+        return vs[-1] if vs else None
 
     def previous_version(self, table: str | None = None) -> int | None:
         """The committed version before the latest (holding ``table``), or None."""
-        vs = self._versions_of(table).select("version")
-        latest = self.latest_version(table)
-        if latest is None:
-            return None
-        row = vs.where(F.col("version") < latest).agg(F.max("version").alias("v")).first()
-        return None if row["v"] is None else int(row["v"])
-
-    def read(self, table: str, version: int | None = None) -> DataFrame:
+        vs = self._candidates(table, None)
+        return vs[-2] if len(vs) > 1 else None
+
+    def read(self, table: str, version: int | None = None, fmt: str = "parquet",
+             schema=None) -> DataFrame:
         """A committed version of ``table`` (the latest when ``version`` is None)."""
         v = self.latest_version(table) if version is None else version
         if v is None:
             raise LookupError(f"no committed version of {table} under {self.root}")
-        return self.spark.read.parquet(self.table_dir(table, v))
+        reader = self.spark.read.format(fmt)
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.load(self.table_dir(table, v))
 
     def write_files(self, tables: dict[str, DataFrame], version: int,
-                    partition_by: dict[str, list[str]] | None = None) -> None:
+                    partition_by: dict[str, list[str]] | None = None,
+                    fmt: str = "parquet") -> None:
         """Write the tables' files for ``version`` without committing it."""
         for name, df in tables.items():
-            w = df.write.mode("overwrite")
+            w = df.write.mode("overwrite").format(fmt)
             cols = (partition_by or {}).get(name)
             if cols:
                 w = w.partitionBy(*cols)
-            w.parquet(self.table_dir(name, version))
+            w.save(self.table_dir(name, version))
 
     def commit(self, version: int, tables: list[str], note: str = "") -> None:
         """Write the commit record of ``version``; only now do readers see it."""
@@ -87,13 +93,17 @@ class VersionedStore:
         (self.spark.createDataFrame(rec, COMMIT_SCHEMA).coalesce(1)
              .write.mode("overwrite").json(f"{self.root}/_commits/v={version}"))
 
+    def next_version(self) -> int:
+        latest = self.latest_version()
+        return 1 if latest is None else latest + 1
+
     def publish(self, tables: dict[str, DataFrame], version: int | None = None,
-                partition_by: dict[str, list[str]] | None = None, note: str = "") -> int:
+                partition_by: dict[str, list[str]] | None = None, note: str = "",
+                fmt: str = "parquet") -> int:
         """Write every table, then commit them together as one version; returns it."""
         if version is None:
-            latest = self.latest_version()
-            version = 1 if latest is None else latest + 1
-        self.write_files(tables, version, partition_by)
+            version = self.next_version()
+        self.write_files(tables, version, partition_by, fmt)
         self.commit(version, list(tables), note)
         return version
 
