@@ -341,3 +341,210 @@ def clean_headers(cells: DataFrame) -> DataFrame:
                 .select("file", "sheet", "row", "col", F.lit("measure").alias("kind"), "raw",
                         measure_header("raw").alias("clean")))
     return est_hdr.unionByName(quarters).unionByName(measures)
+
+
+# --- reference SQL (DuckDB) for the sheet loaders, written from the block rules --------
+
+_CELL_DATE = ("coalesce(date, CASE WHEN regexp_full_match(split_part(text, ' ', 1), "
+              "'[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(split_part(text, ' ', 1), "
+              "'%m/%d/%Y')::DATE END)")
+_YQ = "strftime({d}, '%Y') || '-Q' || quarter({d})"
+_RAW = "coalesce(text, CAST(TRY_CAST(num AS BIGINT) AS VARCHAR))"
+
+CELL_DATE_SQL = f"""
+SELECT file, sheet, row, max({_CELL_DATE}) AS value FROM sheet_cells WHERE col = 1 GROUP BY ALL
+"""
+
+_EST_LAYOUT = f"""
+est AS (SELECT * FROM sheet_cells WHERE sheet = 'ESTIMATES&PEs'),
+c1 AS (SELECT DISTINCT file, row, coalesce(text, '') AS text FROM est WHERE col = 1),
+lay0 AS (
+  SELECT f.file,
+    (SELECT min(row) FROM c1 WHERE c1.file = f.file AND text IN ('Date', 'Data as of the close of:')) AS as_of_row,
+    (SELECT min(row) FROM c1 WHERE c1.file = f.file AND text = 'ESTIMATES') AS est_row,
+    (SELECT min(row) FROM c1 WHERE c1.file = f.file AND text IN ('ACTUALS', 'Actuals')) AS act_row,
+    (SELECT min(row) FROM c1 WHERE c1.file = f.file AND text = 'QTR') AS qtr_row
+  FROM (SELECT DISTINCT file FROM est) f),
+lay AS (
+  SELECT l.*,
+    (SELECT min(p.row + 1) FROM c1 p WHERE p.file = l.file AND p.row >= l.est_row
+       AND p.text NOT IN ('ACTUALS', 'Actuals')
+       AND NOT EXISTS (SELECT 1 FROM c1 q WHERE q.file = l.file AND q.row = p.row + 1
+                       AND q.text NOT IN ('ACTUALS', 'Actuals'))) AS est_stop,
+    (SELECT min(p.row + 1) FROM c1 p WHERE p.file = l.file AND p.row >= l.act_row
+       AND NOT EXISTS (SELECT 1 FROM c1 q WHERE q.file = l.file AND q.row = p.row + 1)) AS act_stop
+  FROM lay0 l),
+snap AS (
+  SELECT l.file,
+    max(CASE WHEN e.row = l.as_of_row AND e.col = 4 THEN {_CELL_DATE.replace('date', 'e.date').replace('text', 'e.text')} END) AS as_of_date,
+    max(CASE WHEN e.row = l.as_of_row + 1 AND e.col = 4 THEN e.num END) AS as_of_price,
+    max(CASE WHEN e.row = l.act_row - 2 AND e.col = 1 THEN {_CELL_DATE.replace('date', 'e.date').replace('text', 'e.text')} END) AS prov_date,
+    max(CASE WHEN e.row = l.act_row - 2 AND e.col = 2 THEN e.num END) AS prov_price
+  FROM lay l LEFT JOIN est e ON e.file = l.file GROUP BY l.file)"""
+
+ANCHOR_ROWS_SQL = f"""
+WITH {_EST_LAYOUT}
+SELECT file, act_row AS anchor_row, act_stop AS stop_row FROM lay
+"""
+
+ANCHOR_COLS_SQL = """
+WITH sec AS (SELECT * FROM sheet_cells WHERE sheet = 'SECTOR EPS'),
+r8 AS (SELECT DISTINCT file, col FROM sec WHERE row = 8),
+f AS (SELECT DISTINCT file FROM sec),
+b AS (
+  SELECT f.file, (SELECT min(c) FROM (SELECT 3 AS c UNION SELECT col + 1 FROM r8 WHERE r8.file = f.file AND col >= 3) g
+                  WHERE NOT EXISTS (SELECT 1 FROM r8 WHERE r8.file = f.file AND r8.col = g.c)) AS blank_col
+  FROM f)
+SELECT b.file, b.blank_col, b.blank_col + 1 AS data_first,
+       (SELECT min(c) FROM (SELECT b.blank_col + 2 AS c UNION SELECT col + 1 FROM r8
+                             WHERE r8.file = b.file AND col >= b.blank_col + 2) g
+        WHERE NOT EXISTS (SELECT 1 FROM r8 WHERE r8.file = b.file AND r8.col = g.c)) - 1 AS data_last
+FROM b
+"""
+
+CELL_BLOCK_SQL = """
+WITH q AS (SELECT * FROM sheet_cells WHERE sheet = 'QUARTERLY DATA'),
+c1 AS (SELECT DISTINCT file, row, coalesce(text, '') AS text FROM q WHERE col = 1),
+a AS (SELECT file, min(row) AS anchor_row FROM c1 WHERE text = 'END' GROUP BY file),
+s AS (SELECT a.file, a.anchor_row,
+        (SELECT min(p.row + 1) FROM c1 p WHERE p.file = a.file AND p.row >= a.anchor_row
+           AND NOT EXISTS (SELECT 1 FROM c1 x WHERE x.file = a.file AND x.row = p.row + 1)) AS stop_row
+      FROM a)
+SELECT q.file, q.row,
+       max(CASE WHEN col = 1 THEN date END) AS a_date, max(CASE WHEN col = 1 THEN text END) AS a_text,
+       max(CASE WHEN col = 4 THEN num END) AS d, max(CASE WHEN col = 5 THEN num END) AS e,
+       max(CASE WHEN col = 6 THEN num END) AS f, max(CASE WHEN col = 7 THEN num END) AS g,
+       max(CASE WHEN col = 9 THEN num END) AS i
+FROM q JOIN s ON s.file = q.file WHERE q.row > s.anchor_row AND q.row < s.stop_row
+  AND q.col IN (1, 4, 5, 6, 7, 9)
+GROUP BY q.file, q.row
+"""
+
+SNAPSHOT_PRICES_SQL = f"""
+WITH {_EST_LAYOUT}
+SELECT file, 'as_of' AS kind, as_of_date AS date, {_YQ.format(d='as_of_date')} AS yr_qtr,
+       as_of_price AS price FROM snap WHERE as_of_date IS NOT NULL
+UNION ALL
+SELECT file, 'provisional', prov_date, {_YQ.format(d='prov_date')}, prov_price
+FROM snap WHERE prov_date IS NOT NULL
+"""
+
+
+def _block_sql(cols: dict[str, int], lo: str, hi: str) -> str:
+    picks = ", ".join(f"max(CASE WHEN e.col = {c} THEN e.num END) AS {n}" for n, c in cols.items())
+    return f"""
+  SELECT e.file, e.row, max(CASE WHEN e.col = 1 THEN {_CELL_DATE.replace('date', 'e.date').replace('text', 'e.text')} END) AS d, {picks}
+  FROM est e JOIN lay l ON l.file = e.file
+  WHERE e.row > l.{lo} AND e.row < l.{hi} GROUP BY e.file, e.row"""
+
+
+LOAD_ACTUALS_SQL = f"""
+WITH {_EST_LAYOUT}, b AS ({_block_sql(ACTUAL_COLS, 'act_row', 'act_stop')})
+SELECT file, {_YQ.format(d='d')} AS yr_qtr, d AS date, {", ".join(ACTUAL_COLS)}
+FROM b WHERE d IS NOT NULL
+"""
+
+LOAD_ESTIMATES_SQL = f"""
+WITH {_EST_LAYOUT}, b AS ({_block_sql(ESTIMATE_COLS, 'est_row', 'est_stop')})
+SELECT b.file, upper(split_part(b.file, '-eps-est', 1)) AS entity,
+       {_YQ.format(d='s.as_of_date')} AS vintage, {_YQ.format(d='b.d')} AS yr_qtr, b.d AS date,
+       {", ".join('b.' + c for c in ESTIMATE_COLS)}
+FROM b JOIN snap s ON s.file = b.file WHERE b.d IS NOT NULL AND s.as_of_date IS NOT NULL
+"""
+
+LOAD_FUNDAMENTALS_SQL = f"""
+WITH q AS (SELECT * FROM sheet_cells WHERE sheet = 'QUARTERLY DATA'),
+c1 AS (SELECT DISTINCT file, row, coalesce(text, '') AS text FROM q WHERE col = 1),
+a AS (SELECT file, min(row) AS anchor_row FROM c1 WHERE text = 'END' GROUP BY file),
+s AS (SELECT a.file, a.anchor_row,
+        (SELECT min(p.row + 1) FROM c1 p WHERE p.file = a.file AND p.row >= a.anchor_row
+           AND NOT EXISTS (SELECT 1 FROM c1 x WHERE x.file = a.file AND x.row = p.row + 1)) AS stop_row
+      FROM a),
+b AS (
+  SELECT q.file, q.row, max(CASE WHEN q.col = 1 THEN {_CELL_DATE.replace('date', 'q.date').replace('text', 'q.text')} END) AS d,
+         {", ".join(f"max(CASE WHEN q.col = {c} THEN q.num END) AS {n}" for n, c in FUNDAMENTAL_COLS.items())}
+  FROM q JOIN s ON s.file = q.file WHERE q.row > s.anchor_row AND q.row < s.stop_row
+  GROUP BY q.file, q.row)
+SELECT file, {_YQ.format(d='d')} AS yr_qtr, d AS date, {", ".join(FUNDAMENTAL_COLS)}
+FROM b WHERE d IS NOT NULL
+"""
+
+LOAD_MARGINS_SQL = f"""
+WITH {_EST_LAYOUT},
+hdr AS (
+  SELECT e.file, e.col, max({_RAW.replace('text', 'e.text').replace('num', 'e.num')}) AS raw
+  FROM est e JOIN lay l ON l.file = e.file WHERE e.row = l.qtr_row AND e.col >= 2 GROUP BY e.file, e.col),
+stop AS (
+  SELECT f.file, (SELECT min(c) FROM (SELECT 3 AS c UNION SELECT col + 1 FROM hdr h WHERE h.file = f.file AND col >= 3) g
+                  WHERE NOT EXISTS (SELECT 1 FROM hdr h WHERE h.file = f.file AND h.col = g.c)) AS stop
+  FROM (SELECT DISTINCT file FROM hdr) f),
+years AS (SELECT h.file, h.col, split_part(h.raw, '*', 1) AS year FROM hdr h JOIN stop s ON s.file = h.file
+          WHERE h.col < s.stop),
+labels AS (
+  SELECT e.file, e.row, split_part(max({_RAW.replace('text', 'e.text').replace('num', 'e.num')}), ' ', 1) AS word
+  FROM est e JOIN lay l ON l.file = e.file
+  WHERE e.col = 1 AND e.row > l.qtr_row AND e.row <= l.qtr_row + 4 GROUP BY e.file, e.row),
+vals AS (
+  SELECT e.file, e.row, e.col, max(e.num) AS v FROM est e JOIN lay l ON l.file = e.file
+  WHERE e.row > l.qtr_row AND e.row <= l.qtr_row + 4 AND e.col >= 2 GROUP BY ALL)
+SELECT lb.file, y.year || '-' || lb.word AS yr_qtr, v.v AS op_margin
+FROM labels lb JOIN years y ON y.file = lb.file
+LEFT JOIN vals v ON v.file = lb.file AND v.row = lb.row AND v.col = y.col
+WHERE lb.word IN ('Q1', 'Q2', 'Q3', 'Q4')
+"""
+
+_SECTOR_NAME = ("CASE WHEN row = 8 THEN 'INDEX' ELSE array_to_string(list_slice(string_split("
+                "regexp_replace(split_part(label, ' (', 1), '\\s+$', ''), ' '), 3, 1000), '_') END")
+
+CLEAN_SECTOR_NAMES_SQL = f"""
+SELECT file, row, {_SECTOR_NAME} AS sector FROM (
+  SELECT file, row, max(text) AS label FROM sheet_cells
+  WHERE sheet = 'SECTOR EPS' AND col = 1 AND row BETWEEN 8 AND 19 AND text IS NOT NULL GROUP BY file, row)
+"""
+
+
+def _sector_sql(reported: bool) -> str:
+    rows = "(s.row BETWEEN 8 AND 19 OR s.row BETWEEN 63 AND 74)" if reported else "s.row BETWEEN 8 AND 19"
+    kinds = (("op", "rep") if reported else ("op",))
+    picks = ", ".join(
+        f"max(CASE WHEN kind = '{k}' AND measure = '{m}' THEN num END) AS {k}_{x}"
+        for k in kinds for m, x in (("EPS", "eps"), ("P/E", "pe")))
+    cols = ", ".join(f"w.{k}_{x}" for k in kinds for x in ("eps", "pe"))
+    return f"""
+WITH sec AS (SELECT * FROM sheet_cells WHERE sheet = 'SECTOR EPS'),
+lay AS ({ANCHOR_COLS_SQL.replace('WITH sec AS', 'SELECT * FROM (WITH sec AS', 1)})),
+hdr AS (
+  SELECT s.file, s.col, max({_RAW.replace('text', 's.text').replace('num', 's.num')}) AS raw
+  FROM sec s JOIN lay l ON l.file = s.file
+  WHERE s.row = 6 AND s.col BETWEEN l.data_first AND l.data_last GROUP BY s.file, s.col),
+h AS (SELECT file, col, substr(raw, 1, 4) AS year, right(raw, 3) AS measure FROM hdr),
+labels AS ({CLEAN_SECTOR_NAMES_SQL}),
+vals AS (
+  SELECT s.file, CASE WHEN s.row >= 63 THEN s.row - 55 ELSE s.row END AS row,
+         CASE WHEN s.row >= 63 THEN 'rep' ELSE 'op' END AS kind, h.year, h.measure, s.num
+  FROM sec s JOIN h ON h.file = s.file AND h.col = s.col WHERE {rows}),
+w AS (SELECT file, row, year, {picks} FROM vals GROUP BY file, row, year),
+years AS (SELECT DISTINCT file, year FROM h)
+SELECT lb.file, lb.sector, y.year, {cols}
+FROM labels lb JOIN years y ON y.file = lb.file
+LEFT JOIN w ON w.file = lb.file AND w.row = lb.row AND w.year = y.year
+"""
+
+
+LOAD_SECTORS_SQL = _sector_sql(False)
+SECTOR_MEASURES_SQL = _sector_sql(True)
+
+CLEAN_HEADERS_SQL = f"""
+WITH {_EST_LAYOUT}
+SELECT e.file, e.sheet, e.row, e.col, 'year' AS kind, max({_RAW.replace('text', 'e.text').replace('num', 'e.num')}) AS raw,
+       split_part(max({_RAW.replace('text', 'e.text').replace('num', 'e.num')}), '*', 1) AS clean
+FROM est e JOIN lay l ON l.file = e.file WHERE e.row = l.qtr_row AND e.col >= 2 GROUP BY ALL
+UNION ALL
+SELECT e.file, e.sheet, e.row, 1, 'quarter', max({_RAW.replace('text', 'e.text').replace('num', 'e.num')}),
+       split_part(max({_RAW.replace('text', 'e.text').replace('num', 'e.num')}), ' ', 1)
+FROM est e JOIN lay l ON l.file = e.file
+WHERE e.col = 1 AND e.row > l.qtr_row AND e.row <= l.qtr_row + 4 GROUP BY ALL
+UNION ALL
+SELECT file, sheet, row, col, 'measure', max({_RAW}), substr(max({_RAW}), 1, 4) || ' ' || right(max({_RAW}), 3)
+FROM sheet_cells WHERE sheet = 'SECTOR EPS' AND row = 6 GROUP BY ALL
+"""
