@@ -173,3 +173,102 @@ SELECT DISTINCT entity, 'year', year FROM sector_panel WHERE sector = 'INDEX' AN
 NORMALIZE_TYPES_SQL = "SELECT entity, yr_qtr, date, " + ", ".join(
     f"{c}::FLOAT AS {c}" for c in HISTORY_COLUMNS[3:]) + " FROM quarterly_history"
 
+
+
+def _reference_sql() -> dict[str, str]:
+    from valuelens.operators.rates import QUARTER_END_RATE_SQL
+    from valuelens.operators.sheets import (_EST_LAYOUT, _YQ, LOAD_ACTUALS_SQL, LOAD_ESTIMATES_SQL,
+                                            LOAD_FUNDAMENTALS_SQL, LOAD_MARGINS_SQL,
+                                            SECTOR_MEASURES_SQL)
+    fields = ", ".join(ACTUAL_FIELDS[1:])
+    appended = f"""
+WITH {_EST_LAYOUT},
+act AS ({LOAD_ACTUALS_SQL}),
+rows AS (
+  SELECT file, yr_qtr, {fields}, 'actual' AS source, 0 AS prio FROM act
+  UNION ALL
+  SELECT file, {_YQ.format(d='as_of_date')}, as_of_date, as_of_price, NULL, NULL, NULL, NULL, NULL, NULL,
+         'as_of', 1 FROM snap WHERE as_of_date IS NOT NULL
+  UNION ALL
+  SELECT file, {_YQ.format(d='prov_date')}, prov_date, prov_price, NULL, NULL, NULL, NULL, NULL, NULL,
+         'provisional', 2 FROM snap WHERE prov_date IS NOT NULL)
+SELECT file, yr_qtr, {fields}, source FROM (
+  SELECT *, row_number() OVER (PARTITION BY file, yr_qtr
+                               ORDER BY (op_eps IS NOT NULL) DESC, date DESC, prio) AS rn
+  FROM rows) WHERE rn = 1
+"""
+    enrich = f"""
+WITH act AS ({LOAD_ACTUALS_SQL}), mar AS ({LOAD_MARGINS_SQL}), fun AS ({LOAD_FUNDAMENTALS_SQL}),
+qer AS ({QUARTER_END_RATE_SQL}),
+m AS (SELECT file, yr_qtr, max(op_margin) AS op_margin FROM mar GROUP BY ALL),
+f AS (SELECT file, yr_qtr, max(div_ps) AS div_ps, max(sales_ps) AS sales_ps, max(bk_val_ps) AS bk_val_ps,
+             max(capex_ps) AS capex_ps, max(divisor) AS divisor FROM fun GROUP BY ALL)
+SELECT a.file, upper(split_part(a.file, '-eps-est', 1)) AS entity, a.yr_qtr, a.date, a.price, a.op_eps,
+       a.rep_eps, a.op_pe, a.rep_pe, a.op_eps_12m, a.rep_eps_12m, r.rate AS real_int_rate, m.op_margin,
+       f.div_ps, f.sales_ps, f.bk_val_ps, f.capex_ps, f.divisor
+FROM act a
+LEFT JOIN entity_info ei ON ei.entity = upper(split_part(a.file, '-eps-est', 1))
+LEFT JOIN qer r ON r.series = ei.rate_series AND r.yr_qtr = a.yr_qtr
+LEFT JOIN m ON m.file = a.file AND m.yr_qtr = a.yr_qtr
+LEFT JOIN f ON f.file = a.file AND f.yr_qtr = a.yr_qtr
+"""
+    name_date = ("try_strptime(regexp_extract(file, ' ([0-9]{4} [0-9]{2} [0-9]{2})( r[0-9]+)?\\.xlsx$', 1), "
+                 "'%Y %m %d')::DATE")
+    merge_hist = f"""
+WITH app AS ({appended}),
+withact AS (SELECT DISTINCT file FROM sheet_cells
+            WHERE sheet = 'ESTIMATES&PEs' AND col = 1 AND text IN ('ACTUALS', 'Actuals')),
+cand AS (SELECT file, upper(split_part(file, '-eps-est', 1)) AS entity, {name_date} AS fdate FROM withact),
+newest AS (SELECT entity, arg_max(file, (fdate, file)) AS file FROM cand WHERE fdate IS NOT NULL
+           GROUP BY entity),
+load AS (SELECT n.entity, a.* EXCLUDE (file, source) FROM app a JOIN newest n ON n.file = a.file),
+st AS (SELECT entity, {", ".join(ACTUAL_FIELDS)} FROM quarterly_history)
+SELECT entity, {", ".join(ACTUAL_FIELDS)}, 'stored' AS source FROM st WHERE op_eps IS NOT NULL
+UNION ALL
+SELECT entity, {", ".join(ACTUAL_FIELDS)}, 'load' FROM load l
+WHERE NOT EXISTS (SELECT 1 FROM st WHERE st.entity = l.entity AND st.yr_qtr = l.yr_qtr
+                  AND st.op_eps IS NOT NULL)
+UNION ALL
+SELECT entity, {", ".join(ACTUAL_FIELDS)}, 'stored' FROM st
+WHERE op_eps IS NULL AND entity NOT IN (SELECT entity FROM load)
+"""
+    merge_sec = f"""
+WITH sm AS ({SECTOR_MEASURES_SQL}),
+cand AS (SELECT DISTINCT file, upper(split_part(file, '-eps-est', 1)) AS entity, {name_date} AS fdate
+         FROM sheet_cells WHERE sheet = 'SECTOR EPS'),
+newest AS (SELECT entity, arg_max(file, (fdate, file)) AS file FROM cand WHERE fdate IS NOT NULL
+           GROUP BY entity),
+load AS (SELECT n.entity, s.year, s.sector, s.op_eps, s.op_pe, s.rep_eps, s.rep_pe
+         FROM sm s JOIN newest n ON n.file = s.file),
+settled AS (SELECT DISTINCT entity, year FROM sector_panel WHERE sector = 'INDEX' AND rep_eps IS NOT NULL)
+SELECT p.*, 'stored' AS source FROM sector_panel p WHERE (entity, year) IN (SELECT * FROM settled)
+UNION ALL
+SELECT l.entity, l.year, l.sector, l.op_eps, l.op_pe, l.rep_eps, l.rep_pe, 'load' FROM load l
+WHERE (l.entity, l.year) NOT IN (SELECT * FROM settled)
+UNION ALL
+SELECT p.*, 'stored' FROM sector_panel p
+WHERE (entity, year) NOT IN (SELECT * FROM settled)
+  AND (entity, year) NOT IN (SELECT DISTINCT entity, year FROM load)
+"""
+    replace = f"""
+WITH le AS ({LOAD_ESTIMATES_SQL}),
+best AS (SELECT entity, vintage, arg_max(file, ({name_date}, file)) AS file
+         FROM (SELECT DISTINCT entity, vintage, file FROM le) GROUP BY entity, vintage),
+load AS (SELECT le.* FROM le JOIN best b ON b.entity = le.entity AND b.vintage = le.vintage
+         AND b.file = le.file)
+SELECT e.*, 'stored' AS source FROM estimate_vintages e
+WHERE (entity, vintage) NOT IN (SELECT entity, vintage FROM load)
+UNION ALL
+SELECT entity, vintage, yr_qtr, date, op_eps, rep_eps, op_pe, rep_pe, op_eps_12m, rep_eps_12m, 'load'
+FROM load
+"""
+    return {"append_provisional": appended, "enrich_history": enrich, "merge_history": merge_hist,
+            "merge_sectors": merge_sec, "replace_vintage": replace}
+
+
+REFERENCE_SQL = _reference_sql()
+APPEND_PROVISIONAL_SQL = REFERENCE_SQL["append_provisional"]
+ENRICH_HISTORY_SQL = REFERENCE_SQL["enrich_history"]
+MERGE_HISTORY_SQL = REFERENCE_SQL["merge_history"]
+MERGE_SECTORS_SQL = REFERENCE_SQL["merge_sectors"]
+REPLACE_VINTAGE_SQL = REFERENCE_SQL["replace_vintage"]

@@ -221,7 +221,7 @@ def margin_headers(cells: DataFrame, layout: DataFrame | None = None) -> DataFra
            .groupBy("file", "col").agg(F.max(raw_header()).alias("raw")))
     stop = (hdr.groupBy("file").agg(F.collect_set("col").alias("present"))
                .select("file", first_gap(F.col("present"), F.lit(MARGIN_SCAN_START)).alias("stop")))
-    return (hdr.join(stop, "file").where(F.col("col") < F.col("stop"))
+    return (hdr.join(stop, "file").where((F.col("col") < F.col("stop")) & F.col("raw").isNotNull())
                .select("file", "col", "raw", year_header("raw").alias("year")))
 
 
@@ -270,7 +270,8 @@ def sector_headers(cells: DataFrame, layout: DataFrame | None = None) -> DataFra
     lay = layout if layout is not None else sector_layout(cells)
     hdr = (sheet(cells, SECTOR_SHEET).where(F.col("row") == SECTOR_HEADER_ROW)
            .join(lay, "file").where(F.col("col").between(F.col("data_first"), F.col("data_last")))
-           .groupBy("file", "col").agg(F.max(raw_header()).alias("raw")))
+           .groupBy("file", "col").agg(F.max(raw_header()).alias("raw"))
+           .where(F.col("raw").isNotNull()))
     return hdr.select("file", "col", F.substring("raw", 1, 4).alias("year"),
                       F.substring("raw", -3, 3).alias("measure"))
 
@@ -479,7 +480,7 @@ stop AS (
                   WHERE NOT EXISTS (SELECT 1 FROM hdr h WHERE h.file = f.file AND h.col = g.c)) AS stop
   FROM (SELECT DISTINCT file FROM hdr) f),
 years AS (SELECT h.file, h.col, split_part(h.raw, '*', 1) AS year FROM hdr h JOIN stop s ON s.file = h.file
-          WHERE h.col < s.stop),
+          WHERE h.col < s.stop AND h.raw IS NOT NULL),
 labels AS (
   SELECT e.file, e.row, split_part(max({_RAW.replace('text', 'e.text').replace('num', 'e.num')}), ' ', 1) AS word
   FROM est e JOIN lay l ON l.file = e.file
@@ -516,7 +517,8 @@ lay AS ({ANCHOR_COLS_SQL.replace('WITH sec AS', 'SELECT * FROM (WITH sec AS', 1)
 hdr AS (
   SELECT s.file, s.col, max({_RAW.replace('text', 's.text').replace('num', 's.num')}) AS raw
   FROM sec s JOIN lay l ON l.file = s.file
-  WHERE s.row = 6 AND s.col BETWEEN l.data_first AND l.data_last GROUP BY s.file, s.col),
+  WHERE s.row = 6 AND s.col BETWEEN l.data_first AND l.data_last GROUP BY s.file, s.col
+  HAVING max({_RAW.replace('text', 's.text').replace('num', 's.num')}) IS NOT NULL),
 h AS (SELECT file, col, substr(raw, 1, 4) AS year, right(raw, 3) AS measure FROM hdr),
 labels AS ({CLEAN_SECTOR_NAMES_SQL}),
 vals AS (
