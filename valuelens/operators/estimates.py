@@ -45,19 +45,22 @@ def forward_eps(estimates: DataFrame) -> DataFrame:
     """Forward 12-month EPS of every vintage: the sum of its first four live targets.
 
     One row per distinct ``(entity, vintage)``, keyed as ``(entity, yr_qtr)``;
-    ``fwd_*`` are null when the vintage has fewer than four live targets.
+    ``fwd_*`` are null when the vintage has fewer than four live targets. One
+    scan and one shuffle: live rows are numbered first within each vintage,
+    and the aggregate reuses the window's partitioning.
     """
-    keys = estimates.select("entity", "vintage").distinct()
-    first4 = (with_live_position(estimates)
-              .groupBy("entity", "vintage")
-              .agg(F.count(F.lit(1)).alias("live_targets"),
-                   F.sum(F.when(F.col("pos") < 4, F.col("op_eps"))).alias("op4"),
-                   F.sum(F.when(F.col("pos") < 4, F.col("rep_eps"))).alias("rep4")))
-    out = keys.join(first4, ["entity", "vintage"], "left")
-    enough = F.coalesce(F.col("live_targets"), F.lit(0)) >= 4
+    live = is_live(estimates)
+    w = Window.partitionBy("entity", "vintage").orderBy((~live).alias("_dead"), "yr_qtr")
+    first4 = live & (F.row_number().over(w) <= 4)
+    rows = estimates.select("entity", "vintage", "op_eps", "rep_eps", live.alias("live"),
+                            first4.alias("first4"))
+    out = rows.groupBy("entity", "vintage").agg(
+        F.count(F.when(F.col("live"), 1)).alias("live_targets"),
+        F.sum(F.when(F.col("first4"), F.col("op_eps"))).alias("op4"),
+        F.sum(F.when(F.col("first4"), F.col("rep_eps"))).alias("rep4"))
+    enough = F.col("live_targets") >= 4
     return out.select(
-        "entity", F.col("vintage").alias("yr_qtr"),
-        F.coalesce(F.col("live_targets"), F.lit(0)).cast("bigint").alias("live_targets"),
+        "entity", F.col("vintage").alias("yr_qtr"), F.col("live_targets").cast("bigint"),
         F.when(enough, F.col("op4")).alias("fwd_op_eps"),
         F.when(enough, F.col("rep4")).alias("fwd_rep_eps"))
 

@@ -118,10 +118,14 @@ def quarterly_layout(cells: DataFrame) -> DataFrame:
 
 
 def block(cells: DataFrame, bounds: DataFrame, sheet_name: str, lo: str, hi: str,
-          cols: dict[str, int], date_col: int | None = 1) -> DataFrame:
+          cols: dict[str, int], date_col: int | None = 1, raw: bool = False) -> DataFrame:
     """Rows strictly between ``bounds[lo]`` and ``bounds[hi]`` of each file, one output row
-    per sheet row: the ``num`` of each named column, plus the raw date and text of
-    ``date_col`` and their cell date."""
+    per sheet row: the ``num`` of each named column and ``a_cell_date``, the cell date of
+    ``date_col`` (its raw ``a_date``/``a_text`` too when ``raw``).
+
+    The date is resolved per cell before the pivot, so the pivot aggregates only
+    fixed-width values and runs as a hash aggregate.
+    """
     wanted = sorted(set(cols.values()) | ({date_col} if date_col else set()))
     b = bounds.select("file", F.col(lo).alias("_lo"), F.col(hi).alias("_hi"))
     part = (sheet(cells, sheet_name).where(F.col("col").isin(*wanted))
@@ -130,8 +134,10 @@ def block(cells: DataFrame, bounds: DataFrame, sheet_name: str, lo: str, hi: str
     aggs = [F.max(F.when(F.col("col") == c, F.col("num"))).alias(n) for n, c in cols.items()]
     if date_col:
         at = F.col("col") == date_col
-        aggs += [F.max(F.when(at, F.col("date"))).alias("a_date"),
-                 F.max(F.when(at, F.col("text"))).alias("a_text")]
+        aggs.append(F.max(F.when(at, cell_date())).alias("a_cell_date"))
+        if raw:
+            aggs += [F.max(F.when(at, F.col("date"))).alias("a_date"),
+                     F.max(F.when(at, F.col("text"))).alias("a_text")]
     return part.groupBy("file", "row").agg(*aggs)
 
 
@@ -146,7 +152,7 @@ def cell_block(cells: DataFrame, sheet_name: str = QUARTERLY_SHEET,
     bounds = anchor_rows(cells, sheet_name, keys)
     kept = [c for c in range(first_col, last_col + 1) if c not in skip_cols and c != 1]
     letters = {chr(ord("a") + c - 1): c for c in kept}
-    rows = block(cells, bounds, sheet_name, "anchor_row", "stop_row", letters)
+    rows = block(cells, bounds, sheet_name, "anchor_row", "stop_row", letters, raw=True)
     return rows.select("file", "row", "a_date", "a_text", *letters)
 
 
@@ -183,7 +189,7 @@ def as_of_dates(cells: DataFrame, layout: DataFrame | None = None) -> DataFrame:
 
 
 def _dated(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    d = cell_date("a_date", "a_text")
+    d = F.col("a_cell_date")
     return (rows.where(d.isNotNull())
                 .select("file", quarter_key(d).alias("yr_qtr"), d.alias("date"), *names))
 

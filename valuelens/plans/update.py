@@ -181,15 +181,18 @@ def run_update(store: VersionedStore, arrivals: DataFrame, cells: DataFrame, rat
     now = recorded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     if rate_obs.limit(1).count() == 0:
         return None
-    store.write_files({"intake": intake(arrivals, state.ledger, cells)}, version)
-    checked = store.spark.read.parquet(store.table_dir("intake", version))
-    if checked.limit(1).count() == 0:
+    spark = store.spark
+    store.write_files({"new_files": new_files(arrivals, state.ledger)}, version)
+    fresh = spark.read.parquet(store.table_dir("new_files", version))
+    if fresh.limit(1).count() == 0:
         return None
-    # The new files' cells are copied once into the version (the archive) and
-    # parsed from that copy, so no later step rescans the full cell table.
-    store.write_files({"archive": cells.join(checked.select("file"), "file", "left_semi")},
-                      version)
-    archived = store.spark.read.parquet(store.table_dir("archive", version))
+    # The new files' cells are copied once into the version (the archive); the
+    # checks and every parse read that copy, so the full cell table is scanned
+    # once per run, filtered by a semi join on the (small) set of new files.
+    store.write_files({"archive": cells.join(fresh.select("file"), "file", "left_semi")}, version)
+    archived = spark.read.parquet(store.table_dir("archive", version))
+    store.write_files({"intake": workbook_checks(fresh, archived)}, version)
+    checked = spark.read.parquet(store.table_dir("intake", version))
     won = winners(state.ledger, checked)
     used_before = state.ledger.where(F.col("used")).select("file")
     to_read = won.join(used_before, "file", "left_anti")
@@ -199,7 +202,7 @@ def run_update(store: VersionedStore, arrivals: DataFrame, cells: DataFrame, rat
                        "sector_panel": r.sectors, "rejects": rejects_table(checked, rate_obs),
                        "vintage_mismatch": r.mismatches},
                       version, partition_by={"estimate_vintages": ["vintage"]})
-    store.commit(version, ["intake", *RUN_TABLES], note="update")
+    store.commit(version, ["new_files", "intake", *RUN_TABLES], note="update")
     store.publish({"ledger": new_ledger(state.ledger, checked, won, now)}, version=version + 1,
                   note="ledger")
     return version + 1
