@@ -91,3 +91,16 @@ def test_cluster_order_on_tables(spark, folder):
         m = dd.pivot(index="series_a", columns="series_b", values="distance").loc[names, names]
         want = _brute_upgma(names, m.to_numpy())
         assert [list(x) for x in g["members"]] == [w[1] for w in want]
+
+
+def test_cluster_leaves_out_series_with_null_correlations():
+    import pandas as pd
+    names = ["a", "b", "c", "x"]
+    rows = []
+    for p in names:
+        for q in names:
+            d = None if "x" in (p, q) else float(abs(names.index(p) - names.index(q)))
+            rows.append(("E", p, q, d))
+    pdf = pd.DataFrame(rows, columns=["entity", "series_a", "series_b", "distance"])
+    out = sec._cluster_group(pdf)
+    assert [list(m) for m in out["members"]] == [["a", "b"], ["a", "b", "c"]]
