@@ -98,25 +98,38 @@ class Refresh:
     archive: DataFrame
 
 
+def _identity(name: str, df: DataFrame) -> DataFrame:
+    return df
+
+
 def refresh(to_read: DataFrame, cells: DataFrame, rate_obs: DataFrame, entity_info: DataFrame,
-            history: DataFrame, estimates: DataFrame, sectors: DataFrame) -> Refresh:
-    """Parse the new winners and merge them into the stored tables."""
+            history: DataFrame, estimates: DataFrame, sectors: DataFrame,
+            stage=_identity) -> Refresh:
+    """Parse the new winners and merge them into the stored tables.
+
+    ``stage(name, df)`` materialises a small intermediate (the files to read,
+    their layouts, each load) and returns it read back, so later steps start
+    from a short Parquet table instead of re-expanding its plan.
+    """
+    to_read = stage("to_read", to_read)
     read_cells = cells.join(to_read.select("file"), "file", "left_semi")
-    lay = sh.estimates_layout(read_cells)
-    newest = hist.newest_file(to_read.select("entity", "file", "file_date"))
+    lay = stage("layout", sh.estimates_layout(read_cells))
+    newest = stage("newest", hist.newest_file(to_read.select("entity", "file", "file_date")))
     h_cells = read_cells.join(newest.select("file"), "file", "left_semi")
     h_lay = lay.join(newest.select("file"), "file", "left_semi")
     load = hist.enrich_history(hist.append_provisional(h_cells, h_lay).drop("source"),
                                sh.load_margins(h_cells, h_lay), sh.load_fundamentals(h_cells),
                                rate_obs, entity_info)
-    load = hist.with_trailing_pe(load).select(*HISTORY_COLUMNS)
+    load = stage("history_load", hist.with_trailing_pe(load).select(*HISTORY_COLUMNS))
     new_hist = hist.merge_history(history.select(*HISTORY_COLUMNS), load).select(*HISTORY_COLUMNS)
 
-    est_load = hist.newest_per_vintage(sh.load_estimates(read_cells, lay))
+    est_load = stage("estimates_load",
+                     hist.newest_per_vintage(sh.load_estimates(read_cells, lay)))
     new_est = hist.replace_vintage(estimates.select(*ESTIMATE_COLUMNS), est_load).select(
         *ESTIMATE_COLUMNS)
 
-    sec_load = (sh.sector_measures(h_cells).withColumn("entity", file_entity("file")).drop("file"))
+    sec_load = stage("sectors_load", sh.sector_measures(h_cells)
+                     .withColumn("entity", file_entity("file")).drop("file"))
     new_sec = hist.merge_sectors(sectors.select(*SECTOR_COLUMNS), sec_load).select(*SECTOR_COLUMNS)
 
     as_of = sh.as_of_dates(read_cells, lay).select("file", "vintage")
@@ -196,8 +209,11 @@ def run_update(store: VersionedStore, arrivals: DataFrame, cells: DataFrame, rat
     won = winners(state.ledger, checked)
     used_before = state.ledger.where(F.col("used")).select("file")
     to_read = won.join(used_before, "file", "left_anti")
+    def stage(name: str, df: DataFrame) -> DataFrame:
+        store.write_files({name: df}, version)
+        return spark.read.parquet(store.table_dir(name, version))
     r = refresh(to_read, archived, rate_obs, entity_info, state.history, state.estimates,
-                state.sectors)
+                state.sectors, stage)
     store.write_files({"quarterly_history": r.history, "estimate_vintages": r.estimates,
                        "sector_panel": r.sectors, "rejects": rejects_table(checked, rate_obs),
                        "vintage_mismatch": r.mismatches},
