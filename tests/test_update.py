@@ -71,3 +71,13 @@ def test_unfinished_version_is_never_resolved(spark):
     store.write_files({"t": df.limit(1)}, 3)
     got = {r.role: (r.version, r.rows) for r in store.roles("t").collect()}
     assert got == {"latest": (2, 3), "previous": (1, 5)}
+
+
+def test_run_summary_counts_rejects(spark):
+    t, store, _ = _run(spark, "sf0.1")
+    summary = {(r.kind, r.reason): r.sources for r in store.read("run_summary").collect()}
+    rejects = store.read("rejects")
+    assert sum(v for (k, r), v in summary.items() if r != "accepted") == rejects.count()
+    led = store.read("ledger")
+    new = led.where(F.col("recorded_at") == STAMP)
+    assert summary[("workbook", "accepted")] == new.where(F.col("outcome") != "rejected").count()

@@ -12,8 +12,9 @@ One run, as a data team would schedule it:
    winner gives the history load and the sector load; every new winner
    replaces its forecast vintage.
 4. *Publish*: history, vintages (partitioned by vintage), sector panel,
-   rejects, vintage mismatches and the archived workbook cells are committed
-   together as one version; the new ledger is committed after them.
+   rejects, vintage mismatches, a run summary (rejected sources counted per
+   kind and reason) and the archived workbook cells are committed together as
+   one version; the new ledger is committed after them.
 
 Re-running on its own output finds no new file and changes nothing.
 """
@@ -42,7 +43,7 @@ LEDGER_COLUMNS = ["entity", "file", "file_date", "yr_qtr", "used", "recorded_at"
 OUTCOME_COLUMNS = ["entity", "file", "file_date", "yr_qtr", "outcome", "reason"]
 #: Tables a run publishes together, before the ledger.
 RUN_TABLES = ("quarterly_history", "estimate_vintages", "sector_panel", "rejects",
-              "vintage_mismatch", "archive")
+              "vintage_mismatch", "run_summary", "archive")
 
 
 def empty(spark: SparkSession, name: str) -> DataFrame:
@@ -138,6 +139,16 @@ def refresh(to_read: DataFrame, cells: DataFrame, rate_obs: DataFrame, entity_in
     return Refresh(new_hist, new_est, new_sec, mism, read_cells)
 
 
+def run_summary(checked: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Counts of one run: new workbooks accepted, and rejected sources per kind and reason."""
+    accepted = (checked.where(F.col("reason").isNull())
+                .agg(F.count(F.lit(1)).alias("sources"))
+                .select(F.lit("workbook").alias("kind"), F.lit("accepted").alias("reason"),
+                        "sources"))
+    rejected = rejects.groupBy("kind", "reason").agg(F.count(F.lit(1)).alias("sources"))
+    return accepted.unionByName(rejected)
+
+
 def rejects_table(checked: DataFrame, rate_obs: DataFrame) -> DataFrame:
     """``source, kind, reason`` for failed new workbooks and rate series ending in a gap."""
     wb = checked.where(F.col("reason").isNotNull()).select(
@@ -214,9 +225,10 @@ def run_update(store: VersionedStore, arrivals: DataFrame, cells: DataFrame, rat
         return spark.read.parquet(store.table_dir(name, version))
     r = refresh(to_read, archived, rate_obs, entity_info, state.history, state.estimates,
                 state.sectors, stage)
+    rejects = stage("rejects", rejects_table(checked, rate_obs))
     store.write_files({"quarterly_history": r.history, "estimate_vintages": r.estimates,
-                       "sector_panel": r.sectors, "rejects": rejects_table(checked, rate_obs),
-                       "vintage_mismatch": r.mismatches},
+                       "sector_panel": r.sectors, "vintage_mismatch": r.mismatches,
+                       "run_summary": run_summary(checked, rejects)},
                       version, partition_by={"estimate_vintages": ["vintage"]})
     store.commit(version, ["new_files", "intake", *RUN_TABLES], note="update")
     store.publish({"ledger": new_ledger(state.ledger, checked, won, now)}, version=version + 1,
