@@ -34,3 +34,19 @@ def test_matches_sql(spark, folder, name, sql, key):
     got = getattr(jobs, name)(spark, root).toPandas()
     want = duck_for(root).execute(sql).fetchdf()
     assert_same_rows(got, want, key)
+
+
+ACCURACY = [
+    ("estimate_revisions", ["entity", "yr_qtr", "vintage"]),
+    ("forecast_error", ["entity", "vintage", "yr_qtr"]),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,key", ACCURACY, ids=[c[0] for c in ACCURACY])
+def test_accuracy_matches_sql(spark, folder, name, key):
+    from valuelens.operators import accuracy as acc
+    root = data_dir(folder)
+    got = getattr(jobs, name)(spark, root).toPandas()
+    want = duck_for(root).execute(getattr(acc, f"{name.upper()}_SQL")).fetchdf()
+    assert_same_rows(got, want, key)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valuelens.operators import accuracy as acc
 from valuelens.operators import estimates as est
 from valuelens.operators import history as hist
 from valuelens.operators import sheets as sh
@@ -398,3 +399,14 @@ def valuation_report(spark: SparkSession, root: str) -> DataFrame:
 def sector_report(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return rep.sector_report(t.sectors, t.history)
+
+
+# --- forecast accuracy -----------------------------------------------------------------
+
+def estimate_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return acc.estimate_revisions(_t(spark, root).estimates)
+
+
+def forecast_error(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return acc.forecast_error(t.history, t.estimates)
