@@ -111,6 +111,34 @@ def estimates_layout(cells: DataFrame) -> DataFrame:
         first_gap(F.col("present"), F.col("act_row") + 1).alias("act_stop"))
 
 
+def workbook_layout(cells: DataFrame) -> DataFrame:
+    """One row per file with any cell: the estimates-sheet layout (as
+    :func:`estimates_layout`, null when the sheet is missing) and the END row of
+    the quarterly sheet, from a single aggregate over all of the file's cells."""
+    est = F.col("sheet") == ESTIMATES_SHEET
+
+    def in_est(c: Column) -> Column:
+        return F.when(est, c)
+    agg = cells.groupBy("file").agg(
+        F.min(in_est(F.when((F.col("col") == 1) & F.col("text").isin(*AS_OF_KEYS), F.col("row"))))
+        .alias("as_of_row"),
+        F.min(in_est(F.when((F.col("col") == 1) & F.col("text").isin(*ESTIMATES_KEYS), F.col("row"))))
+        .alias("est_row"),
+        F.min(in_est(F.when((F.col("col") == 1) & F.col("text").isin(*ACTUALS_KEYS), F.col("row"))))
+        .alias("act_row"),
+        F.min(in_est(F.when((F.col("col") == 1) & F.col("text").isin(*QTR_KEYS), F.col("row"))))
+        .alias("qtr_row"),
+        F.collect_set(in_est(F.when(F.col("col") == 1, F.col("row")))).alias("present"),
+        F.collect_set(in_est(F.when((F.col("col") == 1) & F.col("text").isin(*ACTUALS_KEYS),
+                                    F.col("row")))).alias("act_rows"),
+        F.min(F.when((F.col("sheet") == QUARTERLY_SHEET) & (F.col("col") == 1)
+                     & F.col("text").isin(*END_KEYS), F.col("row"))).alias("end_row"))
+    return agg.select(
+        "file", "as_of_row", "est_row", "act_row", "qtr_row", "end_row",
+        first_gap(F.array_except("present", "act_rows"), F.col("est_row") + 1).alias("est_stop"),
+        first_gap(F.col("present"), F.col("act_row") + 1).alias("act_stop"))
+
+
 def quarterly_layout(cells: DataFrame) -> DataFrame:
     """One row per file with the quarterly sheet: the END row and the blank row after it."""
     return anchor_rows(cells, QUARTERLY_SHEET, END_KEYS).withColumnsRenamed(

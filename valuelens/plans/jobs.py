@@ -286,7 +286,9 @@ def merge_history(spark: SparkSession, root: str) -> DataFrame:
     cells = t.cells
     lay = sh.estimates_layout(cells)
     newest = hist.newest_with_anchor(lay, "act_row")
-    load = (hist.append_provisional(cells.join(newest.select("file"), "file", "left_semi"))
+    picked = newest.select("file")
+    load = (hist.append_provisional(cells.join(picked, "file", "left_semi"),
+                                    lay.join(picked, "file", "left_semi"))
             .join(newest, "file").drop("file", "source"))
     stored = t.history.select("entity", *hist.ACTUAL_FIELDS)
     return hist.merge_history(stored, load).select("entity", *hist.ACTUAL_FIELDS, "source")
