@@ -199,6 +199,7 @@ def run_update(store: VersionedStore, arrivals: DataFrame, cells: DataFrame, rat
     explicit ``version`` the run writes versions ``version`` (tables) and
     ``version + 1`` (ledger), so replaying it rewrites the same folders.
     """
+    store.new_attempt()
     if version is None:
         version = store.next_version()
     state = state or stored_state(store, initial, below=version)
@@ -230,7 +231,8 @@ def run_update(store: VersionedStore, arrivals: DataFrame, cells: DataFrame, rat
                        "sector_panel": r.sectors, "vintage_mismatch": r.mismatches,
                        "run_summary": run_summary(checked, rejects)},
                       version, partition_by={"estimate_vintages": ["vintage"]})
-    store.commit(version, ["new_files", "intake", *RUN_TABLES], note="update")
+    store.commit(version, ["new_files", "intake", "to_read", "layout", "newest", "history_load",
+                           "estimates_load", "sectors_load", *RUN_TABLES], note="update")
     store.publish({"ledger": new_ledger(state.ledger, checked, won, now)}, version=version + 1,
                   note="ledger")
     return version + 1

@@ -2,18 +2,20 @@
 
 Layout under ``root``::
 
-    <table>/v=<N>/...        Parquet files of a table at version N
-    _commits/v=<N>/...       one JSON commit record, written after every table of N
-
-A version exists for readers only once its commit record is written, so a
-crashed or unfinished write is never resolved. Old versions are never removed,
-so the previous version stays readable (the backup). A publish with an explicit
-version overwrites that version's folders, which makes replays idempotent.
+    <table>/v=<N>/run=<attempt>/...     files of a table at version N, one folder per attempt
+    _commits/v=<N>/run=<attempt>/...    the JSON commit record of that attempt
+
+Every write attempt writes fresh folders, so nothing is ever overwritten or
+deleted. A version exists for readers only once an attempt's commit record is
+written (after all its tables), so a crashed or unfinished write is never
+resolved; when a version was committed more than once (a replayed batch), the
+newest commit wins. Old versions stay readable (the backup).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("tables", T.ArrayType(T.StringType())),
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("note", T.StringType()),
+    T.StructField("attempt", T.StringType()),
 ])
 
 
@@ -33,22 +36,37 @@ class VersionedStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        self.attempt = ""
+        self.new_attempt()
+
+    def new_attempt(self) -> str:
+        """Start a new write attempt: later writes go to fresh folders of their own."""
+        self.attempt = uuid.uuid4().hex[:16]
+        return self.attempt
 
-    def table_dir(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/v={version}"
+    def table_dir(self, table: str, version: int, attempt: str | None = None) -> str:
+        return f"{self.root}/{table}/v={version}/run={attempt or self.attempt}"
 
     def versions(self) -> DataFrame:
-        """Committed versions: ``version, tables, committed_at, note`` (empty if none)."""
+        """Committed attempts: ``version, tables, committed_at, note, attempt`` (empty if none)."""
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits").select(
-                "version", "tables", "committed_at", "note")
+                "version", "tables", "committed_at", "note", "attempt")
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def committed(self) -> dict[int, list[str]]:
         """Committed version numbers and their tables (one small metadata read)."""
-        return {int(r["version"]): list(r["tables"])
-                for r in self.versions().select("version", "tables").collect()}
+        return {v: tables for v, (tables, _) in self._resolved().items()}
+
+    def _resolved(self) -> dict[int, tuple[list[str], str]]:
+        best: dict[int, tuple] = {}
+        for r in self.versions().collect():
+            key = (r["committed_at"], r["attempt"])
+            v = int(r["version"])
+            if v not in best or key > best[v][0]:
+                best[v] = (key, list(r["tables"]), r["attempt"])
+        return {v: (tables, attempt) for v, (_, tables, attempt) in best.items()}
 
     def _candidates(self, table: str | None, below: int | None) -> list[int]:
         return sorted(v for v, ts in self.committed().items()
@@ -67,20 +85,21 @@ class VersionedStore:
     def read(self, table: str, version: int | None = None, fmt: str = "parquet",
              schema=None) -> DataFrame:
         """A committed version of ``table`` (the latest when ``version`` is None)."""
+        resolved = self._resolved()
         v = self.latest_version(table) if version is None else version
-        if v is None:
-            raise LookupError(f"no committed version of {table} under {self.root}")
+        if v is None or v not in resolved:
+            raise LookupError(f"no committed version {v} of {table} under {self.root}")
         reader = self.spark.read.format(fmt)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.load(self.table_dir(table, v))
+        return reader.load(self.table_dir(table, v, resolved[v][1]))
 
     def write_files(self, tables: dict[str, DataFrame], version: int,
                     partition_by: dict[str, list[str]] | None = None,
                     fmt: str = "parquet") -> None:
-        """Write the tables' files for ``version`` without committing it."""
+        """Write the tables' files for ``version`` (this attempt) without committing it."""
         for name, df in tables.items():
-            w = df.write.mode("overwrite").format(fmt)
+            w = df.write.mode("errorifexists").format(fmt)
             cols = (partition_by or {}).get(name)
             if cols:
                 w = w.partitionBy(*cols)
@@ -89,9 +108,9 @@ class VersionedStore:
     def commit(self, version: int, tables: list[str], note: str = "") -> None:
         """Write the commit record of ``version``; only now do readers see it."""
         rec = [(version, sorted(tables), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-                note)]
+                note, self.attempt)]
         (self.spark.createDataFrame(rec, COMMIT_SCHEMA).coalesce(1)
-             .write.mode("overwrite").json(f"{self.root}/_commits/v={version}"))
+             .write.mode("errorifexists").json(f"{self.root}/_commits/v={version}/run={self.attempt}"))
 
     def next_version(self) -> int:
         latest = self.latest_version()
@@ -101,6 +120,7 @@ class VersionedStore:
                 partition_by: dict[str, list[str]] | None = None, note: str = "",
                 fmt: str = "parquet") -> int:
         """Write every table, then commit them together as one version; returns it."""
+        self.new_attempt()
         if version is None:
             version = self.next_version()
         self.write_files(tables, version, partition_by, fmt)

@@ -30,6 +30,7 @@ def start_ingest_stream(arrivals: DataFrame, tables: Tables, store: VersionedSto
 
     def batch(df: DataFrame, epoch_id: int) -> None:
         version = 2 * epoch_id + 1
+        store.new_attempt()
         store.write_files({"arrivals": df}, version)
         staged = store.spark.read.parquet(store.table_dir("arrivals", version))
         run_update(store, staged, cells, rates, entities, initial=tables, version=version)

@@ -38,6 +38,7 @@ def upsert_batch(store: VersionedStore, batch: DataFrame, epoch_id: int) -> None
     back, which cuts the micro-batch lineage before the merge.
     """
     version = epoch_id + 1
+    store.new_attempt()
     store.write_files({"updates": batch}, version)
     updates = store.spark.read.parquet(store.table_dir("updates", version))
     prev_v = store.latest_version(RESULT, below=version)
