@@ -175,7 +175,8 @@ NORMALIZE_TYPES_SQL = "SELECT entity, yr_qtr, date, " + ", ".join(
 
 
 
-def _reference_sql() -> dict[str, str]:
+def _duckdb_sql() -> dict[str, str]:
+    """DuckDB SQL stating what the loads and merges return, for tests against the tables."""
     from valuelens.operators.rates import QUARTER_END_RATE_SQL
     from valuelens.operators.sheets import (_EST_LAYOUT, _YQ, LOAD_ACTUALS_SQL, LOAD_ESTIMATES_SQL,
                                             LOAD_FUNDAMENTALS_SQL, LOAD_MARGINS_SQL,
@@ -266,9 +267,9 @@ FROM load
             "merge_sectors": merge_sec, "replace_vintage": replace}
 
 
-REFERENCE_SQL = _reference_sql()
-APPEND_PROVISIONAL_SQL = REFERENCE_SQL["append_provisional"]
-ENRICH_HISTORY_SQL = REFERENCE_SQL["enrich_history"]
-MERGE_HISTORY_SQL = REFERENCE_SQL["merge_history"]
-MERGE_SECTORS_SQL = REFERENCE_SQL["merge_sectors"]
-REPLACE_VINTAGE_SQL = REFERENCE_SQL["replace_vintage"]
+DUCKDB_SQL = _duckdb_sql()
+APPEND_PROVISIONAL_SQL = DUCKDB_SQL["append_provisional"]
+ENRICH_HISTORY_SQL = DUCKDB_SQL["enrich_history"]
+MERGE_HISTORY_SQL = DUCKDB_SQL["merge_history"]
+MERGE_SECTORS_SQL = DUCKDB_SQL["merge_sectors"]
+REPLACE_VINTAGE_SQL = DUCKDB_SQL["replace_vintage"]

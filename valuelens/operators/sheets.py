@@ -378,7 +378,7 @@ def clean_headers(cells: DataFrame) -> DataFrame:
     return est_hdr.unionByName(quarters).unionByName(measures)
 
 
-# --- reference SQL (DuckDB) for the sheet loaders, written from the block rules --------
+# --- DuckDB SQL stating what each sheet loader returns, written from the block rules --
 
 _CELL_DATE = ("coalesce(date, CASE WHEN regexp_full_match(split_part(text, ' ', 1), "
               "'[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(split_part(text, ' ', 1), "

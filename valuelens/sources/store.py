@@ -37,6 +37,7 @@ class VersionedStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
         self.attempt = ""
+        self._commits: dict[int, tuple[list[str], str]] | None = None
         self.new_attempt()
 
     def new_attempt(self) -> str:
@@ -60,13 +61,18 @@ class VersionedStore:
         return {v: tables for v, (tables, _) in self._resolved().items()}
 
     def _resolved(self) -> dict[int, tuple[list[str], str]]:
+        """Each committed version's tables and winning attempt. The listing is kept
+        until this store commits again (one writer per store)."""
+        if self._commits is not None:
+            return self._commits
         best: dict[int, tuple] = {}
         for r in self.versions().collect():
             key = (r["committed_at"], r["attempt"])
             v = int(r["version"])
             if v not in best or key > best[v][0]:
                 best[v] = (key, list(r["tables"]), r["attempt"])
-        return {v: (tables, attempt) for v, (_, tables, attempt) in best.items()}
+        self._commits = {v: (tables, attempt) for v, (_, tables, attempt) in best.items()}
+        return self._commits
 
     def _candidates(self, table: str | None, below: int | None) -> list[int]:
         return sorted(v for v, ts in self.committed().items()
@@ -111,6 +117,7 @@ class VersionedStore:
                 note, self.attempt)]
         (self.spark.createDataFrame(rec, COMMIT_SCHEMA).coalesce(1)
              .write.mode("errorifexists").json(f"{self.root}/_commits/v={version}/run={self.attempt}"))
+        self._commits = None
 
     def next_version(self) -> int:
         latest = self.latest_version()
