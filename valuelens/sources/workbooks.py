@@ -132,7 +132,7 @@ def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         rows = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            file = posixpath.basename(str(path)).replace("%20", " ")
+            file = posixpath.basename(str(path))
             try:
                 decoded = list(_Workbook(bytes(content)).cells(file))
                 rows.extend(r + (None,) for r in decoded)
