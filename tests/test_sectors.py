@@ -104,3 +104,25 @@ def test_cluster_leaves_out_series_with_null_correlations():
     pdf = pd.DataFrame(rows, columns=["entity", "series_a", "series_b", "distance"])
     out = sec._cluster_group(pdf)
     assert [list(m) for m in out["members"]] == [["a", "b"], ["a", "b", "c"]]
+
+
+def test_leaf_order_follows_merges():
+    d = np.array([[0, 1, 5, 6], [1, 0, 5, 6], [5, 5, 0, 2], [6, 6, 2, 0]], dtype=float)
+    assert sec.leaf_order(["d", "c", "b", "a"], d) == ["a", "b", "c", "d"]
+    assert sec.leaf_order(["x"], np.zeros((1, 1))) == ["x"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_leaf_order_on_tables(spark, folder):
+    root = data_dir(folder)
+    leaves = jobs.sector_leaf_order(spark, root).toPandas()
+    steps = jobs.sector_cluster_order(spark, root).toPandas()
+    for entity, g in leaves.groupby("entity"):
+        g = g.sort_values("position")
+        assert list(g["position"]) == list(range(1, len(g) + 1))
+        last = steps[steps.entity == entity].sort_values("step").iloc[-1]
+        assert sorted(g["series"]) == list(last["members"])
+        pos = {s: i for i, s in enumerate(g["series"])}
+        for m in steps[steps.entity == entity]["members"]:
+            idx = sorted(pos[s] for s in m)
+            assert idx == list(range(idx[0], idx[0] + len(idx)))

@@ -412,3 +412,8 @@ def estimate_revisions(spark: SparkSession, root: str) -> DataFrame:
 def forecast_error(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return acc.forecast_error(t.history, t.estimates)
+
+
+def sector_leaf_order(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return sec.sector_leaf_order(t.sectors, t.history)
