@@ -112,9 +112,10 @@ def estimates_layout(cells: DataFrame) -> DataFrame:
 
 
 def workbook_layout(cells: DataFrame) -> DataFrame:
-    """One row per file with any cell: the estimates-sheet layout (as
+    """One row per file of ``cells``: the estimates-sheet layout (as
     :func:`estimates_layout`, null when the sheet is missing) and the END row of
-    the quarterly sheet, from a single aggregate over all of the file's cells."""
+    the quarterly sheet, from a single aggregate. Every anchor is a column-A
+    cell, so callers may pass only column-A cells."""
     est = F.col("sheet") == ESTIMATES_SHEET
 
     def in_est(c: Column) -> Column:
