@@ -54,11 +54,6 @@ def cell_date(date: str | Column = "date", text: str | Column = "text") -> Colum
     return F.coalesce(_col(date), text_date(text))
 
 
-def cell_number(num: str | Column = "num") -> Column:
-    """A numeric cell value; text such as ``NM`` has no ``num`` and reads as null."""
-    return _col(num)
-
-
 def workbook_entity(name: str | Column) -> Column:
     """Entity of a valid workbook name (upper-cased), else null."""
     n = _col(name)

@@ -57,7 +57,8 @@ def discover_files(arrivals: DataFrame) -> DataFrame:
 
 DISCOVER_FILES_SQL = f"""
 WITH f AS ({FILE_DATE_SQL})
-SELECT f.entity, a.file_name AS file, f.file_date, min(a.arrived_at) AS first_arrived_at,
+SELECT f.entity, a.file_name AS file, f.file_date,
+       min(a.arrived_at) AT TIME ZONE 'UTC' AS first_arrived_at,
        count(*) AS deliveries
 FROM file_arrivals a JOIN f ON f.file_name = a.file_name
 WHERE f.valid GROUP BY f.entity, a.file_name, f.file_date

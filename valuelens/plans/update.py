@@ -59,11 +59,6 @@ def with_outcomes(ledger: DataFrame) -> DataFrame:
                          F.lit(None).cast("string").alias("reason"))
 
 
-def intake(arrivals: DataFrame, ledger: DataFrame, cells: DataFrame) -> DataFrame:
-    """New valid workbooks with their first failing check (``reason``, null when usable)."""
-    return workbook_checks(new_files(arrivals, ledger), cells)
-
-
 def winners(ledger: DataFrame, checked: DataFrame) -> DataFrame:
     """Quarter winners among used ledger files and new files that passed their checks."""
     used = ledger.where(F.col("used")).select("entity", "file", "file_date",
