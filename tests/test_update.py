@@ -81,3 +81,23 @@ def test_run_summary_counts_rejects(spark):
     led = store.read("ledger")
     new = led.where(F.col("recorded_at") == STAMP)
     assert summary[("workbook", "accepted")] == new.where(F.col("outcome") != "rejected").count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rebuild_matches_sql(spark, folder):
+    from conftest import assert_same_rows, duck_for
+    from valuelens.plans import jobs
+    root = data_dir(folder)
+    got = jobs.rebuild_from_archive(spark, root).toPandas()
+    want = duck_for(root).execute(upd.REBUILD_FROM_ARCHIVE_SQL).fetchdf()
+    assert_same_rows(got, want, ["entity", "yr_qtr"])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_outcomes_match_sql(spark, folder):
+    from conftest import assert_same_rows, duck_for
+    from valuelens.plans import jobs
+    root = data_dir(folder)
+    got = jobs.ingest_update(spark, root).toPandas()
+    want = duck_for(root).execute(upd.INGEST_UPDATE_SQL).fetchdf()
+    assert_same_rows(got, want, ["file"])

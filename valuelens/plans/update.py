@@ -255,3 +255,58 @@ def rebuild(store: VersionedStore, arrivals: DataFrame, cells: DataFrame, rate_o
                         empty(spark, "quarterly_history"), empty(spark, "estimate_vintages"),
                         empty(spark, "sector_panel"))
     return run_update(store, arrivals, cells, rate_obs, entity_info, state=blank)
+
+
+def _rebuild_sql() -> str:
+    """DuckDB SQL stating the history a rebuild returns, for tests against the tables."""
+    from valuelens.operators.history import APPEND_PROVISIONAL_SQL
+    from valuelens.operators.rates import QUARTER_END_RATE_SQL
+    from valuelens.operators.sheets import LOAD_FUNDAMENTALS_SQL, LOAD_MARGINS_SQL
+    from valuelens.operators.validate import CHECKED_FILES_SQL
+    return f"""
+WITH chk AS ({CHECKED_FILES_SQL}),
+newest AS (SELECT entity, arg_max(file, (file_date, file)) AS file FROM chk
+           WHERE reason IS NULL GROUP BY entity),
+app AS ({APPEND_PROVISIONAL_SQL}),
+mar AS ({LOAD_MARGINS_SQL}), fun AS ({LOAD_FUNDAMENTALS_SQL}), qer AS ({QUARTER_END_RATE_SQL}),
+m AS (SELECT file, yr_qtr, max(op_margin) AS op_margin FROM mar GROUP BY ALL),
+f AS (SELECT file, yr_qtr, max(div_ps) AS div_ps, max(sales_ps) AS sales_ps,
+             max(bk_val_ps) AS bk_val_ps, max(capex_ps) AS capex_ps, max(divisor) AS divisor
+      FROM fun GROUP BY ALL)
+SELECT n.entity, a.yr_qtr, a.date, a.price, a.op_eps, a.rep_eps,
+       CASE WHEN a.op_eps_12m <> 0 THEN a.price / a.op_eps_12m END AS op_pe,
+       CASE WHEN a.rep_eps_12m <> 0 THEN a.price / a.rep_eps_12m END AS rep_pe,
+       a.op_eps_12m, a.rep_eps_12m, r.rate AS real_int_rate, m.op_margin,
+       f.div_ps, f.sales_ps, f.bk_val_ps, f.capex_ps, f.divisor
+FROM newest n JOIN app a ON a.file = n.file
+LEFT JOIN entity_info ei ON ei.entity = n.entity
+LEFT JOIN qer r ON r.series = ei.rate_series AND r.yr_qtr = a.yr_qtr
+LEFT JOIN m ON m.file = a.file AND m.yr_qtr = a.yr_qtr
+LEFT JOIN f ON f.file = a.file AND f.yr_qtr = a.yr_qtr
+"""
+
+
+REBUILD_FROM_ARCHIVE_SQL = _rebuild_sql()
+
+
+def _ingest_sql() -> str:
+    """DuckDB SQL stating the per-file outcomes of one update run, for tests."""
+    from valuelens.operators.validate import CHECKED_FILES_SQL
+    yq = "strftime(file_date, '%Y') || '-Q' || quarter(file_date)"
+    return f"""
+WITH chk AS ({CHECKED_FILES_SQL}),
+new AS (SELECT * FROM chk WHERE file NOT IN (SELECT file FROM ledger_entries)),
+cand AS (SELECT entity, file, file_date FROM ledger_entries WHERE used
+         UNION ALL SELECT entity, file, file_date FROM new WHERE reason IS NULL),
+win AS (SELECT arg_max(file, (file_date, file)) AS file FROM cand GROUP BY entity, {yq}),
+rows AS (SELECT entity, file, file_date, yr_qtr, NULL AS why FROM ledger_entries
+         UNION ALL SELECT entity, file, file_date, {yq}, coalesce(reason, '') FROM new)
+SELECT entity, file, file_date, yr_qtr,
+       CASE WHEN file IN (SELECT file FROM win) THEN 'used'
+            WHEN why <> '' THEN 'rejected' ELSE 'stale' END AS outcome,
+       CASE WHEN file NOT IN (SELECT file FROM win) AND why <> '' THEN why END AS reason
+FROM rows
+"""
+
+
+INGEST_UPDATE_SQL = _ingest_sql()
