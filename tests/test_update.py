@@ -101,3 +101,19 @@ def test_ingest_outcomes_match_sql(spark, folder):
     got = jobs.ingest_update(spark, root).toPandas()
     want = duck_for(root).execute(upd.INGEST_UPDATE_SQL).fetchdf()
     assert_same_rows(got, want, ["file"])
+
+
+REFRESH = [("refresh_history", "REFRESH_HISTORY_SQL", ["entity", "yr_qtr"]),
+           ("refresh_estimates", "REFRESH_ESTIMATES_SQL", ["entity", "vintage", "yr_qtr"]),
+           ("refresh_sectors", "REFRESH_SECTORS_SQL", ["entity", "year", "sector"])]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql,key", REFRESH, ids=[r[0] for r in REFRESH])
+def test_refresh_matches_sql(spark, folder, name, sql, key):
+    from conftest import assert_same_rows, duck_for
+    from valuelens.plans import jobs
+    root = data_dir(folder)
+    got = getattr(jobs, name)(spark, root).toPandas()
+    want = duck_for(root).execute(getattr(upd, sql)).fetchdf()
+    assert_same_rows(got, want, key)

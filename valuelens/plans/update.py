@@ -310,3 +310,78 @@ FROM rows
 
 
 INGEST_UPDATE_SQL = _ingest_sql()
+
+
+def _refresh_sql() -> tuple[str, str, str]:
+    """DuckDB SQL stating the three stored tables after one update run, for tests."""
+    from valuelens.operators.history import APPEND_PROVISIONAL_SQL
+    from valuelens.operators.rates import QUARTER_END_RATE_SQL
+    from valuelens.operators.sheets import (LOAD_ESTIMATES_SQL, LOAD_FUNDAMENTALS_SQL,
+                                            LOAD_MARGINS_SQL, SECTOR_MEASURES_SQL)
+    from valuelens.operators.validate import CHECKED_FILES_SQL
+    yq = "strftime(file_date, '%Y') || '-Q' || quarter(file_date)"
+    winners = f"""
+chk AS ({CHECKED_FILES_SQL}),
+new AS (SELECT * FROM chk WHERE file NOT IN (SELECT file FROM ledger_entries)),
+cand AS (SELECT entity, file, file_date FROM ledger_entries WHERE used
+         UNION ALL SELECT entity, file, file_date FROM new WHERE reason IS NULL),
+win AS (SELECT arg_max(file, (file_date, file)) AS file FROM cand GROUP BY entity, {yq}),
+toread AS (SELECT n.entity, n.file, n.file_date FROM new n WHERE n.file IN (SELECT file FROM win)),
+newest AS (SELECT entity, arg_max(file, (file_date, file)) AS file FROM toread GROUP BY entity)"""
+    history = f"""
+WITH {winners},
+app AS ({APPEND_PROVISIONAL_SQL}),
+mar AS ({LOAD_MARGINS_SQL}), fun AS ({LOAD_FUNDAMENTALS_SQL}), qer AS ({QUARTER_END_RATE_SQL}),
+m AS (SELECT file, yr_qtr, max(op_margin) AS op_margin FROM mar GROUP BY ALL),
+f AS (SELECT file, yr_qtr, max(div_ps) AS div_ps, max(sales_ps) AS sales_ps,
+             max(bk_val_ps) AS bk_val_ps, max(capex_ps) AS capex_ps, max(divisor) AS divisor
+      FROM fun GROUP BY ALL),
+load AS (
+  SELECT n.entity, a.yr_qtr, a.date, a.price, a.op_eps, a.rep_eps,
+         CASE WHEN a.op_eps_12m <> 0 THEN a.price / a.op_eps_12m END AS op_pe,
+         CASE WHEN a.rep_eps_12m <> 0 THEN a.price / a.rep_eps_12m END AS rep_pe,
+         a.op_eps_12m, a.rep_eps_12m, r.rate AS real_int_rate, m.op_margin,
+         f.div_ps, f.sales_ps, f.bk_val_ps, f.capex_ps, f.divisor
+  FROM newest n JOIN app a ON a.file = n.file
+  LEFT JOIN entity_info ei ON ei.entity = n.entity
+  LEFT JOIN qer r ON r.series = ei.rate_series AND r.yr_qtr = a.yr_qtr
+  LEFT JOIN m ON m.file = a.file AND m.yr_qtr = a.yr_qtr
+  LEFT JOIN f ON f.file = a.file AND f.yr_qtr = a.yr_qtr)
+SELECT * FROM quarterly_history WHERE op_eps IS NOT NULL
+UNION ALL
+SELECT * FROM load l WHERE NOT EXISTS (
+  SELECT 1 FROM quarterly_history h WHERE h.entity = l.entity AND h.yr_qtr = l.yr_qtr
+  AND h.op_eps IS NOT NULL)
+UNION ALL
+SELECT * FROM quarterly_history WHERE op_eps IS NULL AND entity NOT IN (SELECT entity FROM load)
+"""
+    estimates = f"""
+WITH {winners},
+le AS ({LOAD_ESTIMATES_SQL}),
+lr AS (SELECT le.*, t.file_date FROM le JOIN toread t ON t.file = le.file),
+best AS (SELECT entity, vintage, arg_max(file, (file_date, file)) AS file
+         FROM (SELECT DISTINCT entity, vintage, file, file_date FROM lr) GROUP BY entity, vintage),
+load AS (SELECT lr.* FROM lr JOIN best b ON b.entity = lr.entity AND b.vintage = lr.vintage
+         AND b.file = lr.file)
+SELECT * FROM estimate_vintages WHERE (entity, vintage) NOT IN (SELECT entity, vintage FROM load)
+UNION ALL
+SELECT entity, vintage, yr_qtr, date, op_eps, rep_eps, op_pe, rep_pe, op_eps_12m, rep_eps_12m
+FROM load
+"""
+    sectors = f"""
+WITH {winners},
+sm AS ({SECTOR_MEASURES_SQL}),
+load AS (SELECT n.entity, s.year, s.sector, s.op_eps, s.op_pe, s.rep_eps, s.rep_pe
+         FROM sm s JOIN newest n ON n.file = s.file),
+settled AS (SELECT DISTINCT entity, year FROM sector_panel WHERE sector = 'INDEX' AND rep_eps IS NOT NULL)
+SELECT * FROM sector_panel WHERE (entity, year) IN (SELECT * FROM settled)
+UNION ALL
+SELECT * FROM load WHERE (entity, year) NOT IN (SELECT * FROM settled)
+UNION ALL
+SELECT * FROM sector_panel WHERE (entity, year) NOT IN (SELECT * FROM settled)
+  AND (entity, year) NOT IN (SELECT DISTINCT entity, year FROM load)
+"""
+    return history, estimates, sectors
+
+
+REFRESH_HISTORY_SQL, REFRESH_ESTIMATES_SQL, REFRESH_SECTORS_SQL = _refresh_sql()
