@@ -93,3 +93,16 @@ def test_rebuild_keeps_previous_version(spark):
     assert new.groupBy("entity", "yr_qtr").count().where("count > 1").count() == 0
     led = store.read("ledger")
     assert led.select("file").distinct().count() == led.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql,key", [
+    ("vintages_tall", vin.VINTAGES_TALL_SQL, ["entity", "vintage", "yr_qtr"]),
+    ("ledger_json", lj.LEDGER_JSON_SQL, ["entity", "file"]),
+], ids=["vintages_tall", "ledger_json"])
+def test_layouts_match_sql(spark, folder, name, sql, key):
+    from conftest import assert_same_rows, duck_for
+    root = data_dir(folder)
+    got = getattr(jobs, name)(spark, root).toPandas()
+    want = duck_for(root).execute(sql).fetchdf()
+    assert_same_rows(got, want, key)

@@ -38,3 +38,9 @@ def vintages_tall(wide: DataFrame) -> DataFrame:
     long = wide.unpivot(["entity", "pos"], [F.col(f"`{c}`") for c in vcols], "vintage", "target")
     return (long.where(F.col("target").isNotNull())
                 .select("entity", "vintage", *[F.col("target")[f].alias(f) for f in FIELDS]))
+
+
+VINTAGES_TALL_SQL = """
+SELECT entity, vintage, yr_qtr, date, op_eps, rep_eps, op_pe, rep_pe, op_eps_12m, rep_eps_12m
+FROM estimate_vintages
+"""
