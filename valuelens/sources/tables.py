@@ -115,3 +115,6 @@ class Tables:
     @property
     def sectors(self) -> DataFrame:
         return read_table(self.spark, self.root, "sector_panel")
+
+
+SCAN_TABLES_SQL = "SELECT " + ", ".join(REPORT_HISTORY_COLUMNS) + " FROM quarterly_history"
