@@ -284,12 +284,12 @@ def merge_history(spark: SparkSession, root: str) -> DataFrame:
     """Stored history merged with each entity's newest workbook that has actuals."""
     t = _t(spark, root)
     cells = t.cells
-    lay = sh.estimates_layout(cells)
-    newest = hist.newest_with_anchor(lay, "act_row")
-    picked = newest.select("file")
-    load = (hist.append_provisional(cells.join(picked, "file", "left_semi"),
-                                    lay.join(picked, "file", "left_semi"))
-            .join(newest, "file").drop("file", "source"))
+    with_actuals = (sh.sheet(cells, sh.ESTIMATES_SHEET)
+                    .where((F.col("col") == 1) & F.col("text").isin(*sh.ACTUALS_KEYS))
+                    .select("file").distinct().withColumn("act_row", F.lit(1)))
+    newest = hist.newest_with_anchor(with_actuals, "act_row")
+    picked = cells.join(newest.select("file"), "file", "left_semi")
+    load = (hist.append_provisional(picked).join(newest, "file").drop("file", "source"))
     stored = t.history.select("entity", *hist.ACTUAL_FIELDS)
     return hist.merge_history(stored, load).select("entity", *hist.ACTUAL_FIELDS, "source")
 
@@ -298,7 +298,9 @@ def merge_sectors(spark: SparkSession, root: str) -> DataFrame:
     """The stored sector panel merged with each entity's newest workbook that has a sector sheet."""
     t = _t(spark, root)
     cells = t.cells
-    newest = hist.newest_with_anchor(sh.sector_layout(cells).withColumn("has", F.lit(1)), "has")
+    with_sheet = (sh.sheet(cells, sh.SECTOR_SHEET).select("file").distinct()
+                  .withColumn("has", F.lit(1)))
+    newest = hist.newest_with_anchor(with_sheet, "has")
     load = (sh.sector_measures(cells.join(newest.select("file"), "file", "left_semi"))
             .join(newest, "file").drop("file"))
     return hist.merge_sectors(t.sectors, load).select(*SECTOR_COLUMNS, "source")
