@@ -86,12 +86,12 @@ def new_ledger(ledger: DataFrame, checked: DataFrame, won: DataFrame,
 
 @dataclass
 class Refresh:
-    """The tables one run publishes."""
+    """The tables one run publishes, and the cells it parsed."""
     history: DataFrame
     estimates: DataFrame
     sectors: DataFrame
     mismatches: DataFrame
-    archive: DataFrame
+    parsed_cells: DataFrame
 
 
 def _identity(name: str, df: DataFrame) -> DataFrame:
@@ -191,8 +191,9 @@ def run_update(store: VersionedStore, arrivals: DataFrame, cells: DataFrame, rat
     """One update run into ``store``; returns the ledger's version, or None when idle.
 
     Does nothing when there is no valid new workbook or no rate series. With an
-    explicit ``version`` the run writes versions ``version`` (tables) and
-    ``version + 1`` (ledger), so replaying it rewrites the same folders.
+    explicit ``version`` the run commits versions ``version`` (tables) and
+    ``version + 1`` (ledger); a replay writes fresh folders for the same
+    versions and its newer commits win, so replaying gives the same tables.
     """
     store.new_attempt()
     if version is None:
@@ -216,6 +217,7 @@ def run_update(store: VersionedStore, arrivals: DataFrame, cells: DataFrame, rat
     won = winners(state.ledger, checked)
     used_before = state.ledger.where(F.col("used")).select("file")
     to_read = won.join(used_before, "file", "left_anti")
+
     def stage(name: str, df: DataFrame) -> DataFrame:
         store.write_files({name: df}, version)
         return spark.read.parquet(store.table_dir(name, version))

@@ -2,11 +2,12 @@
 
 Arrival records (one row per delivered file) are read as a file stream; each
 micro-batch runs one update over its arrivals against the stored tables of the
-previous batch. Batch ``e`` writes its tables as version ``2e + 1`` and its
+previous batch. Batch ``e`` commits its tables as version ``2e + 1`` and its
 ledger as ``2e + 2`` and reads only older versions, so a batch replayed after a
-restart rewrites exactly its own folders. The stream checkpoint records which
-arrival files were consumed, so each file is processed at most once; files
-already in the ledger are skipped by the run itself.
+restart recomputes the same versions (in fresh folders; the newest commit
+wins). The stream checkpoint records which arrival files were consumed, so each
+file is processed at most once; files already in the ledger are skipped by the
+run itself.
 
 Quarter winners are a maximum, so processing arrivals in batches gives the
 same final ledger as one run over all of them.

@@ -7,7 +7,7 @@ watermark is set: late rows must still count, and the state is small by
 construction (a fixed set of series times their quarters). Each micro-batch
 emits only the quarters it changed (update mode) and upserts them into a
 versioned result table; the checkpoint makes a restart resume without loss,
-and a replayed batch rewrites its own version.
+and a replayed batch recomputes its own version (the newest commit wins).
 """
 
 from __future__ import annotations
