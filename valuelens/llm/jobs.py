@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuelens.llm import lines, packing, quality, sharding
+from valuelens.llm import contamination, lines, packing, quality, sharding, token_files
+from valuelens.session import new_run_dir
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -44,3 +45,18 @@ def judged_documents(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines of passages that an earlier one already has."""
     return lines.drop_repeated_lines(_documents(spark, root).select("doc_id", "text"))
+
+
+def token_file_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as token files and return what those files hold of each."""
+    path = new_run_dir(spark, "token-files")
+    token_files.write_token_files(_documents(spark, root), path, _tokenizer("word_bpe_49k.json"), end_id=1)
+    return token_files.read_token_files(spark, path)
+
+
+def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's share in passages of the ``benchmark`` table."""
+    found = contamination.find_benchmark(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
