@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuelens.llm import contamination, lines, packing, quality, sharding, token_files
+from valuelens.llm import (byte_repeats, contamination, lines, packing, quality, sharding, token_files,
+                           word_repeats)
 from valuelens.session import new_run_dir
 
 
@@ -60,3 +61,15 @@ def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def documents_without_repeated_words(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document lies in 13-word windows that an earlier one has, and a hash of the rest."""
+    return word_repeats.drop_repeated_words(_documents(spark, root)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document lies in 50-byte strings that an earlier one has, and a hash of the rest."""
+    return byte_repeats.drop_repeated_bytes(_documents(spark, root)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
