@@ -123,7 +123,7 @@ def smallest_doc(pairs: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return out
 
 
-def _bucket_bounds(keys: np.ndarray, buckets: int) -> np.ndarray:
+def bucket_bounds(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Where each bucket's share of ascending 64-bit keys begins."""
     limit = [(number << 64) // buckets for number in range(1, buckets)]
     return np.concatenate([[0], np.searchsorted(keys, np.array(limit, np.uint64)), [len(keys)]]).astype(np.int64)
@@ -139,7 +139,7 @@ def messages(rows: list[tuple]) -> pa.Table:
     return pa.Table.from_arrays([pa.array(list(c), f.type) for c, f in zip(columns, MESSAGE)], schema=MESSAGE)
 
 
-def _bits(answers: pa.Table, kind: int, sizes: np.ndarray | None = None) -> np.ndarray:
+def settled_bits(answers: pa.Table, kind: int, sizes: np.ndarray | None = None) -> np.ndarray:
     """Settled bits of one kind, buckets in order; ``sizes`` cuts each bucket's padding."""
     rows = sorted((r["bucket"], r["a"]) for r in answers.select(["bucket", "kind", "a"]).to_pylist() if r["kind"] == kind)
     bits = [np.unpackbits(np.frombuffer(data, np.uint8), count=None if sizes is None else int(sizes[bucket]))
@@ -173,8 +173,8 @@ class Finder:
         leader = order[new]
         if answers is None:
             return first, end, pairs[leader], docs[leader]
-        sizes = np.diff(_bucket_bounds(pairs[leader][:, 0], buckets))
-        elsewhere = _bits(answers, STRETCHES, sizes)
+        sizes = np.diff(bucket_bounds(pairs[leader][:, 0], buckets))
+        elsewhere = settled_bits(answers, STRETCHES, sizes)
         later = np.empty(len(first), dtype=bool)
         later[order] = np.repeat(elsewhere, np.diff(np.append(new, len(order))))
         return first, end, later | (docs > smallest_doc(pairs, docs))
@@ -183,7 +183,7 @@ class Finder:
         def run(table: pa.Table) -> pa.Table:
             block, seq, runs = self._block(table)
             _, _, pairs, docs = self._later_stretches(seq, runs, buckets, None)
-            at = _bucket_bounds(pairs[:, 0], buckets)
+            at = bucket_bounds(pairs[:, 0], buckets)
             return messages([message(block, i, ASK, pairs[a:b], docs[a:b])
                              for i, (a, b) in enumerate(zip(at, at[1:])) if b > a])
         return run
@@ -201,7 +201,7 @@ class Finder:
         """Runs outside the later stretches, with the spans and bits of those stretches."""
         if settled:
             first, end, _ = _stretches(seq, runs)
-            later = _bits(answers, STRETCHES)[:len(first)]
+            later = settled_bits(answers, STRETCHES)[:len(first)]
         else:
             first, end, later = self._later_stretches(seq, runs, buckets, answers)
         keep = ~np.repeat(later, np.diff(np.append(first, len(runs.first))))
@@ -215,7 +215,7 @@ class Finder:
             block, seq, runs = self._block(table)
             left, later, starts, ends = self._open_runs(seq, runs, buckets, answers, settled=False)
             keys, shared = _distinct_keys(left)
-            at = _bucket_bounds(keys, buckets)
+            at = bucket_bounds(keys, buckets)
             return messages([message(block, block, STRETCHES, np.packbits(later))] + [
                 message(block, i, ASK, keys[a:b], np.packbits(shared[a:b]))
                 for i, (a, b) in enumerate(zip(at, at[1:])) if b > a])
@@ -244,7 +244,7 @@ class Finder:
             block, seq, runs = self._block(table)
             left, _, starts, ends = self._open_runs(seq, runs, buckets, answers, settled=True)
             keys, _ = _distinct_keys(left)
-            shared = _bits(answers, KEYS, np.diff(_bucket_bounds(keys, buckets)))
+            shared = settled_bits(answers, KEYS, np.diff(bucket_bounds(keys, buckets)))
             keep = shared[np.searchsorted(keys, left.key)] if len(keys) else np.zeros(0, bool)
             left = Runs(left.first[keep], left.end[keep], left.key[keep], left.doc[keep])
             return messages([message(block, block, SPANS, starts, ends),
@@ -302,7 +302,7 @@ def local_leaders(pairs: np.ndarray, docs: np.ndarray) -> np.ndarray:
 def by_bucket(key: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """An order by key, and where each bucket's share begins in it."""
     order = np.argsort(key, kind="stable")
-    return order, _bucket_bounds(key[order], buckets)
+    return order, bucket_bounds(key[order], buckets)
 
 
 def hash_bytes(data: np.ndarray, length: int) -> np.ndarray:
