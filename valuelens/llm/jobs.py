@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuelens.llm import (byte_repeats, contamination, lines, packing, quality, sharding, token_files,
-                           word_repeats)
+from valuelens.llm import (byte_repeats, contamination, lines, packing, quality, scoring, sharding,
+                           shingle_join, token_files, word_repeats)
 from valuelens.session import new_run_dir
 
 
@@ -73,3 +73,16 @@ def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFram
     """How much of each document lies in 50-byte strings that an earlier one has, and a hash of the rest."""
     return byte_repeats.drop_repeated_bytes(_documents(spark, root)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def scored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model scores of all documents; every seventh, by a hash of its id, is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    docs = _documents(spark, root).select("doc_id", "text", (~held_out).alias("train"))
+    return scoring.score_documents(docs, _tokenizer("piece_bpe_32k.model")).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's group of near duplicates: 85 percent of four-word shingles in common."""
+    return shingle_join.near_duplicates(_documents(spark, root), size=4, percent=85)
