@@ -2,7 +2,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck_for
+from table_helpers import assert_same_rows, data_dir, duck_for
 from valuelens.functions.periods import parse_workbook_name
 from valuelens.operators import files as fil
 from valuelens.operators import rates as rat

@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_helpers import data_dir
 from valuelens.functions.labels import sector_name
 from valuelens.functions.periods import cell_date, quarter_key
 from valuelens.operators import vintages as vin
@@ -101,7 +101,7 @@ def test_rebuild_keeps_previous_version(spark):
     ("ledger_json", lj.LEDGER_JSON_SQL, ["entity", "file"]),
 ], ids=["vintages_tall", "ledger_json"])
 def test_layouts_match_sql(spark, folder, name, sql, key):
-    from conftest import assert_same_rows, duck_for
+    from table_helpers import assert_same_rows, duck_for
     root = data_dir(folder)
     got = getattr(jobs, name)(spark, root).toPandas()
     want = duck_for(root).execute(sql).fetchdf()

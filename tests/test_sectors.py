@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck_for
+from table_helpers import assert_same_rows, data_dir, duck_for
 from valuelens.operators import sectors as sec
 from valuelens.plans import jobs
 
@@ -99,11 +99,11 @@ def test_cluster_leaves_out_series_with_null_correlations():
     rows = []
     for p in names:
         for q in names:
-            d = None if "x" in (p, q) else float(abs(names.index(p) - names.index(q)))
+            d = None if {p, q} == {"x", "c"} else float(abs(names.index(p) - names.index(q)))
             rows.append(("E", p, q, d))
     pdf = pd.DataFrame(rows, columns=["entity", "series_a", "series_b", "distance"])
     out = sec._cluster_group(pdf)
-    assert [list(m) for m in out["members"]] == [["a", "b"], ["a", "b", "c"]]
+    assert [list(m) for m in out["members"]] == [["a", "b"]]
 
 
 def test_leaf_order_follows_merges():
@@ -126,3 +126,18 @@ def test_leaf_order_on_tables(spark, folder):
         for m in steps[steps.entity == entity]["members"]:
             idx = sorted(pos[s] for s in m)
             assert idx == list(range(idx[0], idx[0] + len(idx)))
+
+
+def test_flat_and_one_year_sectors_do_not_stop_other_entities(spark):
+    def entity(name, flat):
+        return [(name, str(y), s, 1.0, float(v), 1.0, 1.0) for y in range(2010, 2015) for s, v in (
+            ("INDEX", 10 + y % 3), ("Energy", 15.1 if flat else 12 + y % 4), ("Health_Care", 9 + y % 2))]
+    panel = spark.createDataFrame(entity("FLAT", True) + entity("FINE", False),
+                                  "entity string, year string, sector string, op_eps double, op_pe double, "
+                                  "rep_eps double, rep_pe double").repartition(7)
+    history = spark.createDataFrame([(e, f"{y}-Q4", float(y % 5)) for e in ("FLAT", "FINE") for y in range(2010, 2015)],
+                                    "entity string, yr_qtr string, real_int_rate double")
+    corr = {(r.entity, r.series_a, r.series_b): r["corr"] for r in sec.sector_correlation(panel, history).collect()}
+    assert corr["FLAT", "Energy", "INDEX"] is None and corr["FINE", "Energy", "INDEX"] is not None
+    assert {r.entity for r in sec.sector_cluster_order(panel, history).collect()} >= {"FINE"}
+    assert {r.entity for r in sec.sector_leaf_order(panel, history).collect()} >= {"FINE"}

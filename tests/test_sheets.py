@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck_for
+from table_helpers import assert_same_rows, data_dir, duck_for
 from valuelens.operators import sheets as sh
 from valuelens.plans import jobs
 

@@ -3,7 +3,7 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_helpers import data_dir
 from valuelens.operators.rates import quarter_end_rate
 from valuelens.plans import jobs
 from valuelens.sources.store import VersionedStore

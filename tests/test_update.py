@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_helpers import data_dir
 from valuelens.plans import update as upd
 from valuelens.sources.store import VersionedStore
 from valuelens.sources.tables import HISTORY_COLUMNS, Tables
@@ -85,7 +85,7 @@ def test_run_summary_counts_rejects(spark):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_rebuild_matches_sql(spark, folder):
-    from conftest import assert_same_rows, duck_for
+    from table_helpers import assert_same_rows, duck_for
     from valuelens.plans import jobs
     root = data_dir(folder)
     got = jobs.rebuild_from_archive(spark, root).toPandas()
@@ -95,7 +95,7 @@ def test_rebuild_matches_sql(spark, folder):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_ingest_outcomes_match_sql(spark, folder):
-    from conftest import assert_same_rows, duck_for
+    from table_helpers import assert_same_rows, duck_for
     from valuelens.plans import jobs
     root = data_dir(folder)
     got = jobs.ingest_update(spark, root).toPandas()
@@ -111,7 +111,7 @@ REFRESH = [("refresh_history", "REFRESH_HISTORY_SQL", ["entity", "yr_qtr"]),
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql,key", REFRESH, ids=[r[0] for r in REFRESH])
 def test_refresh_matches_sql(spark, folder, name, sql, key):
-    from conftest import assert_same_rows, duck_for
+    from table_helpers import assert_same_rows, duck_for
     from valuelens.plans import jobs
     root = data_dir(folder)
     got = getattr(jobs, name)(spark, root).toPandas()

@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck_for
+from table_helpers import assert_same_rows, data_dir, duck_for
 from valuelens.operators import estimates as est
 from valuelens.operators import estimates as est_mod
 from valuelens.operators import valuation as val

@@ -63,3 +63,24 @@ def test_decode_tiny_workbook(spark):
     assert bad == ["ix-b-eps-est 2025 03 31.xlsx"]
     names = sorted(r.file_name for r in discover_landing(spark, folder).collect())
     assert names == ["ix-a-eps-est 2025 03 31.xlsx", "ix-b-eps-est 2025 03 31.xlsx"]
+
+
+def test_cells_without_references_escapes_and_phonetic_hints():
+    # A made-up workbook with the optional parts of the format that writers leave out or add.
+    import io
+    import zipfile
+
+    from valuelens.sources.workbooks import _Workbook
+
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    office = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    data = io.BytesIO()
+    with zipfile.ZipFile(data, "w") as zf:
+        zf.writestr("xl/workbook.xml", f'<workbook {main} xmlns:r="{office}"><sheets><sheet name="S" r:id="a"/></sheets></workbook>')
+        zf.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/'
+                    'relationships"><Relationship Id="a" Target="s.xml"/></Relationships>')
+        zf.writestr("xl/sharedStrings.xml", f'<sst {main}><si><t>東京</t><rPh sb="0" eb="2"><t>トウキョウ</t></rPh></si></sst>')
+        zf.writestr("xl/s.xml", f'<worksheet {main}><sheetData><row><c t="s"><v>0</v></c><c><v>2</v></c></row>'
+                    '<row><c t="str"><v>a_x000D_b</v></c></row></sheetData></worksheet>')
+    assert list(_Workbook(data.getvalue()).cells("f")) == [
+        ("f", "S", 1, 1, "東京", None, None), ("f", "S", 1, 2, None, 2.0, None), ("f", "S", 2, 1, "a\rb", None, None)]

@@ -37,6 +37,7 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
 _M = "{%s}" % _NS["m"]
 #: Built-in number formats that display dates (ECMA-376 part 1, 18.8.30).
 BUILTIN_DATE_FORMATS = frozenset({14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47})
+_ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _REF = re.compile(r"([A-Z]+)([0-9]+)")
 _EPOCH_1900 = dt.date(1899, 12, 30)
 _EPOCH_1904 = dt.date(1904, 1, 1)
@@ -55,8 +56,14 @@ def _is_date_format(code: str) -> bool:
     return bool(re.search(r"[dy]", code)) or ("m" in code and not re.search(r"[hs]", code))
 
 
+def _unescape(text: str) -> str:
+    """Characters that XML can't hold are written as ``_xHHHH_``."""
+    return _ESCAPE.sub(lambda m: chr(int(m.group(1), 16)), text)
+
+
 def _text_of(el) -> str:
-    return "".join(t.text or "" for t in el.iter(_M + "t"))
+    """The text of a string item: plain or in formatted runs, without phonetic hints."""
+    return _unescape("".join(t.text or "" for path in ("m:t", "m:r/m:t") for t in el.findall(path, _NS)))
 
 
 class _Workbook:
@@ -91,20 +98,24 @@ class _Workbook:
 
     def cells(self, file: str) -> Iterator[tuple]:
         for name, path in self.sheets:
+            row = col = 0
             with self.zf.open(path) as fh:
-                for _, el in ET.iterparse(fh):
+                for event, el in ET.iterparse(fh, ("start", "end")):
+                    if event == "start":
+                        if el.tag == _M + "row":
+                            row, col = int(el.get("r", row + 1)), 0
+                        continue
                     if el.tag != _M + "c":
                         continue
-                    out = self._cell(file, name, el)
+                    # A cell without a reference follows the one before it.
+                    m = _REF.fullmatch(el.get("r", ""))
+                    row, col = (int(m.group(2)), _col_number(m.group(1))) if m else (row, col + 1)
+                    out = self._cell(file, name, row, col, el)
                     el.clear()
                     if out is not None:
                         yield out
 
-    def _cell(self, file: str, sheet: str, el) -> tuple | None:
-        m = _REF.fullmatch(el.get("r", ""))
-        if m is None:
-            return None
-        col, row = _col_number(m.group(1)), int(m.group(2))
+    def _cell(self, file: str, sheet: str, row: int, col: int, el) -> tuple | None:
         kind = el.get("t", "n")
         v = el.find(_M + "v")
         if kind == "inlineStr":
@@ -116,7 +127,7 @@ class _Workbook:
         if kind == "s":
             return file, sheet, row, col, self.strings[int(raw)], None, None
         if kind in ("str", "e"):
-            return file, sheet, row, col, raw, None, None
+            return file, sheet, row, col, _unescape(raw), None, None
         if kind == "b":
             return file, sheet, row, col, None, float(raw), None
         if kind == "d":
@@ -130,17 +141,13 @@ class _Workbook:
 def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = [f.name for f in DECODED_SCHEMA.fields]
     for pdf in batches:
-        rows = []
-        for path, content in zip(pdf["path"], pdf["content"]):
+        for path, content in zip(pdf["path"], pdf["content"]):  # one workbook in memory at a time
             file = posixpath.basename(str(path))
             try:
-                decoded = list(_Workbook(bytes(content)).cells(file))
-                rows.extend(r + (None,) for r in decoded)
+                rows = [r + (None,) for r in _Workbook(bytes(content)).cells(file)]
             except Exception as exc:
-                rows.append((file, None, None, None, None, None, None,
-                             f"{type(exc).__name__}: {exc}"[:500]))
-        out = pd.DataFrame(rows, columns=cols)
-        yield out.astype({"row": "Int32", "col": "Int32"})
+                rows = [(file, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}")]
+            yield pd.DataFrame(rows, columns=cols).astype({"row": "Int32", "col": "Int32"})
 
 
 def decode_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx",
