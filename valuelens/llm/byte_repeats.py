@@ -20,14 +20,16 @@ from valuelens.llm.repeats import (ASK, SPANS, Finder, Runs, Sequence, by_bucket
 from valuelens.llm.text import Texts
 
 _SHORT = 25
+_RUN = 32
 
 
 def suffix_array(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order of the strings ``data[start:end]``, and the common prefix of each with the one before."""
     size = ends - starts
     width = -(-int(size.max()) // 8) * 8
-    place = starts[:, None] + np.arange(width)
-    text = np.where(np.arange(width) < size[:, None], data[np.minimum(place, len(data) - 1)], 0).astype(np.uint8)
+    padded = np.append(data, np.zeros(width, np.uint8))
+    text = np.lib.stride_tricks.sliding_window_view(padded, width)[starts]
+    text[np.arange(width) >= size[:, None]] = 0
     columns = text.view(">u8")
     order = np.lexsort((size, *columns.T[::-1]))
     text = text[order]
@@ -62,7 +64,7 @@ def maximal_repeats(common: np.ndarray, before: np.ndarray, least: int) -> Itera
                 stack.append([depth, first, byte])
 
 
-def drop_repeated_bytes(docs: DataFrame, length: int = 50, block_bytes: int = 16 << 20) -> DataFrame:
+def drop_repeated_bytes(docs: DataFrame, length: int = 50, block_bytes: int = 4 << 20) -> DataFrame:
     """Per document, its bytes outside strings that also start in a document with a smaller ``doc_id``.
 
     Strings have ``length`` (at least 32) UTF-8 bytes, never cross documents and
@@ -78,6 +80,11 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 50, block_bytes: int = 16
         return Sequence(texts.data, texts.bounds, table["doc_id"].to_numpy(), length, _SHORT, hash_bytes)
 
     def ask(block: int, buckets: int, seq: Sequence, runs: Runs) -> list[tuple]:
+        # Text that repeats itself makes long runs; cut, no suffix compared is long.
+        parts = -(-(runs.end - runs.first) // _RUN)
+        of = np.repeat(np.arange(len(parts)), parts)
+        first = runs.first[of] + _RUN * (np.arange(len(of)) - np.repeat(np.cumsum(parts) - parts, parts))
+        runs = Runs(first, np.minimum(first + _RUN, runs.end[of]), runs.key[of], runs.doc[of])
         end = runs.end + length - 1
         data = memoryview(np.ascontiguousarray(seq.symbols))
         pairs = np.frombuffer(b"".join([xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(

@@ -85,7 +85,8 @@ def find_runs(seq: Sequence) -> Runs:
             first = np.flatnonzero(head)
             doc = np.searchsorted(bounds, first, "right") - 1
             end = np.minimum(np.append(first[1:], len(key)), last[doc])
-            parts.append((first + base, end + base, key[first], doc + at))
+            # Smallest hashes are small numbers; mixed, they spread over all buckets.
+            parts.append((first + base, end + base, mixed(key[first]), doc + at))
         at = to
     if not parts:
         return Runs(*(np.zeros(0, t) for t in (np.int64, np.int64, np.uint64, np.int64)))
@@ -258,7 +259,7 @@ class Finder:
         return messages(done + (self.answer_windows(asked) if len(asked) else []))
 
     def search(self, docs: DataFrame, result: Callable[[pa.Table, Sequence, np.ndarray], pa.Table],
-               schema: str, block_bytes: int = 16 << 20) -> DataFrame:
+               schema: str, block_bytes: int = 4 << 20) -> DataFrame:
         """``result`` of every block, given its documents, their symbols and which of these to remove."""
         total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         n = max(1, -(-total // block_bytes))

@@ -33,7 +33,7 @@ def _extended(seq: Sequence, runs: Runs) -> tuple[np.ndarray, np.ndarray, np.nda
     return start, pairs, seq.doc_ids[np.repeat(runs.doc, n)]
 
 
-def drop_repeated_words(docs: DataFrame, window: int = 13, block_bytes: int = 16 << 20) -> DataFrame:
+def drop_repeated_words(docs: DataFrame, window: int = 13, block_bytes: int = 4 << 20) -> DataFrame:
     """Per document, its words outside windows that also start in a document with a smaller ``doc_id``.
 
     Words are runs of characters other than ASCII white space. Windows have
