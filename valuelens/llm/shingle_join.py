@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from valuelens.llm.components import connected
 from valuelens.llm.repeats import ASK, KEYS, bucket_bounds, message, messages, settled_bits
 from valuelens.llm.staging import stage
-from valuelens.llm.text import Texts, hash_runs, hash_words, split_words
+from valuelens.llm.text import Texts, hash_runs, hash_words, mixed, split_words
 
-GROUPS = 64
+_GROUPS = 256
 _LEAF = 64
 _BLOCK = 4 << 20
 _MESSAGE = "block int, bucket int, kind int, a binary, b binary, c binary, d binary"
@@ -54,6 +54,57 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return value[new], np.searchsorted(owner[new], np.arange(len(counts) + 1))
 
 
+def _groups(sizes: np.ndarray) -> np.ndarray:
+    """Groups for sets of these sizes: a power of two, so that a group expects at most 16 shingles.
+
+    Fuller groups would even out, and unlike sets would look alike.
+    """
+    return _GROUPS << np.ceil(np.log2(np.maximum(sizes / (16 * _GROUPS), 1))).astype(np.int64)
+
+
+def _bytes(counts: np.ndarray) -> int:
+    """Bytes that hold each of these counts."""
+    most = counts.max(initial=0)
+    return 1 if most < 1 << 8 else 2 if most < 1 << 16 else 4
+
+
+class CountVectors:
+    """Count vectors of different lengths; a longer one folds onto a shorter one by adding its halves."""
+
+    def __init__(self, data: np.ndarray, lengths: np.ndarray):
+        self.lengths, first = lengths, np.cumsum(lengths) - lengths
+        self.place, self.folded = np.zeros(len(lengths), np.int64), {}
+        self.sizes = np.add.reduceat(data, first, dtype=np.int64) if len(lengths) else lengths
+        for groups in np.unique(lengths).tolist():
+            rows = [np.flatnonzero(lengths == groups * k) for k in (1, 2)]
+            parts = [data[first[r][:, None] + np.arange(groups * k)].astype(np.int32).reshape(len(r), k, groups).sum(axis=1)
+                     for k, r in zip((1, 2), rows)]
+            where = np.full(len(lengths), -1)
+            where[np.concatenate(rows)] = np.arange(sum(map(len, rows)))
+            counts = np.concatenate(parts)
+            self.folded[groups] = counts.astype(f"u{_bytes(counts)}"), where
+
+    def shared(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """The most shingles that pairs of sets can share; 0 if one has over twice the groups."""
+        out = np.zeros(len(one), np.int64)
+        groups = np.minimum(self.lengths[one], self.lengths[other])
+        for g, (vectors, where) in self.folded.items():
+            at = np.flatnonzero((groups == g) & (np.maximum(self.lengths[one], self.lengths[other]) <= 2 * g))
+            for part in np.array_split(at, len(at) * g // (1 << 23) + 1):
+                out[part] = np.minimum(vectors[where[one[part]]], vectors[where[other[part]]]).sum(axis=1, dtype=np.int64)
+        return out
+
+    def short(self, rows: np.ndarray) -> np.ndarray:
+        """The vectors of some rows, all folded onto the fewest groups among them."""
+        groups = int(self.lengths[rows].min())
+        out = np.empty((len(rows), groups), np.int64)
+        for g in np.unique(self.lengths[rows]).tolist():
+            vectors, where = self.folded[g]
+            of = self.lengths[rows] == g
+            out[of] = vectors[where[rows[of]]].reshape(of.sum(), -1, groups).sum(axis=1, dtype=np.int64)
+        return out.astype(f"u{_bytes(out)}")
+
+
 def describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document: its set's size, 128-bit digest, first hashes and count vector."""
 
@@ -61,12 +112,14 @@ def describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
         for batch in batches:
             value, bounds = shingle_sets(batch.column(1), size)
             n, rows = np.diff(bounds), []
-            group = np.repeat(np.arange(len(n)), n) * GROUPS + (value % np.uint64(GROUPS)).astype(np.int64)
-            counts = np.bincount(group, minlength=len(n) * GROUPS).reshape(-1, GROUPS).astype("<u4")
+            groups = _groups(n)
+            first = np.concatenate([[0], np.cumsum(groups)])
+            group = np.repeat(first[:-1], n) + (value % np.repeat(groups, n).astype(np.uint64)).astype(np.int64)
+            counts = np.bincount(group, minlength=first[-1]).astype("<u4")
             for i, (a, b) in enumerate(zip(bounds.tolist(), bounds[1:].tolist())):
                 prefix = b - a - -(-(b - a) * percent // 100) + 1 if b > a else 0
                 rows.append((xxhash.xxh3_128_digest(value[a:b].tobytes()), value[a:a + prefix].tobytes(),
-                             counts[i].tobytes()))
+                             counts[first[i]:first[i + 1]].tobytes()))
             digest, prefix, vector = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int64()), pa.array(n.astype(np.int64)), pa.array(digest, pa.binary()),
@@ -78,19 +131,24 @@ def describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 class CountTree:
-    """An R-tree over count vectors; a node keeps its members' largest counts and smallest size."""
+    """An R-tree over count vectors; a node keeps its members' largest counts and smallest size.
 
-    def __init__(self, vectors: np.ndarray, percent: int):
+    Members are split by component first, so what is linked already is passed over in whole branches.
+    """
+
+    def __init__(self, vectors: np.ndarray, component: np.ndarray, percent: int):
         self.order, self.percent, self.nodes = np.arange(len(vectors)), percent, {}
-        self.vectors, self.sizes = vectors, vectors.sum(axis=1)
+        self.vectors, self.sizes, self.component = vectors, vectors.sum(axis=1, dtype=np.int64), component
         self._build(0, len(vectors))
 
     def _build(self, first: int, end: int) -> None:
         rows = self.order[first:end]
-        self.nodes[first, end] = self.vectors[rows].max(axis=0), self.sizes[rows].min()
+        own = self.component[rows]
+        same = int(own[0]) if (own == own[0]).all() else None
+        self.nodes[first, end] = self.vectors[rows].max(axis=0), self.sizes[rows].min(), same
         if end - first > _LEAF:
-            widest = np.ptp(self.vectors[rows], axis=0).argmax()
-            self.order[first:end] = rows[np.argsort(self.vectors[rows, widest], kind="stable")]
+            by = own if same is None else self.vectors[rows, np.ptp(self.vectors[rows], axis=0).argmax()]
+            self.order[first:end] = rows[np.argsort(by, kind="stable")]
             middle = (first + end) // 2
             self._build(first, middle)
             self._build(middle, end)
@@ -100,19 +158,23 @@ class CountTree:
         return self.percent * (one + other)
 
     def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All pairs of rows whose summed smaller counts allow the similarity."""
+        """All pairs of rows of different components whose summed smaller counts allow the similarity."""
         root = 0, len(self.order)
         waiting = [(root, root)]
         while waiting:
             one, other = waiting.pop()
-            (most, size), (most2, size2) = self.nodes[one], self.nodes[other]
-            if one != other and (100 + self.percent) * np.minimum(most, most2).sum() < self.needed(size, size2):
+            (most, size, same), (most2, size2, same2) = self.nodes[one], self.nodes[other]
+            if same is not None and same == same2:
+                continue
+            bound = np.minimum(most, most2).sum(dtype=np.int64)
+            if one != other and (100 + self.percent) * bound < self.needed(size, size2):
                 continue
             parts = [[n] if n[1] - n[0] <= _LEAF else [(n[0], sum(n) // 2), (sum(n) // 2, n[1])] for n in (one, other)]
             if len(parts[0]) == len(parts[1]) == 1:
                 a, b = self.order[slice(*one)], self.order[slice(*other)]
-                shared = np.minimum(self.vectors[a][:, None], self.vectors[b][None]).sum(axis=2)
+                shared = np.minimum(self.vectors[a][:, None], self.vectors[b][None]).sum(axis=2, dtype=np.int64)
                 close = (100 + self.percent) * shared >= self.needed(self.sizes[a][:, None], self.sizes[b][None])
+                close &= self.component[a][:, None] != self.component[b]
                 if one == other:
                     close = np.triu(close, 1)
                 x, y = np.nonzero(close)
@@ -134,7 +196,7 @@ def candidates(sets: DataFrame, percent: int, everything: bool) -> DataFrame:
     def lists(table: pa.Table) -> tuple[int, pa.Table, np.ndarray, np.ndarray]:
         table = table.sort_by([("doc_id", "ascending")])
         prefix = table["prefix"].to_pylist()
-        key = np.frombuffer(b"".join(prefix), np.uint64)
+        key = mixed(np.frombuffer(b"".join(prefix), np.uint64))  # small hashes, spread over all buckets
         row = np.repeat(np.arange(len(prefix)), [len(p) // 8 for p in prefix])
         order = np.argsort(key, kind="stable")
         return table["block"][0].as_py(), table, key[order], row[order]
@@ -170,14 +232,16 @@ def candidates(sets: DataFrame, percent: int, everything: bool) -> DataFrame:
         shared = settled_bits(answers, KEYS, np.diff(bucket_bounds(keys, n)))[code]
         key, row = key[shared], row[shared]
         doc, component = table["doc_id"].to_numpy(), table["component"].to_numpy()
-        vector = np.frombuffer(b"".join(table["vector"].to_pylist()), "<u4").reshape(-1, GROUPS)
+        vector = table["vector"].to_pylist()
         at, out = bucket_bounds(key, n), []
         for i, (a, b) in enumerate(zip(at, at[1:])):
             if b > a:
                 rows, code = np.unique(row[a:b], return_inverse=True)
-                small = np.minimum(vector[rows], 65535).astype("<u2") if vector[rows].max() < 65536 else vector[rows]
+                counts = np.frombuffer(b"".join([vector[r] for r in rows]), "<u4")
+                small = counts.astype(f"<u{_bytes(counts)}")
+                lengths = np.array([len(vector[r]) // 4 for r in rows])
                 out.append(message(block, i, small.itemsize, key[a:b], code.astype(np.int32),
-                                   np.stack([doc[rows], component[rows]]), small))
+                                   np.stack([doc[rows], component[rows], lengths]), small))
         return messages(out)
 
     def meet(table: pa.Table) -> pa.Table:
@@ -186,15 +250,15 @@ def candidates(sets: DataFrame, percent: int, everything: bool) -> DataFrame:
         for r in rows:
             keys.append(np.frombuffer(r["a"], np.uint64))
             members.append(np.frombuffer(r["b"], np.int32).astype(np.int64) + base)
-            known.append(np.frombuffer(r["c"], np.int64).reshape(2, -1))
-            vectors.append(np.frombuffer(r["d"], f"<u{r['kind']}").reshape(-1, GROUPS).astype(np.int32))
+            known.append(np.frombuffer(r["c"], np.int64).reshape(3, -1))
+            vectors.append(np.frombuffer(r["d"], f"<u{r['kind']}"))
             base += known[-1].shape[1]
-        (doc, component), vector = np.concatenate(known, axis=1), np.concatenate(vectors)
+        doc, component, lengths = np.concatenate(known, axis=1)
+        vectors = CountVectors(np.concatenate(vectors), lengths)
         key, member = np.concatenate(keys), np.concatenate(members)
         order = np.lexsort((doc[member], key))
         key, member = key[order], member[order]
         first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-        size = vector.sum(axis=1, dtype=np.int64)
         if everything:
             last = np.append(first[1:], len(key))
             two = first[last - first == 2]
@@ -203,16 +267,13 @@ def candidates(sets: DataFrame, percent: int, everything: bool) -> DataFrame:
                 own = component[member[a:b]]
                 if (own != own[0]).any():
                     found += [np.stack([member[a:b][x], member[a:b][y]])
-                              for x, y in CountTree(vector[member[a:b]], percent).pairs()]
+                              for x, y in CountTree(vectors.short(member[a:b]), own, percent).pairs()]
             pair = np.concatenate(found, axis=1)
         else:
             pair = np.stack([member, np.repeat(member[first], np.diff(np.append(first, len(key))))])
         pair = np.unique(pair[:, component[pair[0]] != component[pair[1]]], axis=1)
-        close = np.zeros(pair.shape[1], bool)
-        for at in range(0, len(close), 100_000):
-            x, y = pair[:, at:at + 100_000]
-            close[at:at + 100_000] = (100 + percent) * np.minimum(vector[x], vector[y]).sum(axis=1, dtype=np.int64) \
-                >= percent * (size[x] + size[y])
+        sizes = vectors.sizes[pair].sum(axis=0)
+        close = (100 + percent) * vectors.shared(*pair) >= percent * sizes
         x, y = doc[pair[:, close]]
         return pa.table({"a": np.maximum(x, y), "b": np.minimum(x, y)})
 
