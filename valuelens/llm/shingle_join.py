@@ -6,19 +6,20 @@ document's shingles fall into each of some groups) drops pairs early: the sum
 of the smaller counts bounds how many shingles two documents, or two branches of
 the tree, can share. Pairs that remain are checked on their whole sets.
 
-The first pass compares each document with the first of its lists only, which
-settles most groups of copies. The second compares all that are still apart, so
-a large group is never spelled out as pairs and no link between groups is lost.
+The first pass takes each document's few smallest hashes and compares it with the
+first of those lists only, which settles most groups of copies. The second takes
+all lists and compares all that are still apart, so a large group is never
+spelled out as pairs and no link between groups is lost.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,8 @@ from valuelens.llm.text import Texts, hash_runs, hash_words, mixed, split_words
 
 _GROUPS = 256
 _LEAF = 64
-_BLOCK = 4 << 20
+_BLOCK = 2 << 20
+_FIRST_HASHES = 16
 _MESSAGE = "block int, bucket int, kind int, a binary, b binary, c binary, d binary"
 _BROADCAST_IDS = 2_000_000
 
@@ -112,14 +114,14 @@ def describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
         for batch in batches:
             value, bounds = shingle_sets(batch.column(1), size)
             n, rows = np.diff(bounds), []
-            groups = _groups(n)
+            groups, press = _groups(n), zstandard.ZstdCompressor(level=1)
             first = np.concatenate([[0], np.cumsum(groups)])
             group = np.repeat(first[:-1], n) + (value % np.repeat(groups, n).astype(np.uint64)).astype(np.int64)
-            counts = np.bincount(group, minlength=first[-1]).astype("<u4")
+            counts = np.bincount(group, minlength=first[-1]).astype(np.uint8)  # hashes spread: about 16 at most
             for i, (a, b) in enumerate(zip(bounds.tolist(), bounds[1:].tolist())):
                 prefix = b - a - -(-(b - a) * percent // 100) + 1 if b > a else 0
                 rows.append((xxhash.xxh3_128_digest(value[a:b].tobytes()), value[a:a + prefix].tobytes(),
-                             counts[first[i]:first[i + 1]].tobytes()))
+                             press.compress(counts[first[i]:first[i + 1]])))
             digest, prefix, vector = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int64()), pa.array(n.astype(np.int64)), pa.array(digest, pa.binary()),
@@ -131,27 +133,34 @@ def describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 class CountTree:
-    """An R-tree over count vectors; a node keeps its members' largest counts and smallest size.
+    """An R-tree over count vectors; a node keeps its members' largest counts and the range of their sizes.
 
-    Members are split by component first, so what is linked already is passed over in whole branches.
+    Members are ordered by size, those of one component together, so branches of unlike
+    sizes and what is linked already are passed over whole.
     """
 
     def __init__(self, vectors: np.ndarray, component: np.ndarray, percent: int):
-        self.order, self.percent, self.nodes = np.arange(len(vectors)), percent, {}
-        self.vectors, self.sizes, self.component = vectors, vectors.sum(axis=1, dtype=np.int64), component
+        self.percent, self.nodes, self.component = percent, {}, component
+        self.sizes = vectors.sum(axis=1, dtype=np.int64)
+        self.vectors = vectors.astype(np.uint16 if self.sizes.max() < 1 << 16 else np.int64)  # holds sums too
+        _, code = np.unique(component, return_inverse=True)
+        least = np.full(code.max() + 1, self.sizes.max())
+        np.minimum.at(least, code, self.sizes)
+        self.order = np.lexsort((self.sizes, code, least[code]))
         self._build(0, len(vectors))
 
     def _build(self, first: int, end: int) -> None:
         rows = self.order[first:end]
-        own = self.component[rows]
+        own, sizes = self.component[rows], self.sizes[rows]
         same = int(own[0]) if (own == own[0]).all() else None
-        self.nodes[first, end] = self.vectors[rows].max(axis=0), self.sizes[rows].min(), same
         if end - first > _LEAF:
-            by = own if same is None else self.vectors[rows, np.ptp(self.vectors[rows], axis=0).argmax()]
-            self.order[first:end] = rows[np.argsort(by, kind="stable")]
             middle = (first + end) // 2
             self._build(first, middle)
             self._build(middle, end)
+            most = np.maximum(self.nodes[first, middle][0], self.nodes[middle, end][0])
+        else:
+            most = self.vectors[rows].max(axis=0)
+        self.nodes[first, end] = most, sizes.min(), sizes.max(), same
 
     def needed(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         """Shared shingles, times 100 + percent, that two sets of these sizes need."""
@@ -163,8 +172,8 @@ class CountTree:
         waiting = [(root, root)]
         while waiting:
             one, other = waiting.pop()
-            (most, size, same), (most2, size2, same2) = self.nodes[one], self.nodes[other]
-            if same is not None and same == same2:
+            (most, size, top, same), (most2, size2, top2, same2) = self.nodes[one], self.nodes[other]
+            if same is not None and same == same2 or 100 * min(top, top2) < self.percent * max(size, size2):
                 continue
             bound = np.minimum(most, most2).sum(dtype=np.int64)
             if one != other and (100 + self.percent) * bound < self.needed(size, size2):
@@ -172,8 +181,8 @@ class CountTree:
             parts = [[n] if n[1] - n[0] <= _LEAF else [(n[0], sum(n) // 2), (sum(n) // 2, n[1])] for n in (one, other)]
             if len(parts[0]) == len(parts[1]) == 1:
                 a, b = self.order[slice(*one)], self.order[slice(*other)]
-                shared = np.minimum(self.vectors[a][:, None], self.vectors[b][None]).sum(axis=2, dtype=np.int64)
-                close = (100 + self.percent) * shared >= self.needed(self.sizes[a][:, None], self.sizes[b][None])
+                shared = np.minimum(self.vectors[a][:, None], self.vectors[b][None]).sum(axis=2, dtype=self.vectors.dtype)
+                close = (100 + self.percent) * shared.astype(np.int64) >= self.needed(self.sizes[a][:, None], self.sizes[b][None])
                 close &= self.component[a][:, None] != self.component[b]
                 if one == other:
                     close = np.triu(close, 1)
@@ -186,8 +195,10 @@ class CountTree:
 def candidates(sets: DataFrame, percent: int, everything: bool) -> DataFrame:
     """Pairs ``a``, ``b`` of different ``component`` that may be similar.
 
-    With ``everything`` false each document meets only the smallest of each of its lists.
+    With ``everything`` false each document meets only the smallest of the lists of its first hashes.
     """
+    if not everything:
+        sets = sets.withColumn("prefix", F.substring("prefix", 1, 8 * _FIRST_HASHES))
     held = sets.agg(F.sum(F.octet_length("prefix") + F.octet_length("vector"))).first()[0] or 0
     n = max(1, held // _BLOCK)
     blocks = sets.select(F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int").alias("block"),
@@ -232,26 +243,26 @@ def candidates(sets: DataFrame, percent: int, everything: bool) -> DataFrame:
         shared = settled_bits(answers, KEYS, np.diff(bucket_bounds(keys, n)))[code]
         key, row = key[shared], row[shared]
         doc, component = table["doc_id"].to_numpy(), table["component"].to_numpy()
-        vector = table["vector"].to_pylist()
+        press, unpress = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
+        vector = [unpress.decompress(v) for v in table["vector"].to_pylist()]
         at, out = bucket_bounds(key, n), []
         for i, (a, b) in enumerate(zip(at, at[1:])):
             if b > a:
                 rows, code = np.unique(row[a:b], return_inverse=True)
-                counts = np.frombuffer(b"".join([vector[r] for r in rows]), "<u4")
-                small = counts.astype(f"<u{_bytes(counts)}")
-                lengths = np.array([len(vector[r]) // 4 for r in rows])
-                out.append(message(block, i, small.itemsize, key[a:b], code.astype(np.int32),
-                                   np.stack([doc[rows], component[rows], lengths]), small))
+                counts = [vector[r] for r in rows]
+                out.append(message(block, i, 0, key[a:b], code.astype(np.int32),
+                                   np.stack([doc[rows], component[rows], [len(c) for c in counts]]),
+                                   np.frombuffer(press.compress(b"".join(counts)), np.uint8)))
         return messages(out)
 
     def meet(table: pa.Table) -> pa.Table:
-        rows, base = table.to_pylist(), 0
+        rows, base, unpress = table.to_pylist(), 0, zstandard.ZstdDecompressor()
         keys, members, known, vectors = [], [], [], []
         for r in rows:
             keys.append(np.frombuffer(r["a"], np.uint64))
             members.append(np.frombuffer(r["b"], np.int32).astype(np.int64) + base)
             known.append(np.frombuffer(r["c"], np.int64).reshape(3, -1))
-            vectors.append(np.frombuffer(r["d"], f"<u{r['kind']}"))
+            vectors.append(np.frombuffer(unpress.decompress(r["d"]), np.uint8))
             base += known[-1].shape[1]
         doc, component, lengths = np.concatenate(known, axis=1)
         vectors = CountVectors(np.concatenate(vectors), lengths)
@@ -326,8 +337,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     words is one shingle; one without words, or null, has none and links with
     nothing. ``doc_id`` must be unique.
     """
-    if not 0 < percent <= 100 or not math.isfinite(percent):
-        raise ValueError("percent must be above 0 and at most 100")
+    if not 50 <= percent <= 100:  # count vectors of sets over twice as large are not compared
+        raise ValueError("percent must be from 50 to 100")
     known = stage(describe(docs, size, percent), "shingle-sets")
     same = known.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = known.join(same, "digest", "left").select(
