@@ -335,7 +335,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     ``percent`` percent of their union; links add up. Words are runs of
     characters other than ASCII white space, with A-Z as a-z. A text of fewer
     words is one shingle; one without words, or null, has none and links with
-    nothing. ``doc_id`` must be unique.
+    nothing. ``doc_id`` must be unique, ``percent`` from 50 to 100.
     """
     if not 50 <= percent <= 100:  # count vectors of sets over twice as large are not compared
         raise ValueError("percent must be from 50 to 100")
