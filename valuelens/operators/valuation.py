@@ -68,10 +68,14 @@ FROM quarterly_history
 """
 
 
+def trailing_premium_expr() -> F.Column:
+    """Reported trailing earnings yield less the real rate, in percentage points."""
+    return _div(F.col("rep_eps_12m"), F.col("price")) * 100 - F.col("real_int_rate")
+
+
 def trailing_premium(history: DataFrame) -> DataFrame:
     """Equity premium from trailing earnings: reported earnings yield less the real rate."""
-    prem = _div(F.col("rep_eps_12m"), F.col("price")) * 100 - F.col("real_int_rate")
-    return history.select("entity", "yr_qtr", prem.alias("premium"))
+    return history.select("entity", "yr_qtr", trailing_premium_expr().alias("premium"))
 
 
 TRAILING_PREMIUM_SQL = """
@@ -250,6 +254,12 @@ FROM quarterly_history h FULL OUTER JOIN live l ON h.entity = l.entity AND h.yr_
 """
 
 
+def quarter_labels(history: DataFrame, estimates: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Axis labels of actual and projected quarters: the full key in first quarters, else ``Qn``."""
+    label = F.when(F.col("yr_qtr").endswith("1"), F.col("yr_qtr")).otherwise(F.right("yr_qtr", F.lit(2)))
+    return history_with_forecast(history, estimates, ledger).select("entity", "yr_qtr", label.alias("label"))
+
+
 def forward_premium(history: DataFrame, estimates: DataFrame) -> DataFrame:
     """Forward earnings yield from each quarter's own vintage and its premium over the rate."""
     fwd = forward_eps(estimates)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from valuelens.operators import accuracy as acc
 from valuelens.operators import estimates as est
 from valuelens.operators import history as hist
+from valuelens.operators import premiums as prem
 from valuelens.operators import sheets as sh
 from valuelens.operators import validate as vld
 from valuelens.operators import files as fil
@@ -100,6 +101,20 @@ def forward_premium(spark: SparkSession, root: str) -> DataFrame:
     return val.forward_premium(t.history, t.estimates)
 
 
+def quarter_labels(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return val.quarter_labels(t.history, t.estimates, t.ledger)
+
+
+def premium_ranking(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return prem.premium_ranking(t.history, t.estimates)
+
+
+def premium_return_fit(spark: SparkSession, root: str) -> DataFrame:
+    return prem.premium_return_fit(_t(spark, root).history)
+
+
 def valuation_panel(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return val.valuation_panel(t.history, t.estimates)
@@ -332,6 +347,11 @@ def vintage_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return vld.vintage_mismatch(t.arrivals, t.cells)
 
 
+def missing_vintages(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return vld.missing_vintages(t.history, t.estimates, t.ledger)
+
+
 # --- update runs -----------------------------------------------------------------------
 
 def _updated_store(spark: SparkSession, root: str) -> tuple[VersionedStore, Tables]:
