@@ -198,9 +198,13 @@ def discover_files(spark: SparkSession, root: str) -> DataFrame:
     return fil.discover_files(_t(spark, root).arrivals)
 
 
-def new_files(spark: SparkSession, root: str) -> DataFrame:
+def new_files(spark: SparkSession, root: str, store: VersionedStore | None = None) -> DataFrame:
+    """Workbooks never seen before; ``seen_files`` in the store becomes the list with them."""
     t = _t(spark, root)
-    return fil.new_files(t.arrivals, t.ledger)
+    store = store or VersionedStore(spark, new_run_dir(spark, "seen-files"))
+    store.publish({"new_files": fil.new_files(t.arrivals, t.ledger),
+                   "seen_files": fil.seen_files(t.arrivals, t.ledger)})
+    return store.read("new_files")
 
 
 def latest_file_per_quarter(spark: SparkSession, root: str) -> DataFrame:
@@ -337,9 +341,14 @@ def settled_periods(spark: SparkSession, root: str) -> DataFrame:
     return hist.settled_periods(t.history, t.sectors)
 
 
-def validate_inputs(spark: SparkSession, root: str) -> DataFrame:
+def validate_inputs(spark: SparkSession, root: str, store: VersionedStore | None = None) -> DataFrame:
+    """Sources that cannot be used; ``reject_counts`` in the store counts them by kind and reason."""
     t = _t(spark, root)
-    return vld.validate_inputs(t.arrivals, t.cells, t.rates)
+    store = store or VersionedStore(spark, new_run_dir(spark, "input-checks"))
+    version = store.publish({"rejects": vld.validate_inputs(t.arrivals, t.cells, t.rates)})
+    rejects = store.read("rejects", version)
+    store.publish({"reject_counts": rejects.groupBy("kind", "reason").agg(F.count(F.lit(1)).alias("sources"))})
+    return rejects
 
 
 def vintage_mismatch(spark: SparkSession, root: str) -> DataFrame:
