@@ -53,7 +53,9 @@ class VersionedStore:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits").select(
                 "version", "tables", "committed_at", "note", "attempt")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def committed(self) -> dict[int, list[str]]:
