@@ -72,6 +72,28 @@ def test_near_duplicates_match_brute_force(docs, rows):
     assert shingle_join.drop_near_duplicates(docs).columns == docs.columns
 
 
+def test_a_passage_in_all_texts_makes_no_long_list(spark):
+    rng = np.random.default_rng(5)
+    passage = " ".join(f"p{i}" for i in range(30))
+    texts = [" ".join(f"w{w}" for w in rng.integers(0, 10**6, 60)) + f" {passage}" for _ in range(40)]
+    texts += [f"{t} more" for t in texts[:10]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = np.concatenate([np.frombuffer(r.prefix, np.uint64) for r in shingle_join.describe(docs, 5, 80).collect()])
+    assert np.unique(found, return_counts=True)[1].max() == 2
+    for most in (4, 4096):
+        got = {r.doc_id: r.component_id for r in shingle_join.near_duplicates(docs, most=most).collect()}
+        assert got == {i: i % 40 for i in range(50)}
+
+
+@pytest.mark.parametrize("everything", [False, True])
+def test_members_of_a_list_in_pieces_still_meet(everything):
+    doc, parts = np.arange(50), np.full(50, 7)
+    of, piece = shingle_join.dealt(np.full(50, 9, np.uint64), doc, parts, doc == 0, everything)
+    met = {(a, b) for p in np.unique(piece) for a in of[piece == p] for b in of[piece == p]}
+    assert met >= {(a, b) for a in range(50) for b in (range(50) if everything else [0])}
+    assert np.unique(piece, return_counts=True)[1].max() < 40
+
+
 def test_a_long_chain_is_one_component(spark):
     links = spark.range(40).select((F.col("id") + 1).alias("a"), F.col("id").alias("b"))
     assert {tuple(r) for r in components.connected(links).collect()} == {(i, 0) for i in range(41)}

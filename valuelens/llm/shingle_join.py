@@ -10,6 +10,10 @@ The first pass takes each document's few smallest hashes and compares it with th
 first of those lists only, which settles most groups of copies. The second takes
 all lists and compares all that are still apart, so a large group is never
 spelled out as pairs and no link between groups is lost.
+
+Shingles that many documents have, such as those of a license, come last in every
+set of the second pass, so otherwise unlike documents don't meet by them. Lists
+that are long all the same are dealt out over several tasks.
 """
 
 from __future__ import annotations
@@ -34,6 +38,9 @@ _BLOCK = 2 << 20
 _FIRST_HASHES = 16
 _MESSAGE = "block int, bucket int, kind int, a binary, b binary, c binary, d binary"
 _BROADCAST_IDS = 2_000_000
+#: A shingle is common if over ``_COMMON`` of about ``_SAMPLE`` documents have it.
+_SAMPLE, _COMMON = 10_000, 20
+_MOST_COMMON = 200_000
 
 
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,12 +114,54 @@ class CountVectors:
         return out.astype(f"u{_bytes(out)}")
 
 
+def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
+    """Ascending hashes of shingles that many documents have, judged on a sample.
+
+    They only order the sets: whichever are found, the same pairs are similar.
+    """
+    step, buckets = max(1, docs.count() // _SAMPLE), 64
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            value, _ = shingle_sets(batch.column(0), size)
+            value = value[value < np.uint64(1 << 63)]  # a set's first hashes are small
+            key = (value % np.uint64(buckets)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets, dtype=np.int32)), pa.array(
+                [value[key == i].tobytes() for i in range(buckets)], pa.binary())], ["bucket", "shingles"])
+
+    def count(table: pa.Table) -> pa.Table:
+        value, number = np.unique(np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint64), return_counts=True)
+        often = number > _COMMON
+        return pa.table({"shingle": value[often].view(np.int64), "n": number[often].astype(np.int64)})
+
+    found = (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0).select("text")
+             .mapInArrow(run, "bucket int, shingles binary").groupBy("bucket")
+             .applyInArrow(lambda table: count(table), "shingle long, n long")
+             .orderBy(F.desc("n")).limit(_MOST_COMMON).select("shingle").toArrow())
+    return np.sort(found["shingle"].to_numpy().view(np.uint64))
+
+
+def _common_last(value: np.ndarray, bounds: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The sets with their common shingles behind the others, both ascending."""
+    if not len(common) or not len(value):
+        return value
+    late = common[np.minimum(np.searchsorted(common, value), len(common) - 1)] == value
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    return value[np.argsort(2 * owner + late, kind="stable")]
+
+
 def describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: its set's size, 128-bit digest, first hashes and count vector."""
+    """Per document: its set's size, 128-bit digest, first hashes and count vector.
+
+    ``prefix`` has the first hashes with common shingles last; ``smallest`` has the
+    smallest of all where those differ, else null.
+    """
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, size))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             value, bounds = shingle_sets(batch.column(1), size)
+            ordered = _common_last(value, bounds, common.value)
             n, rows = np.diff(bounds), []
             groups, press = _groups(n), zstandard.ZstdCompressor(level=1)
             first = np.concatenate([[0], np.cumsum(groups)])
@@ -120,16 +169,18 @@ def describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
             counts = np.bincount(group, minlength=first[-1]).astype(np.uint8)  # hashes spread: about 16 at most
             for i, (a, b) in enumerate(zip(bounds.tolist(), bounds[1:].tolist())):
                 prefix = b - a - -(-(b - a) * percent // 100) + 1 if b > a else 0
-                rows.append((xxhash.xxh3_128_digest(value[a:b].tobytes()), value[a:a + prefix].tobytes(),
+                some = slice(a, a + min(prefix, _FIRST_HASHES))
+                rows.append((xxhash.xxh3_128_digest(value[a:b].tobytes()), ordered[a:a + prefix].tobytes(),
+                             None if (ordered[some] == value[some]).all() else value[some].tobytes(),
                              press.compress(counts[first[i]:first[i + 1]])))
-            digest, prefix, vector = zip(*rows) if rows else ((), (), ())
+            digest, prefix, smallest, vector = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int64()), pa.array(n.astype(np.int64)), pa.array(digest, pa.binary()),
-                 pa.array(prefix, pa.binary()), pa.array(vector, pa.binary())],
-                ["doc_id", "n_shingles", "digest", "prefix", "vector"])
+                 pa.array(prefix, pa.binary()), pa.array(smallest, pa.binary()), pa.array(vector, pa.binary())],
+                ["doc_id", "n_shingles", "digest", "prefix", "smallest", "vector"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, digest binary, prefix binary, vector binary")
+        run, "doc_id long, n_shingles long, digest binary, prefix binary, smallest binary, vector binary")
 
 
 class CountTree:
@@ -192,13 +243,34 @@ class CountTree:
                 waiting += [(p, q) for p in parts[0] for q in parts[1] if one != other or p <= q]
 
 
-def candidates(sets: DataFrame, percent: int, everything: bool) -> DataFrame:
+def dealt(key: np.ndarray, doc: np.ndarray, parts: np.ndarray, leads: np.ndarray,
+          everything: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Deal the members of long lists into pieces: which member goes where, and the piece's key.
+
+    With ``everything`` each two parts of a list are one piece, so that any two
+    members meet; else each part is one, and the list's leader is in all.
+    """
+    own = (mixed(doc.astype(np.uint64)) % parts.astype(np.uint64)).astype(np.int64)
+    copies = parts - 1 if everything else np.where(leads, parts, 1)
+    of = np.repeat(np.arange(len(key)), copies)
+    other = np.arange(len(of)) - np.repeat(np.cumsum(copies) - copies, copies)
+    own, parts = own[of], parts[of]
+    if everything:
+        other += other >= own
+        number = np.minimum(own, other) * parts + np.maximum(own, other)
+    else:
+        number = np.where(leads[of], other, own)
+    return of, mixed(key[of] + mixed(number.astype(np.uint64) + np.uint64(1)))
+
+
+def candidates(sets: DataFrame, percent: int, everything: bool, most: int = 16_384) -> DataFrame:
     """Pairs ``a``, ``b`` of different ``component`` that may be similar.
 
-    With ``everything`` false each document meets only the smallest of the lists of its first hashes.
+    With ``everything`` false each document meets only the smallest of the lists of its
+    smallest hashes. Lists of over ``most`` documents are dealt into pieces of about that size.
     """
     if not everything:
-        sets = sets.withColumn("prefix", F.substring("prefix", 1, 8 * _FIRST_HASHES))
+        sets = sets.withColumn("prefix", F.coalesce("smallest", F.substring("prefix", 1, 8 * _FIRST_HASHES)))
     held = sets.agg(F.sum(F.octet_length("prefix") + F.octet_length("vector"))).first()[0] or 0
     n = max(1, held // _BLOCK)
     blocks = sets.select(F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int").alias("block"),
@@ -215,10 +287,10 @@ def candidates(sets: DataFrame, percent: int, everything: bool) -> DataFrame:
     def ask(table: pa.Table) -> pa.Table:
         block, table, key, row = lists(table)
         component = table["component"].to_numpy()[row]
-        keys, first = np.unique(key, return_index=True)
-        least, most = (f.reduceat(component, first) if len(first) else component for f in (np.minimum, np.maximum))
+        keys, first, count = np.unique(key, return_index=True, return_counts=True)
+        least, last = (f.reduceat(component, first) if len(first) else component for f in (np.minimum, np.maximum))
         at = bucket_bounds(keys, n)
-        return messages([message(block, i, ASK, keys[a:b], least[a:b], (least != most)[a:b])
+        return messages([message(block, i, ASK, keys[a:b], least[a:b], (least != last)[a:b], count[a:b].astype(np.int32))
                          for i, (a, b) in enumerate(zip(at, at[1:])) if b > a])
 
     def answer(table: pa.Table) -> pa.Table:
@@ -229,30 +301,47 @@ def candidates(sets: DataFrame, percent: int, everything: bool) -> DataFrame:
         _, code = np.unique(np.concatenate(keys), return_inverse=True)
         order = np.argsort(code, kind="stable")
         first = np.flatnonzero(np.diff(code[order], prepend=-1))
-        apart = np.logical_or.reduceat(apart[order], first) | (
-            np.minimum.reduceat(component[order], first) != np.maximum.reduceat(component[order], first))
-        at = np.cumsum([0, *map(len, keys)])
-        return messages([message(r["block"], r["bucket"], KEYS, np.packbits(apart[code[a:b]]))
-                         for r, a, b in zip(rows, at, at[1:])])
+        least = np.minimum.reduceat(component[order], first)
+        apart = np.logical_or.reduceat(apart[order], first) | (least != np.maximum.reduceat(component[order], first))
+        count = np.bincount(code, np.frombuffer(b"".join(r["d"] for r in rows), np.int32)).astype(np.int64)
+        parts = np.where(apart & (count > most), -(-2 * count // most), 1)
+        at, out = np.cumsum([0, *map(len, keys)]), []
+        for r, a, b in zip(rows, at, at[1:]):
+            own = code[a:b]
+            long = np.flatnonzero(parts[own] > 1)
+            out.append(message(r["block"], r["bucket"], KEYS, np.packbits(apart[own]), long, parts[own[long]], least[own[long]]))
+        return messages(out)
 
     def send(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(table):
             return messages([])
         block, table, key, row = lists(table)
         keys, code = np.unique(key, return_inverse=True)
-        shared = settled_bits(answers, KEYS, np.diff(bucket_bounds(keys, n)))[code]
-        key, row = key[shared], row[shared]
+        at = bucket_bounds(keys, n)
+        shared = settled_bits(answers, KEYS, np.diff(at))[code]
+        parts, leader = np.ones(len(keys), np.int64), np.zeros(len(keys), np.int64)
+        for r in answers.to_pylist():
+            long = at[r["bucket"]] + np.frombuffer(r["b"], np.int64)
+            parts[long], leader[long] = np.frombuffer(r["c"], np.int64), np.frombuffer(r["d"], np.int64)
+        key, row, code = key[shared], row[shared], code[shared]
         doc, component = table["doc_id"].to_numpy(), table["component"].to_numpy()
+        bucket, long = np.searchsorted(at, code, "right") - 1, parts[code] > 1
+        if long.any():  # each piece is a bucket of its own, numbered below 0
+            of, piece = dealt(key[long], doc[row[long]], parts[code[long]],
+                              component[row[long]] == leader[code[long]], everything)
+            key, row = np.append(key[~long], piece), np.append(row[~long], row[long][of])
+            bucket = np.append(bucket[~long], -1 - (piece >> np.uint64(33)).astype(np.int64))
+            order = np.lexsort((key, bucket))
+            key, row, bucket = key[order], row[order], bucket[order]
         press, unpress = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
         vector = [unpress.decompress(v) for v in table["vector"].to_pylist()]
-        at, out = bucket_bounds(key, n), []
-        for i, (a, b) in enumerate(zip(at, at[1:])):
-            if b > a:
-                rows, code = np.unique(row[a:b], return_inverse=True)
-                counts = [vector[r] for r in rows]
-                out.append(message(block, i, 0, key[a:b], code.astype(np.int32),
-                                   np.stack([doc[rows], component[rows], [len(c) for c in counts]]),
-                                   np.frombuffer(press.compress(b"".join(counts)), np.uint8)))
+        first, out = np.flatnonzero(np.diff(bucket, prepend=n)), []
+        for a, b in zip(first, np.append(first[1:], len(bucket))):
+            rows, code = np.unique(row[a:b], return_inverse=True)
+            counts = [vector[r] for r in rows]
+            out.append(message(block, int(bucket[a]), 0, key[a:b], code.astype(np.int32),
+                               np.stack([doc[rows], component[rows], [len(c) for c in counts]]),
+                               np.frombuffer(press.compress(b"".join(counts)), np.uint8)))
         return messages(out)
 
     def meet(table: pa.Table) -> pa.Table:
@@ -328,14 +417,15 @@ def verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int, most: i
     return sent.join(whole, "doc_id").groupBy("b", "part").applyInArrow(lambda table: check(table), "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, most: int = 16_384) -> DataFrame:
     """Per document, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` it is linked with.
 
     Two documents link if their sets of ``size``-word shingles share at least
     ``percent`` percent of their union; links add up. Words are runs of
     characters other than ASCII white space, with A-Z as a-z. A text of fewer
     words is one shingle; one without words, or null, has none and links with
-    nothing. ``doc_id`` must be unique, ``percent`` from 50 to 100.
+    nothing. ``doc_id`` must be unique, ``percent`` from 50 to 100. A task compares
+    about ``most`` documents that share a shingle at a time.
     """
     if not 50 <= percent <= 100:  # count vectors of sets over twice as large are not compared
         raise ValueError("percent must be from 50 to 100")
@@ -344,13 +434,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     copies = known.join(same, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first"))
     alone = stage(known.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-                  .select("doc_id", "prefix", "vector"), "distinct-sets")
-    links = stage(verified(docs, candidates(alone.withColumn("component", F.col("doc_id")), percent, False),
+                  .select("doc_id", "prefix", "smallest", "vector"), "distinct-sets")
+    links = stage(verified(docs, candidates(alone.withColumn("component", F.col("doc_id")), percent, False, most),
                            size, percent), "links")
     groups = connected(links)
     apart = alone.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
-    rest = verified(docs, candidates(apart, percent, True), size, percent)
+    rest = verified(docs, candidates(apart, percent, True, most), size, percent)
     groups = connected(links.unionAll(rest))
     return (copies.join(groups, F.col("first") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")))
