@@ -154,6 +154,14 @@ def test_repeated_lines_go_from_later_texts(spark):
     assert got == {1: ("a\nb\n\nc\nd", 0), 2: ("x\ny", 3), 3: (None, 0), 4: ("a\nb", 0)}
 
 
+def test_one_or_two_long_lines_are_a_passage(spark):
+    long, half, rest = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 50), ("b", 30), ("c", 20)))
+    docs = spark.createDataFrame([(1, f"{long}\nx\n{half}\n{rest}"), (2, long), (3, f"y\n{half}\n\n{rest}\nz"), (4, half)],
+                                 "doc_id long, text string")
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}
+    assert got == {1: f"{long}\nx\n{half}\n{rest}", 2: "", 3: "y\nz", 4: half}
+
+
 def test_quality_counts_and_verdict(docs, rows):
     got = {r.doc_id: r for r in quality.judge(docs).collect()}
     assert got[93].measures.n_repeat_words == 3000 and not got[93].kept and not got[78].kept
