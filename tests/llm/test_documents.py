@@ -178,6 +178,13 @@ def test_scores_are_finite_and_sum_over_all_segmentations(docs):
     assert np.allclose(np.exp(found), [0.1 * 0.3 * 0.25 + 0.1 * 0.15 + 0.2 * 0.25, 0.1])
 
 
+def test_scores_do_not_depend_on_the_blocks(docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    train = docs.withColumn("train", F.col("doc_id") % 2 == 0)
+    one, many = ({r.doc_id: r.score for r in scoring.score_documents(train, path, size).collect()} for size in (4 << 20, 4_000))
+    assert one.keys() == many.keys() and np.allclose([one[k] for k in one], [many[k] for k in one], rtol=1e-9)
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none, items = docs.where("false"), docs.where("false").select(F.col("doc_id").alias("item_id"), "text")
     assert word_repeats.drop_repeated_words(none).count() == byte_repeats.drop_repeated_bytes(none).count() == 0

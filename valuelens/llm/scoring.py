@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valuelens.llm.repeats import ASK, by_bucket, message, messages
+from valuelens.llm.repeats import ASK, bucket_bounds, message, messages
 from valuelens.llm.staging import stage
 from valuelens.llm.text import Texts, Words, hash_words, split_words
 
 _MESSAGE = "block int, bucket int, kind int, a binary, b binary, c binary, d binary"
-#: What a row of counts holds: a block's word counts, a bucket's totals, a block's subword counts.
+#: What a row of counts holds: a block's word counts, totals, the subword counts of a bucket's words.
 COUNTS, TOTALS, SUBWORDS = 1, 2, 3
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _WIDTHS = [6, 8, 10, 12, 16, 20, 24, 32]
@@ -156,14 +156,13 @@ def score_documents(docs: DataFrame, vocabulary_path: str, block_bytes: int = 4
         block = table["block"][0].as_py()
         train = table["train"].to_numpy()
         count = np.bincount(code, train[words.owner()], len(keys)).astype(np.int64)
-        order, at = by_bucket(keys, n)
-        rows = [message(block, i, ASK, keys[a:b], count[a:b]) for i, (a, b) in enumerate(zip(at, at[1:])) if b > a]
-        seen, data = np.flatnonzero(count), texts.data.tobytes()
-        strings = [data[a:b].decode() for a, b in zip(words.starts[first[seen]].tolist(), words.ends[first[seen]].tolist())]
-        pieces = vocabulary(vocabulary_path).counts(strings, np.ones(len(seen)))
-        used = np.flatnonzero(pieces)
-        return messages(rows + [message(block, block, SUBWORDS, used, pieces[used].astype(np.int64),
-                                        np.array([train.sum()], np.int64))])
+        at, data = bucket_bounds(keys, n), texts.data.tobytes()
+        # Training words go along, so that each is split once, however many blocks have it.
+        starts, ends = words.starts[first], np.where(count > 0, words.ends[first], words.starts[first])
+        rows = [message(block, i, ASK, keys[a:b], count[a:b], (ends - starts)[a:b].astype(np.int32), np.frombuffer(
+            b"".join([data[x:y] for x, y in zip(starts[a:b].tolist(), ends[a:b].tolist())]), np.uint8))
+            for i, (a, b) in enumerate(zip(at, at[1:])) if b > a]
+        return messages(rows + [message(block, block, TOTALS, np.array([0, 0, train.sum()], np.int64))])
 
     def answer(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
@@ -175,7 +174,14 @@ def score_documents(docs: DataFrame, vocabulary_path: str, block_bytes: int = 4
             count = np.bincount(code, np.frombuffer(b"".join(r["b"] for r in asked), np.int64)).astype(np.int64)
             at = np.cumsum([0, *map(len, keys)])
             done += [message(r["block"], r["bucket"], COUNTS, count[code[a:b]]) for r, a, b in zip(asked, at, at[1:])]
-            done.append(message(-1, asked[0]["bucket"], TOTALS, np.array([count.sum(), np.count_nonzero(count)])))
+            done.append(message(-1, asked[0]["bucket"], TOTALS, np.array([count.sum(), np.count_nonzero(count), 0])))
+            size, data = np.frombuffer(b"".join(r["c"] for r in asked), np.int32), b"".join(r["d"] for r in asked)
+            end, told = np.cumsum(size, dtype=np.int64), np.flatnonzero(size)
+            one = told[np.unique(code[told], return_index=True)[1]]
+            strings = [data[a:b].decode() for a, b in zip((end - size)[one].tolist(), end[one].tolist())]
+            pieces = vocabulary(vocabulary_path).counts(strings, np.ones(len(strings)))
+            used = np.flatnonzero(pieces)
+            done.append(message(-1, asked[0]["bucket"], SUBWORDS, used, pieces[used].astype(np.int64)))
         return messages(done)
 
     counts = stage(blocks.groupBy("block").applyInArrow(ask, _MESSAGE).groupBy("bucket").applyInArrow(answer, _MESSAGE),
@@ -185,10 +191,9 @@ def score_documents(docs: DataFrame, vocabulary_path: str, block_bytes: int = 4
         for batch in batches:
             for row in batch.to_pylist():
                 if row["kind"] == TOTALS:
-                    number, value = np.array([-3, -2]), np.frombuffer(row["a"], np.int64)
+                    number, value = np.array([-3, -2, -1]), np.frombuffer(row["a"], np.int64)
                 else:
-                    number = np.append(np.frombuffer(row["a"], np.int64), -1)
-                    value = np.frombuffer(row["b"] + row["c"], np.int64)
+                    number, value = (np.frombuffer(row[c], np.int64) for c in "ab")
                 yield pa.RecordBatch.from_arrays([pa.array(number), pa.array(value)], ["number", "value"])
 
     # One row per subword of the vocabulary and three totals, whatever the corpus.
