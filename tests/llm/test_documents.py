@@ -168,6 +168,14 @@ def test_quality_counts_and_verdict(docs, rows):
     assert all(got[r[0]].measures.n_words == len(_words(r[1])) for r in rows)
 
 
+def test_short_texts_are_not_judged_by_one_word_or_line(spark):
+    plain = [" ".join(f"word{i}" for i in range(n)) for n in (99, 100)]
+    texts = [*plain, "the cat sat on a mat\nthe cat sat on a mat\nand then it slept", "the cat\nthe cat\nthe cat\nand then it slept"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rules = [r for r in quality.RULES if r.measure in ("duplicate_line_ratio", "stop_word_ratio")]
+    assert {r.doc_id: r.kept for r in quality.judge(docs, rules).collect()} == {0: True, 1: False, 2: True, 3: False}
+
+
 def test_scores_are_finite_and_sum_over_all_segmentations(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     got = scoring.score_documents(docs.withColumn("train", F.col("doc_id") != 0), path).collect()

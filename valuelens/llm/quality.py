@@ -21,21 +21,27 @@ STOP_WORDS = (
 
 
 class Rule(NamedTuple):
-    """A measure, and the lowest and highest value a kept document may have."""
+    """A measure, and the lowest and highest value a kept document may have.
+
+    Documents with less than ``enough`` of the count ``of`` are too short for the rule and meet it.
+    """
 
     measure: str
     least: float | None
     most: float | None
+    of: str = "n_words"
+    enough: int = 0
 
 
 #: Rules of web-text filters in common use, with bounds that prose of any of the languages meets.
+#: Lines and stop words are judged from where a single one no longer settles the ratio.
 RULES = (
     Rule("n_words", 10, None),
     Rule("repeat_word_ratio", None, 0.2),
     Rule("mean_word_length", 2, 20),
     Rule("symbol_word_ratio", None, 0.1),
-    Rule("duplicate_line_ratio", None, 0.3),
-    Rule("stop_word_ratio", 0.01, None),
+    Rule("duplicate_line_ratio", None, 0.3, "n_lines", 4),
+    Rule("stop_word_ratio", 0.01, None, "n_words", 100),
 )
 
 
@@ -118,11 +124,11 @@ def passes(rules: Sequence[Rule] = RULES) -> Column:
     """Whether a measured document meets every rule."""
     met = F.lit(True)
     for rule in rules:
-        value = F.col("measures")[rule.measure]
+        value, short = F.col("measures")[rule.measure], F.col("measures")[rule.of] < rule.enough
         if rule.least is not None:
-            met &= value >= rule.least
+            met &= short | (value >= rule.least)
         if rule.most is not None:
-            met &= value <= rule.most
+            met &= short | (value <= rule.most)
     return met
 
 
