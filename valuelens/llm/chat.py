@@ -7,6 +7,8 @@ branches of each tree are then formatted as one conversation each.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,28 +59,31 @@ def best_branches(messages: DataFrame, branches: int, tree: str) -> DataFrame:
     links = (messages.groupBy(F.col(tree).alias("tree"), "id")
              .agg(F.min("parent").alias("parent"), F.max(F.coalesce("score", F.lit(0.0))).alias("score")))
     answers = links.select("tree", F.col("parent").alias("id")).where("id is not null").distinct()
-    known = links.select("tree", F.col("id").alias("up"))
-    up = stage(links.select("tree", "id", F.col("parent").alias("up")).join(known, ["tree", "up"]), "replies")
-    sums = links.select("tree", "id", F.col("score").alias("total"), F.lit(1).cast("long").alias("length"))
-    reach = []
-    while up.take(1):
-        reach.append(up)
-        above = sums.select("tree", F.col("id").alias("up"), F.col("total").alias("t"), F.col("length").alias("l"))
-        more = up.join(above, ["tree", "up"]).select("tree", "id", "t", "l")
-        sums = stage(sums.join(more, ["tree", "id"], "left").select(
-            "tree", "id", (F.col("total") + F.coalesce("t", F.lit(0.0))).alias("total"),
-            (F.col("length") + F.coalesce("l", F.lit(0))).alias("length")), "branch-scores")
-        if len(reach) > 40:  # no path is that long
+    known = links.select("tree", F.col("id").alias("parent"), F.col("id").alias("up"))
+    found = stage(links.join(known, ["tree", "parent"], "left").select(
+        "tree", "id", "up", F.col("score").alias("total"), F.lit(1).cast("long").alias("length")), "replies")
+    # Each pass doubles how far up a message sees; those that see the first message are done.
+    done, reach = [found.where("up is null")], []
+    climbing, most = found.where("up is not null"), found.count().bit_length()
+    while climbing.take(1):
+        reach.append(climbing.select("tree", "id", "up"))
+        if len(reach) > most:
             raise ValueError("replies form a circle")
-        beyond = up.select("tree", F.col("id").alias("up"), F.col("up").alias("next"))
-        up = stage(up.join(beyond, ["tree", "up"]).select("tree", "id", F.col("next").alias("up")), "replies")
+        above = reduce(DataFrame.unionAll, [climbing, *done]).select(
+            "tree", F.col("id").alias("up"), F.col("up").alias("next"), F.col("total").alias("t"), F.col("length").alias("l"))
+        found = stage(climbing.join(above, ["tree", "up"]).select(
+            "tree", "id", F.col("next").alias("up"), F.col("total") + F.col("t"), F.col("length") + F.col("l"))
+            .toDF("tree", "id", "up", "total", "length"), "replies")
+        done.append(found.where("up is null"))
+        climbing = found.where("up is not null")
 
     rank = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("length")), "id")
-    leaves = sums.join(answers, ["tree", "id"], "left_anti").withColumn("branch", F.row_number().over(rank))
-    path = leaves.where(F.col("branch") <= branches).select("tree", "branch", "id", F.col("length").alias("place"))
+    leaves = (reduce(DataFrame.unionAll, done).join(answers, ["tree", "id"], "left_anti")
+              .withColumn("branch", F.row_number().over(rank)).where(F.col("branch") <= branches))
+    path = stage(leaves.select("tree", "branch", "id", F.col("length").alias("place")), "branches")
     for distance, up in reversed([(2 ** k, up) for k, up in enumerate(reach)]):
         further = path.join(up, ["tree", "id"]).select("tree", "branch", F.col("up").alias("id"), F.col("place") - distance)
-        path = stage(path.unionAll(further), "branches")
+        path = path.unionAll(stage(further.toDF(*path.columns), "branches"))
     return path.withColumnRenamed("tree", tree)
 
 

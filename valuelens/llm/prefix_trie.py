@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -90,16 +91,18 @@ def _subtree_sums(nodes: DataFrame, sums: list[str]) -> DataFrame:
     Every pass adds the sums of descendants twice as far away as the last one,
     so the number of passes grows with the logarithm of the depth.
     """
-    totals = nodes.select(*_KEY, *sums)
-    far = nodes.where("depth > 0").select(*_KEY, *_UP)
+    parts = [nodes.select(*_KEY, *sums)]
+    far = nodes.where("depth > 0").select(*_KEY, *_UP, *sums)
     while far.take(1):
-        gain = (far.join(totals, _KEY).groupBy(*_UP).agg(*[F.sum(c).alias(f"more_{c}") for c in sums])
-                .withColumnsRenamed(dict(zip(_UP, _KEY))))
-        totals = stage(totals.join(gain, _KEY, "left").select(
-            *_KEY, *[(F.col(c) + F.coalesce(f"more_{c}", F.lit(0))).alias(c) for c in sums]), "subtree-sums")
+        gain = stage(far.groupBy(*_UP).agg(*[F.sum(c).alias(c) for c in sums])
+                     .withColumnsRenamed(dict(zip(_UP, _KEY))), "subtree-sums")
+        parts.append(gain)
         beyond = far.select(*[F.col(k).alias(f"up_{k}") for k in _KEY], *[F.col(u).alias(f"next_{u}") for u in _UP])
-        far = stage(far.join(beyond, _UP).select(*_KEY, *[F.col(f"next_{u}").alias(u) for u in _UP]), "ancestors")
-    return totals
+        more = gain.withColumnsRenamed({c: f"more_{c}" for c in sums})
+        far = stage(far.join(beyond, _UP).join(more, _KEY, "left").select(
+            *_KEY, *[F.col(f"next_{u}").alias(u) for u in _UP],
+            *[(F.col(c) + F.coalesce(f"more_{c}", F.lit(0))).alias(c) for c in sums]), "ancestors")
+    return reduce(DataFrame.unionByName, parts).groupBy(*_KEY).agg(*[F.sum(c).alias(c) for c in sums])
 
 
 def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, block: int = 4) -> DataFrame:
