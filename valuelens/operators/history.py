@@ -6,7 +6,7 @@ and each load touches only its own entities, quarters, years or vintages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuelens.functions.periods import file_entity, workbook_date
@@ -21,55 +21,45 @@ ACTUAL_FIELDS = ["yr_qtr", "date", "price", "op_eps", "rep_eps", "op_pe", "rep_p
 SOURCE_PRIORITY = {"actual": 0, "as_of": 1, "provisional": 2}
 
 
-def append_provisional(cells: DataFrame, layout: DataFrame | None = None) -> DataFrame:
-    """A workbook's actual rows plus its price-only as-of and provisional rows, one per quarter.
+def _one_per_quarter(rows: DataFrame, fields: list[str]) -> DataFrame:
+    """Of a workbook's parsed rows, the best one per quarter, its kind as ``source``.
 
     Per ``(file, yr_qtr)`` a row with operating EPS wins, then the latest date,
     then actual before as-of before provisional. A max-of-struct aggregate.
     """
-    lay = layout if layout is not None else sh.estimates_layout(cells)
-    actual = sh.load_actuals(cells, lay).withColumn("source", F.lit("actual"))
-    snap = sh.snapshot_prices(cells, lay).select(
-        "file", "yr_qtr", "date", "price", F.col("kind").alias("source"))
-    rows = actual.unionByName(snap, allowMissingColumns=True)
+    rows = rows.where(F.col("kind").isin(*SOURCE_PRIORITY)).withColumnRenamed("kind", "source")
     prio = F.coalesce(*[F.when(F.col("source") == k, F.lit(v)) for k, v in SOURCE_PRIORITY.items()])
-    fields = [c for c in ACTUAL_FIELDS if c != "yr_qtr"] + ["source"]
+    fields = [c for c in fields if c != "yr_qtr"] + ["source"]
     best = F.max(F.struct(F.col("op_eps").isNotNull().alias("_has"), F.col("date").alias("_d"),
                           (-prio).alias("_p"), *fields))
     return (rows.groupBy("file", "yr_qtr").agg(best.alias("b"))
                 .select("file", "yr_qtr", *[F.col(f"b.{c}").alias(c) for c in fields]))
 
 
-def enrich_history(actuals: DataFrame, margins: DataFrame, fundamentals: DataFrame,
-                   rate_obs: DataFrame, entity_info: DataFrame) -> DataFrame:
-    """Attach quarter-end real rate, operating margin and per-share fundamentals.
-
-    Left joins on ``(file, yr_qtr)``; margins and fundamentals are reduced to
-    one row per key first, so no actual row is lost or repeated. The rate
-    table is series x quarters over a fixed set of series, so it is broadcast.
-    """
-    rates = F.broadcast(quarter_end_rate(rate_obs).select(
-        F.col("series").alias("rate_series"), "yr_qtr", F.col("rate").alias("real_int_rate")))
-    series = entity_info.select("entity", "rate_series")
-    m = margins.groupBy("file", "yr_qtr").agg(F.max("op_margin").alias("op_margin"))
-    fcols = ["div_ps", "sales_ps", "bk_val_ps", "capex_ps", "divisor"]
-    f = fundamentals.groupBy("file", "yr_qtr").agg(*[F.max(c).alias(c) for c in fcols])
-    base = actuals.withColumn("entity", file_entity("file"))
-    out = (base.join(series, "entity", "left")
-               .join(rates, ["rate_series", "yr_qtr"], "left")
-               .join(m, ["file", "yr_qtr"], "left")
-               .join(f, ["file", "yr_qtr"], "left"))
-    return out.select("file", "entity", *ACTUAL_FIELDS, "real_int_rate", "op_margin", *fcols)
+def append_provisional(cells: DataFrame) -> DataFrame:
+    """A workbook's actual rows plus its price-only as-of and provisional rows, one per quarter."""
+    return _one_per_quarter(sh.parsed_rows(cells, tuple(SOURCE_PRIORITY)), ACTUAL_FIELDS)
 
 
 def enrich_workbooks(cells: DataFrame, rate_obs: DataFrame, entity_info: DataFrame,
                      with_provisional: bool = False) -> DataFrame:
-    """Parse and enrich every workbook's actual rows (optionally with price-only rows)."""
-    lay = sh.estimates_layout(cells)
-    actuals = append_provisional(cells, lay).drop("source") if with_provisional \
-        else sh.load_actuals(cells, lay)
-    return enrich_history(actuals, sh.load_margins(cells, lay), sh.load_fundamentals(cells),
-                          rate_obs, entity_info)
+    """Every workbook's actual rows with quarter-end real rate, operating margin and fundamentals.
+
+    All blocks are parsed in one pass over the cells; margins and fundamentals
+    are then looked up within each file's quarter, so no actual row is lost or
+    repeated. ``with_provisional`` adds the price-only rows.
+    """
+    extra = ["op_margin", *sh.FUNDAMENTAL_COLS]
+    rows = sh.parsed_rows(cells, (*(SOURCE_PRIORITY if with_provisional else ("actual",)), "margin", "fundamental"))
+    quarter = Window.partitionBy("file", "yr_qtr")
+    rows = rows.select("file", "kind", *ACTUAL_FIELDS, *[F.max(c).over(quarter).alias(c) for c in extra])
+    rows = _one_per_quarter(rows, ACTUAL_FIELDS + extra) if with_provisional else rows.where("kind = 'actual'")
+    rates = quarter_end_rate(rate_obs).select(
+        F.col("series").alias("rate_series"), "yr_qtr", F.col("rate").alias("real_int_rate"))
+    return (rows.withColumn("entity", file_entity("file"))
+            .join(entity_info.select("entity", "rate_series"), "entity", "left")
+            .join(rates, ["rate_series", "yr_qtr"], "left")
+            .select("file", "entity", *ACTUAL_FIELDS, "real_int_rate", *extra))
 
 
 def with_trailing_pe(df: DataFrame) -> DataFrame:

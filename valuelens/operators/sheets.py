@@ -1,18 +1,20 @@
 """Parse workbook sheets held as a cell table ``(file, sheet, row, col, text, num, date)``.
 
-Blocks are found by text anchors in column A. For each sheet, one
-``groupBy(file)`` aggregate computes every anchor row and the first blank row
-after it (a per-file set of row numbers, bounded by the sheet's size), giving a
-one-row-per-file *layout*. Blocks are then cut from the cells by a join to the
-layout and turned into one row per sheet row with conditional aggregates.
-Repeated identical cells are harmless: every aggregate is ``min``/``max``/set.
+Blocks are found by text anchors in column A. Every parser scans the cells once
+and shuffles them once, by file: windows over a file's cells find the anchors
+and the blank row or column that ends each block, and the cells inside are then
+turned into rows without another shuffle. A file's cells are bounded by the size
+of a workbook. Repeated identical cells are harmless: every aggregate is a
+``min``, ``max`` or set.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from valuelens.functions.labels import (INDEX_NAME, measure_header, quarter_label, raw_header,
@@ -51,6 +53,19 @@ MARGIN_ROWS = 4
 MARGIN_FIRST_COL = 2
 MARGIN_SCAN_START = 3
 
+#: Kinds of parsed rows and the columns that hold their measures.
+ROW_COLS = {"actual": ACTUAL_COLS, "estimate": ESTIMATE_COLS, "fundamental": FUNDAMENTAL_COLS,
+            "as_of": {"price": 2}, "provisional": {"price": 2}, "margin": {"op_margin": 2}}
+_SHEET_OF = {k: QUARTERLY_SHEET if k == "fundamental" else ESTIMATES_SHEET for k in ROW_COLS}
+
+
+def _in_a() -> Column:
+    return F.col("col") == 1
+
+
+def _sheet() -> WindowSpec:
+    return Window.partitionBy("file", "sheet")
+
 
 def sheet(cells: DataFrame, name: str) -> DataFrame:
     return cells.where(F.col("sheet") == name)
@@ -62,11 +77,6 @@ def first_gap(present: Column, start: Column) -> Column:
     return F.when(start.isNotNull(), F.array_min(F.array_except(candidates, present)))
 
 
-def _anchor(col: int, keys: Sequence[str], start: int = 1) -> Column:
-    return F.min(F.when((F.col("col") == col) & F.col("text").isin(*keys)
-                        & (F.col("row") >= start), F.col("row")))
-
-
 def _rows_with(col: int, keys: Sequence[str] | None = None) -> Column:
     cond = F.col("col") == col
     if keys is not None:
@@ -81,8 +91,9 @@ def anchor_rows(cells: DataFrame, sheet_name: str, keys: Sequence[str], col: int
 
     Returns ``file, anchor_row, stop_row``; both null when the anchor is missing.
     """
+    anchor = F.min(F.when((F.col("col") == col) & F.col("text").isin(*keys) & (F.col("row") >= start), F.col("row")))
     agg = sheet(cells, sheet_name).groupBy("file").agg(
-        _anchor(col, keys, start).alias("anchor_row"), _rows_with(col).alias("present"),
+        anchor.alias("anchor_row"), _rows_with(col).alias("present"),
         _rows_with(col, stop_keys).alias("stops"))
     present = F.array_except("present", "stops")
     return agg.select("file", "anchor_row",
@@ -99,75 +110,99 @@ def anchor_cols(cells: DataFrame, sheet_name: str, row: int, start_col: int) ->
                       (first_gap(F.col("present"), blank + 2) - 1).alias("data_last"))
 
 
-def estimates_layout(cells: DataFrame) -> DataFrame:
-    """One row per file with the estimates sheet: anchor and stop rows of its blocks."""
-    agg = sheet(cells, ESTIMATES_SHEET).groupBy("file").agg(
-        _anchor(1, AS_OF_KEYS).alias("as_of_row"), _anchor(1, ESTIMATES_KEYS).alias("est_row"),
-        _anchor(1, ACTUALS_KEYS).alias("act_row"), _anchor(1, QTR_KEYS).alias("qtr_row"),
-        _rows_with(1).alias("present"), _rows_with(1, ACTUALS_KEYS).alias("act_rows"))
-    return agg.select(
-        "file", "as_of_row", "est_row", "act_row", "qtr_row",
-        first_gap(F.array_except("present", "act_rows"), F.col("est_row") + 1).alias("est_stop"),
-        first_gap(F.col("present"), F.col("act_row") + 1).alias("act_stop"))
-
-
-def workbook_layout(cells: DataFrame) -> DataFrame:
-    """One row per file of ``cells``: the estimates-sheet layout (as
-    :func:`estimates_layout`, null when the sheet is missing) and the END row of
-    the quarterly sheet, from a single aggregate. Every anchor is a column-A
-    cell, so callers may pass only column-A cells."""
-    est = F.col("sheet") == ESTIMATES_SHEET
-
-    def in_est(c: Column) -> Column:
-        return F.when(est, c)
-    agg = cells.groupBy("file").agg(
-        F.min(in_est(F.when((F.col("col") == 1) & F.col("text").isin(*AS_OF_KEYS), F.col("row"))))
-        .alias("as_of_row"),
-        F.min(in_est(F.when((F.col("col") == 1) & F.col("text").isin(*ESTIMATES_KEYS), F.col("row"))))
-        .alias("est_row"),
-        F.min(in_est(F.when((F.col("col") == 1) & F.col("text").isin(*ACTUALS_KEYS), F.col("row"))))
-        .alias("act_row"),
-        F.min(in_est(F.when((F.col("col") == 1) & F.col("text").isin(*QTR_KEYS), F.col("row"))))
-        .alias("qtr_row"),
-        F.collect_set(in_est(F.when(F.col("col") == 1, F.col("row")))).alias("present"),
-        F.collect_set(in_est(F.when((F.col("col") == 1) & F.col("text").isin(*ACTUALS_KEYS),
-                                    F.col("row")))).alias("act_rows"),
-        F.min(F.when((F.col("sheet") == QUARTERLY_SHEET) & (F.col("col") == 1)
-                     & F.col("text").isin(*END_KEYS), F.col("row"))).alias("end_row"))
-    return agg.select(
-        "file", "as_of_row", "est_row", "act_row", "qtr_row", "end_row",
-        first_gap(F.array_except("present", "act_rows"), F.col("est_row") + 1).alias("est_stop"),
-        first_gap(F.col("present"), F.col("act_row") + 1).alias("act_stop"))
-
-
-def quarterly_layout(cells: DataFrame) -> DataFrame:
-    """One row per file with the quarterly sheet: the END row and the blank row after it."""
-    return anchor_rows(cells, QUARTERLY_SHEET, END_KEYS).withColumnsRenamed(
-        {"anchor_row": "end_row", "stop_row": "end_stop"})
-
-
-def block(cells: DataFrame, bounds: DataFrame, sheet_name: str, lo: str, hi: str,
-          cols: dict[str, int], date_col: int | None = 1, raw: bool = False) -> DataFrame:
-    """Rows strictly between ``bounds[lo]`` and ``bounds[hi]`` of each file, one output row
-    per sheet row: the ``num`` of each named column and ``a_cell_date``, the cell date of
-    ``date_col`` (its raw ``a_date``/``a_text`` too when ``raw``).
-
-    The date is resolved per cell before the pivot, so the pivot aggregates only
-    fixed-width values and runs as a hash aggregate.
+def _first_row(keys: Sequence[str], after: Column | int = 0) -> Column:
+    """In each sheet, the first row after ``after`` whose column-A text is a key."""
+    return F.min(F.when(_in_a() & F.col("text").isin(*keys) & (F.col("row") > after), F.col("row"))).over(_sheet())
+
+
+def _by_file(cells: DataFrame) -> DataFrame:
+    """Bring each file's cells together and add ``run_end``: column-A rows before a blank one."""
+    below = F.max(_in_a()).over(_sheet().orderBy("row").rangeBetween(1, 1))
+    return cells.repartition("file").withColumn(
+        "run_end", F.when(_in_a() & ~F.coalesce(below, F.lit(False)), F.col("row")))
+
+
+def _below(anchor: str, stop: str | None = None) -> Column:
+    """Whether a cell lies under the anchor, before the first blank row (and the row ``stop``)."""
+    last = F.min(F.when(F.col("run_end") >= F.col(anchor), F.col("run_end"))).over(_sheet())
+    inside = (F.col("row") > F.col(anchor)) & (F.col("row") <= last)
+    return inside if stop is None else inside & (F.col(stop).isNull() | (F.col("row") < F.col(stop)))
+
+
+def _let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with the value worked out once."""
+    return F.transform(F.array(value), then)[0]
+
+
+def _header_cells(here: Column) -> Column:
+    """In each sheet, ``(col, raw)`` of the cells ``here``; ``raw`` is null in cells that hold no header."""
+    return F.collect_set(F.when(here, F.struct("col", raw_header().alias("raw")))).over(_sheet())
+
+
+def parsed_rows(cells: DataFrame, kinds: Collection[str]) -> DataFrame:
+    """The rows of several blocks at once: ``file, kind, yr_qtr, date`` and the kinds' measures.
+
+    ``actual``, ``estimate`` and ``fundamental`` rows lie below their anchors up to the
+    first blank row; ``as_of`` and ``provisional`` are the dated prices above the actuals;
+    ``margin`` turns the quarter-by-year grid into one row per quarter, without a date.
+    Rows of the other kinds that have no date are left out.
     """
-    wanted = sorted(set(cols.values()) | ({date_col} if date_col else set()))
-    b = bounds.select("file", F.col(lo).alias("_lo"), F.col(hi).alias("_hi"))
-    part = (sheet(cells, sheet_name).where(F.col("col").isin(*wanted))
-            .join(b, "file")
-            .where((F.col("row") > F.col("_lo")) & (F.col("row") < F.col("_hi"))))
-    aggs = [F.max(F.when(F.col("col") == c, F.col("num"))).alias(n) for n, c in cols.items()]
-    if date_col:
-        at = F.col("col") == date_col
-        aggs.append(F.max(F.when(at, cell_date())).alias("a_cell_date"))
-        if raw:
-            aggs += [F.max(F.when(at, F.col("date"))).alias("a_date"),
-                     F.max(F.when(at, F.col("text"))).alias("a_text")]
-    return part.groupBy("file", "row").agg(*aggs)
+    sheets = {_SHEET_OF[k] for k in kinds}
+    cols = sorted({1, AS_OF_COL} | {c for k in kinds for c in ROW_COLS[k].values()})
+    wanted = F.col("sheet").isin(*sheets)
+    if "margin" not in kinds:
+        wanted &= F.col("col").isin(*cols)
+    on = {s: F.col("sheet") == s for s in sheets}
+    c = _by_file(cells.where(wanted)).select(
+        "*", _first_row(AS_OF_KEYS).alias("as_of"), _first_row(ESTIMATES_KEYS).alias("estimate"),
+        _first_row(ACTUALS_KEYS).alias("actual"), _first_row(QTR_KEYS).alias("margin"),
+        _first_row(END_KEYS).alias("fundamental"))
+
+    # A cell's entries: the kind and row that it belongs to, and its column there (1: the date).
+    def entry(kind: str, line: Column, slot: Column | int, period: Column | None = None) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), line.cast("int").alias("line"),
+                        (slot if isinstance(slot, Column) else F.lit(slot)).cast("int").alias("slot"),
+                        (F.lit(None) if period is None else period).cast("string").alias("period"))
+
+    entries, zero = [], F.lit(0)
+    for kind in ("actual", "estimate", "fundamental"):
+        if kind in kinds:
+            stop = "next_actual" if kind == "estimate" else None
+            if stop:
+                c = c.withColumn(stop, _first_row(ACTUALS_KEYS, F.col("estimate")))
+            c = c.withColumn(f"in_{kind}", on[_SHEET_OF[kind]] & _below(kind, stop))
+            entries.append(F.when(F.col(f"in_{kind}"), F.array(entry(kind, F.col("row"), F.col("col")))))
+    if "as_of" in kinds:
+        at = on[ESTIMATES_SHEET] & (F.col("col") == AS_OF_COL)
+        entries.append(F.when(at & (F.col("row") == F.col("as_of")), F.array(entry("as_of", zero, 1)))
+                       .when(at & (F.col("row") == F.col("as_of") + 1), F.array(entry("as_of", zero, 2))))
+    if "provisional" in kinds:
+        at = on[ESTIMATES_SHEET] & (F.col("row") == F.col("actual") - PROVISIONAL_OFFSET)
+        entries.append(F.when(at, F.array(entry("provisional", zero, F.col("col")))))
+    if "margin" in kinds:
+        at = on[ESTIMATES_SHEET] & (F.col("row") > F.col("margin")) & (F.col("row") <= F.col("margin") + MARGIN_ROWS)
+        place = F.col("row") * 16_384 + F.col("col")  # a sheet has 16,384 columns
+        word = quarter_label(raw_header())
+        c = c.withColumn("years", _header_cells((F.col("row") == F.col("margin")) & (F.col("col") >= MARGIN_FIRST_COL)))
+        # A label opens its quarter's row in every year, so that missing cells give null margins.
+        entries.append(F.when(at & _in_a() & word.isin("Q1", "Q2", "Q3", "Q4"), _let(
+            first_gap(F.col("years")["col"], F.lit(MARGIN_SCAN_START)), lambda stop: F.transform(
+                F.filter("years", lambda y: (y["col"] < stop) & y["raw"].isNotNull()), lambda y: entry(
+                    "margin", place - 1 + y["col"], 1, F.concat(year_header(y["raw"]), F.lit("-"), word)))))
+            .when(at & ~_in_a(), F.array(entry("margin", place, 2))))
+
+    named = c.select("file", "num", cell_date().alias("day"),
+                     F.inline(F.flatten(F.array(*[F.coalesce(e, F.array().cast(
+                         "array<struct<kind:string,line:int,slot:int,period:string>>")) for e in entries]))))
+    measures: dict[str, list[Column]] = {}
+    for kind in kinds:
+        for name, col in ROW_COLS[kind].items():
+            measures.setdefault(name, []).append((F.col("kind") == kind) & (F.col("slot") == col))
+    rows = named.groupBy("file", "kind", "line").agg(
+        F.max(F.when(F.col("slot") == 1, F.col("day"))).alias("date"), F.max("period").alias("period"),
+        *[F.max(F.when(reduce(or_, where), F.col("num"))).alias(name) for name, where in measures.items()])
+    period = F.when(F.col("kind") == "margin", F.col("period")).otherwise(quarter_key("date"))
+    return rows.select("file", "kind", period.alias("yr_qtr"), "date", *measures).where("yr_qtr is not null")
 
 
 def cell_block(cells: DataFrame, sheet_name: str = QUARTERLY_SHEET,
@@ -178,137 +213,76 @@ def cell_block(cells: DataFrame, sheet_name: str = QUARTERLY_SHEET,
     Columns are named by letter: ``a_date``/``a_text`` for column A and the
     ``num`` of every other kept column (``d, e, f, g, i`` by default).
     """
-    bounds = anchor_rows(cells, sheet_name, keys)
     kept = [c for c in range(first_col, last_col + 1) if c not in skip_cols and c != 1]
-    letters = {chr(ord("a") + c - 1): c for c in kept}
-    rows = block(cells, bounds, sheet_name, "anchor_row", "stop_row", letters, raw=True)
-    return rows.select("file", "row", "a_date", "a_text", *letters)
+    c = _by_file(sheet(cells, sheet_name).where(F.col("col").isin(1, *kept))).withColumn("anchor", _first_row(keys))
+    return (c.withColumn("inside", _below("anchor")).where("inside").groupBy("file", "row").agg(
+        F.max(F.when(_in_a(), F.col("date"))).alias("a_date"), F.max(F.when(_in_a(), F.col("text"))).alias("a_text"),
+        *[F.max(F.when(F.col("col") == k, F.col("num"))).alias(chr(ord("a") + k - 1)) for k in kept]))
 
 
-def snapshot_prices(cells: DataFrame, layout: DataFrame | None = None) -> DataFrame:
+def snapshot_prices(cells: DataFrame) -> DataFrame:
     """Per workbook, the as-of date and price and the provisional date and price.
 
     ``as_of``: column D of the first as-of row (its date) and of the row below
     (the price). ``provisional``: column A (date) and B (price) two rows above
     the actuals anchor. No row when the anchor or the date is missing.
     """
-    lay = layout if layout is not None else estimates_layout(cells)
-    b = lay.select("file", "as_of_row", (F.col("act_row") - PROVISIONAL_OFFSET).alias("prov_row"))
-    c = sheet(cells, ESTIMATES_SHEET).where(F.col("col").isin(1, 2, AS_OF_COL)).join(b, "file")
-    r, k = F.col("row"), F.col("col")
-    parts = c.where((r == F.col("as_of_row")) | (r == F.col("as_of_row") + 1) | (r == F.col("prov_row")))
-    agg = parts.groupBy("file").agg(
-        F.max(F.when((r == F.col("as_of_row")) & (k == AS_OF_COL), cell_date())).alias("as_of_date"),
-        F.max(F.when((r == F.col("as_of_row") + 1) & (k == AS_OF_COL), F.col("num"))).alias("as_of_price"),
-        F.max(F.when((r == F.col("prov_row")) & (k == 1), cell_date())).alias("prov_date"),
-        F.max(F.when((r == F.col("prov_row")) & (k == 2), F.col("num"))).alias("prov_price"))
-    rows = agg.select("file", F.inline(F.array(
-        F.struct(F.lit("as_of").alias("kind"), F.col("as_of_date").alias("date"),
-                 F.col("as_of_price").alias("price")),
-        F.struct(F.lit("provisional").alias("kind"), F.col("prov_date").alias("date"),
-                 F.col("prov_price").alias("price")))))
-    return rows.where(F.col("date").isNotNull()).select(
-        "file", "kind", "date", quarter_key("date").alias("yr_qtr"), "price")
-
-
-def as_of_dates(cells: DataFrame, layout: DataFrame | None = None) -> DataFrame:
-    """``file, as_of_date, vintage``: each workbook's as-of date and its quarter."""
-    snap = snapshot_prices(cells, layout).where(F.col("kind") == "as_of")
-    return snap.select("file", F.col("date").alias("as_of_date"), F.col("yr_qtr").alias("vintage"))
+    return parsed_rows(cells, ("as_of", "provisional")).select("file", "kind", "date", "yr_qtr", "price")
 
 
-def _dated(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    d = F.col("a_cell_date")
-    return (rows.where(d.isNotNull())
-                .select("file", quarter_key(d).alias("yr_qtr"), d.alias("date"), *names))
+def as_of_dates(cells: DataFrame) -> DataFrame:
+    """``file, as_of_date, vintage``: each workbook's as-of date and its quarter."""
+    return parsed_rows(cells, ("as_of",)).select("file", F.col("date").alias("as_of_date"),
+                                                 F.col("yr_qtr").alias("vintage"))
 
 
-def load_actuals(cells: DataFrame, layout: DataFrame | None = None) -> DataFrame:
+def load_actuals(cells: DataFrame) -> DataFrame:
     """Settled quarterly rows below the actuals anchor, up to the first blank column-A row."""
-    lay = layout if layout is not None else estimates_layout(cells)
-    rows = block(cells, lay, ESTIMATES_SHEET, "act_row", "act_stop", ACTUAL_COLS)
-    return _dated(rows, list(ACTUAL_COLS))
+    return parsed_rows(cells, ("actual",)).select("file", "yr_qtr", "date", *ACTUAL_COLS)
 
 
-def load_estimates(cells: DataFrame, layout: DataFrame | None = None) -> DataFrame:
+def load_estimates(cells: DataFrame) -> DataFrame:
     """Forecast rows under the ESTIMATES anchor, tagged with the vintage of the as-of date."""
-    lay = layout if layout is not None else estimates_layout(cells)
-    rows = _dated(block(cells, lay, ESTIMATES_SHEET, "est_row", "est_stop", ESTIMATE_COLS),
-                  list(ESTIMATE_COLS))
-    vint = as_of_dates(cells, lay).select("file", "vintage")
-    return rows.join(vint, "file", "inner").select(
-        "file", file_entity("file").alias("entity"), "vintage", "yr_qtr", "date",
-        *ESTIMATE_COLS)
+    rows = parsed_rows(cells, ("estimate", "as_of"))
+    vintage = F.max(F.when(F.col("kind") == "as_of", F.col("yr_qtr"))).over(Window.partitionBy("file"))
+    return rows.withColumn("vintage", vintage).where("kind = 'estimate' and vintage is not null").select(
+        "file", file_entity("file").alias("entity"), "vintage", "yr_qtr", "date", *ESTIMATE_COLS)
 
 
 def load_fundamentals(cells: DataFrame) -> DataFrame:
     """Quarterly per-share fundamentals below the END anchor of the quarterly sheet."""
-    rows = block(cells, quarterly_layout(cells), QUARTERLY_SHEET, "end_row", "end_stop",
-                 FUNDAMENTAL_COLS)
-    return _dated(rows, list(FUNDAMENTAL_COLS))
-
-
-def margin_headers(cells: DataFrame, layout: DataFrame | None = None) -> DataFrame:
-    """Year headers of the margin grid: ``file, col, raw, year`` for its year columns."""
-    lay = layout if layout is not None else estimates_layout(cells)
-    hdr = (sheet(cells, ESTIMATES_SHEET).join(lay.select("file", "qtr_row"), "file")
-           .where((F.col("row") == F.col("qtr_row")) & (F.col("col") >= MARGIN_FIRST_COL))
-           .groupBy("file", "col").agg(F.max(raw_header()).alias("raw")))
-    stop = (hdr.groupBy("file").agg(F.collect_set("col").alias("present"))
-               .select("file", first_gap(F.col("present"), F.lit(MARGIN_SCAN_START)).alias("stop")))
-    return (hdr.join(stop, "file").where((F.col("col") < F.col("stop")) & F.col("raw").isNotNull())
-               .select("file", "col", "raw", year_header("raw").alias("year")))
-
-
-def margin_labels(cells: DataFrame, layout: DataFrame | None = None) -> DataFrame:
-    """The column-A labels of the rows below the QTR header: ``file, row, raw, word``."""
-    lay = layout if layout is not None else estimates_layout(cells)
-    lab = (sheet(cells, ESTIMATES_SHEET).where(F.col("col") == 1)
-           .join(lay.select("file", "qtr_row"), "file")
-           .where((F.col("row") > F.col("qtr_row")) & (F.col("row") <= F.col("qtr_row") + MARGIN_ROWS))
-           .groupBy("file", "row").agg(F.max(raw_header()).alias("raw")))
-    return lab.select("file", "row", "raw", quarter_label("raw").alias("word"))
-
-
-def load_margins(cells: DataFrame, layout: DataFrame | None = None) -> DataFrame:
+    return parsed_rows(cells, ("fundamental",)).select("file", "yr_qtr", "date", *FUNDAMENTAL_COLS)
+
+
+def load_margins(cells: DataFrame) -> DataFrame:
     """Turn the quarter-by-year margin grid under QTR into one operating margin per quarter."""
-    lay = layout if layout is not None else estimates_layout(cells)
-    years = margin_headers(cells, lay)
-    labels = margin_labels(cells, lay).where(F.col("word").isin("Q1", "Q2", "Q3", "Q4"))
-    grid = labels.select("file", "row", "word").join(years.select("file", "col", "year"), "file")
-    vals = (sheet(cells, ESTIMATES_SHEET).join(lay.select("file", "qtr_row"), "file")
-            .where((F.col("row") > F.col("qtr_row")) & (F.col("row") <= F.col("qtr_row") + MARGIN_ROWS)
-                   & (F.col("col") >= MARGIN_FIRST_COL))
-            .groupBy("file", "row", "col").agg(F.max("num").alias("op_margin")))
-    return (grid.join(vals, ["file", "row", "col"], "left")
-                .select("file", F.concat("year", F.lit("-"), "word").alias("yr_qtr"), "op_margin"))
+    return parsed_rows(cells, ("margin",)).select("file", "yr_qtr", "op_margin")
 
 
-def sector_layout(cells: DataFrame) -> DataFrame:
-    """Per file with the sector sheet: its data columns (between the first two blank
-    columns of the scan row from the start column)."""
-    return anchor_cols(cells, SECTOR_SHEET, SECTOR_SCAN_ROW, SECTOR_SCAN_START)
+def workbook_checks(cells: DataFrame) -> DataFrame:
+    """Per file: its as-of date and whether it has forecasts, actuals and fundamentals (by their anchors)."""
+    of = {s: F.col("sheet") == s for s in (ESTIMATES_SHEET, QUARTERLY_SHEET)}
+    c = cells.where((of[ESTIMATES_SHEET] & F.col("col").isin(1, AS_OF_COL)) | (of[QUARTERLY_SHEET] & _in_a())).repartition("file")
+
+    def has(name: str, keys: Sequence[str]) -> Column:
+        return F.coalesce(F.max(of[name] & _in_a() & F.col("text").isin(*keys)), F.lit(False))
+
+    at = of[ESTIMATES_SHEET] & (F.col("col") == AS_OF_COL) & (F.col("row") == F.col("as_of"))
+    return c.withColumn("as_of", _first_row(AS_OF_KEYS)).groupBy("file").agg(
+        F.max(F.when(at, cell_date())).alias("as_of_date"), has(ESTIMATES_SHEET, ESTIMATES_KEYS).alias("estimates"),
+        has(ESTIMATES_SHEET, ACTUALS_KEYS).alias("actuals"), has(QUARTERLY_SHEET, END_KEYS).alias("end"))
 
 
 def sector_labels(cells: DataFrame) -> DataFrame:
     """Sector names of the operating label rows: ``file, row, sector`` (first row INDEX)."""
     lo, hi = SECTOR_OP_ROWS
-    lab = (sheet(cells, SECTOR_SHEET)
-           .where((F.col("col") == 1) & F.col("row").between(lo, hi) & F.col("text").isNotNull())
+    lab = (sheet(cells, SECTOR_SHEET).where(_in_a() & F.col("row").between(lo, hi) & F.col("text").isNotNull())
            .groupBy("file", "row").agg(F.max("text").alias("label")))
-    name = F.when(F.col("row") == lo, F.lit(INDEX_NAME)).otherwise(sector_name("label"))
-    return lab.select("file", "row", name.alias("sector"))
+    return lab.select("file", "row", _sector(F.col("row"), F.col("label")).alias("sector"))
 
 
-def sector_headers(cells: DataFrame, layout: DataFrame | None = None) -> DataFrame:
-    """Data-column headers of the sector sheet: ``file, col, year, measure``."""
-    lay = layout if layout is not None else sector_layout(cells)
-    hdr = (sheet(cells, SECTOR_SHEET).where(F.col("row") == SECTOR_HEADER_ROW)
-           .join(lay, "file").where(F.col("col").between(F.col("data_first"), F.col("data_last")))
-           .groupBy("file", "col").agg(F.max(raw_header()).alias("raw"))
-           .where(F.col("raw").isNotNull()))
-    return hdr.select("file", "col", F.substring("raw", 1, 4).alias("year"),
-                      F.substring("raw", -3, 3).alias("measure"))
+def _sector(row: Column, label: Column) -> Column:
+    return F.when(row == SECTOR_OP_ROWS[0], F.lit(INDEX_NAME)).otherwise(sector_name(label))
 
 
 def sector_measures(cells: DataFrame, with_reported: bool = True) -> DataFrame:
@@ -317,32 +291,37 @@ def sector_measures(cells: DataFrame, with_reported: bool = True) -> DataFrame:
     The i-th reported row (from row 63) belongs to the i-th operating label
     (from row 8); estimate years have no reported cells, hence nulls.
     """
-    lay = sector_layout(cells)
-    headers = sector_headers(cells, lay)
-    labels = sector_labels(cells)
-    op_lo, op_hi = SECTOR_OP_ROWS
-    rep_lo, rep_hi = SECTOR_REP_ROWS
-    r = F.col("row")
-    in_rows = r.between(op_lo, op_hi)
-    if with_reported:
-        in_rows = in_rows | r.between(rep_lo, rep_hi)
-    vals = (sheet(cells, SECTOR_SHEET).where(in_rows)
-            .join(headers, ["file", "col"])
-            .select("file", F.when(r >= rep_lo, r - (rep_lo - op_lo)).otherwise(r).alias("row"),
-                    F.when(r >= rep_lo, "rep").otherwise("op").alias("kind"), "year", "measure",
-                    "num"))
-    aggs = []
-    kinds = ("op", "rep") if with_reported else ("op",)
-    for kind in kinds:
-        for measure, suffix in (("EPS", "eps"), ("P/E", "pe")):
-            cond = (F.col("kind") == kind) & (F.col("measure") == measure)
-            aggs.append(F.max(F.when(cond, F.col("num"))).alias(f"{kind}_{suffix}"))
-    wide = vals.groupBy("file", "row", "year").agg(*aggs)
-    years = headers.select("file", "year").distinct()
-    grid = labels.join(years, "file")
-    cols = [f"{k}_{s}" for k in kinds for s in ("eps", "pe")]
-    return (grid.join(wide, ["file", "row", "year"], "left")
-                .select("file", "sector", "year", *cols))
+    (op_lo, op_hi), (rep_lo, rep_hi) = SECTOR_OP_ROWS, SECTOR_REP_ROWS
+    kinds = {"op": F.col("row").between(op_lo, op_hi)} | ({"rep": F.col("row").between(rep_lo, rep_hi)} if with_reported else {})
+    c = sheet(cells, SECTOR_SHEET).where((F.col("row") == SECTOR_HEADER_ROW) | reduce(or_, kinds.values())).repartition("file")
+    c = c.select("file", "row", "col", "text", "num", _header_cells(F.col("row") == SECTOR_HEADER_ROW).alias("headers"),
+                 F.collect_set(F.when(F.col("row") == SECTOR_SCAN_ROW, F.col("col"))).over(_sheet()).alias("scanned"))
+
+    # A label opens its sector's row in every data column, so that missing cells give nulls.
+    def entry(col: Column, kind: str | None = None, header: Column | None = None) -> Column:
+        line = F.when(F.col("row") >= rep_lo, F.col("row") - (rep_lo - op_lo)).otherwise(F.col("row"))
+        return F.struct(line.cast("int").alias("line"), col.alias("at"), F.lit(kind).cast("string").alias("kind"),
+                        (F.lit(None) if header is None else header).cast("string").alias("header"))
+
+    def opened(blank: Column) -> Column:
+        return _let(first_gap(F.col("scanned"), blank + 2), lambda stop: F.transform(F.filter(
+            "headers", lambda h: (h["col"] > blank) & (h["col"] < stop) & h["raw"].isNotNull()),
+            lambda h: entry(h["col"], header=h["raw"])))
+
+    label = kinds["op"] & _in_a() & F.col("text").isNotNull()
+    entries = F.when(label, _let(first_gap(F.col("scanned"), F.lit(SECTOR_SCAN_START)), opened))
+    for kind, rows in kinds.items():
+        entries = entries.when(rows, F.array(entry(F.col("col"), kind)))
+    name = F.when(F.col("header").isNotNull(), _sector(F.col("line"), F.col("text")))
+    values = (c.select("file", "text", "num", F.inline(entries)).groupBy("file", "line", "at")
+              .agg(F.max("header").alias("header"), F.max(name).alias("sector"),
+                   *[F.max(F.when(F.col("kind") == k, F.col("num"))).alias(k) for k in kinds])
+              .where("header is not null"))
+    cols = {f"{k}_{suffix}": F.max(F.when(F.substring("header", -3, 3) == measure, F.col(k)))
+            for k in kinds for suffix, measure in (("eps", "EPS"), ("pe", "P/E"))}
+    return (values.groupBy("file", "line", F.substring("header", 1, 4).alias("year"))
+            .agg(F.max("sector").alias("sector"), *[value.alias(c) for c, value in cols.items()])
+            .select("file", "sector", "year", *cols))
 
 
 def load_sectors(cells: DataFrame) -> DataFrame:
@@ -363,20 +342,16 @@ def cell_dates(cells: DataFrame) -> DataFrame:
 
 def clean_headers(cells: DataFrame) -> DataFrame:
     """Year headers and quarter labels of the margin grid, and sector-sheet year-measure headers."""
-    lay = estimates_layout(cells)
-    est_hdr = (sheet(cells, ESTIMATES_SHEET).join(lay.select("file", "qtr_row"), "file")
-               .where((F.col("row") == F.col("qtr_row")) & (F.col("col") >= 2))
-               .groupBy("file", "sheet", "row", "col").agg(F.max(raw_header()).alias("raw"))
-               .select("file", "sheet", "row", "col", F.lit("year").alias("kind"), "raw",
-                       year_header("raw").alias("clean")))
-    quarters = (margin_labels(cells, lay)
-                .select("file", F.lit(ESTIMATES_SHEET).alias("sheet"), "row", F.lit(1).alias("col"),
-                        F.lit("quarter").alias("kind"), "raw", F.col("word").alias("clean")))
-    measures = (sheet(cells, SECTOR_SHEET).where(F.col("row") == SECTOR_HEADER_ROW)
-                .groupBy("file", "sheet", "row", "col").agg(F.max(raw_header()).alias("raw"))
-                .select("file", "sheet", "row", "col", F.lit("measure").alias("kind"), "raw",
-                        measure_header("raw").alias("clean")))
-    return est_hdr.unionByName(quarters).unionByName(measures)
+    on_grid, on_sectors = (F.col("sheet") == s for s in (ESTIMATES_SHEET, SECTOR_SHEET))
+    c = (cells.where(on_grid | (on_sectors & (F.col("row") == SECTOR_HEADER_ROW))).repartition("file")
+         .withColumn("qtr", _first_row(QTR_KEYS)))
+    below = (F.col("row") > F.col("qtr")) & (F.col("row") <= F.col("qtr") + MARGIN_ROWS)
+    kind = (F.when(on_sectors, "measure").when((F.col("row") == F.col("qtr")) & (F.col("col") >= MARGIN_FIRST_COL), "year")
+             .when(below & _in_a(), "quarter"))
+    clean = (F.when(F.col("kind") == "year", year_header("raw"))
+              .when(F.col("kind") == "quarter", quarter_label("raw")).otherwise(measure_header("raw")))
+    return (c.withColumn("kind", kind).where("kind is not null").groupBy("file", "sheet", "row", "col", "kind")
+            .agg(F.max(raw_header()).alias("raw")).withColumn("clean", clean))
 
 
 # --- DuckDB SQL stating what each sheet loader returns, written from the block rules --

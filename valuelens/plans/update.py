@@ -104,23 +104,19 @@ def refresh(to_read: DataFrame, cells: DataFrame, rate_obs: DataFrame, entity_in
     """Parse the new winners and merge them into the stored tables.
 
     ``stage(name, df)`` materialises a small intermediate (the files to read,
-    their layouts, each load) and returns it read back, so later steps start
+    each load) and returns it read back, so later steps start
     from a short Parquet table instead of re-expanding its plan.
     """
     to_read = stage("to_read", to_read)
     read_cells = cells.join(to_read.select("file"), "file", "left_semi")
-    lay = stage("layout", sh.estimates_layout(read_cells))
     newest = stage("newest", hist.newest_file(to_read.select("entity", "file", "file_date")))
     h_cells = read_cells.join(newest.select("file"), "file", "left_semi")
-    h_lay = lay.join(newest.select("file"), "file", "left_semi")
-    load = hist.enrich_history(hist.append_provisional(h_cells, h_lay).drop("source"),
-                               sh.load_margins(h_cells, h_lay), sh.load_fundamentals(h_cells),
-                               rate_obs, entity_info)
+    load = hist.enrich_workbooks(h_cells, rate_obs, entity_info, with_provisional=True)
     load = stage("history_load", hist.with_trailing_pe(load).select(*HISTORY_COLUMNS))
     new_hist = hist.merge_history(history.select(*HISTORY_COLUMNS), load).select(*HISTORY_COLUMNS)
 
     est_load = stage("estimates_load",
-                     hist.newest_per_vintage(sh.load_estimates(read_cells, lay)))
+                     hist.newest_per_vintage(sh.load_estimates(read_cells)))
     new_est = hist.replace_vintage(estimates.select(*ESTIMATE_COLUMNS), est_load).select(
         *ESTIMATE_COLUMNS)
 
@@ -128,7 +124,7 @@ def refresh(to_read: DataFrame, cells: DataFrame, rate_obs: DataFrame, entity_in
                      .withColumn("entity", file_entity("file")).drop("file"))
     new_sec = hist.merge_sectors(sectors.select(*SECTOR_COLUMNS), sec_load).select(*SECTOR_COLUMNS)
 
-    as_of = sh.as_of_dates(read_cells, lay).select("file", "vintage")
+    as_of = sh.as_of_dates(read_cells).select("file", "vintage")
     mism = (to_read.select("entity", "file", F.col("yr_qtr").alias("file_qtr")).join(as_of, "file")
                    .where(F.col("file_qtr") != F.col("vintage")))
     return Refresh(new_hist, new_est, new_sec, mism, read_cells)
@@ -228,7 +224,7 @@ def run_update(store: VersionedStore, arrivals: DataFrame, cells: DataFrame, rat
                        "sector_panel": r.sectors, "vintage_mismatch": r.mismatches,
                        "run_summary": run_summary(checked, rejects)},
                       version, partition_by={"estimate_vintages": ["vintage"]})
-    store.commit(version, ["new_files", "intake", "to_read", "layout", "newest", "history_load",
+    store.commit(version, ["new_files", "intake", "to_read", "newest", "history_load",
                            "estimates_load", "sectors_load", *RUN_TABLES], note="update")
     store.publish({"ledger": new_ledger(state.ledger, checked, won, now)}, version=version + 1,
                   note="ledger")
