@@ -14,6 +14,7 @@ from valuelens.operators import accuracy as acc
 from valuelens.operators import estimates as est
 from valuelens.operators import history as hist
 from valuelens.operators import premiums as prem
+from valuelens.operators import revisions as rev
 from valuelens.operators import sheets as sh
 from valuelens.operators import validate as vld
 from valuelens.operators import files as fil
@@ -398,6 +399,35 @@ def refresh_sectors(spark: SparkSession, root: str) -> DataFrame:
     return _latest_or(store, "sector_panel", t.sectors).select(*SECTOR_COLUMNS)
 
 
+def history_guard(spark: SparkSession, root: str) -> DataFrame:
+    """One update run that refuses workbooks with fewer quarters than are stored; what it compared."""
+    t = _t(spark, root)
+    store = VersionedStore(spark, new_run_dir(spark, "guarded-update"))
+    if upd.run_update(store, t.arrivals, t.cells, t.rates, t.entities, initial=t, guarded=True) is None:
+        return upd.history_guard(t.ledger.limit(0), t.cells.limit(0), t.history)
+    return store.read("history_guard")
+
+
+def backfill_history(spark: SparkSession, root: str) -> DataFrame:
+    """Fill the gaps of settled quarters; the stored history stays readable as the version before."""
+    t = _t(spark, root)
+    store = VersionedStore(spark, new_run_dir(spark, "backfill"))
+    store.publish({"quarterly_history": t.history}, note="before")
+    before = store.read("quarterly_history", schema=t.history.schema)
+    store.publish({"quarterly_history": rev.backfill_history(before, t.cells, t.rates, t.entities)}, note="backfilled")
+    return store.read("quarterly_history")
+
+
+def actual_revisions(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return rev.actual_revisions(t.cells, t.history)
+
+
+def weekly_premium(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return rev.weekly_premium(t.cells, t.rates, t.entities)
+
+
 def rebuild_from_archive(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild every stored table from all workbooks with an empty ledger; the new history."""
     t = _t(spark, root)

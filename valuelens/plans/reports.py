@@ -26,8 +26,7 @@ def valuation_report(history: DataFrame, estimates: DataFrame, ledger: DataFrame
     """Forecast versus actual, trailing and projected P/E, margin, quality and premiums."""
     covered = val.covered_history(history, estimates)
     fva = val.forecast_vs_actual(history, estimates)
-    actual = fva.where(F.col("actual").isNotNull()).select(
-        "entity", "measure", "vintage", "actual").distinct()
+    year_ends = val.year_end_actual(covered)
     ppe = val.projected_pe(history, estimates, ledger)
     cov_keys = covered.select("entity", "yr_qtr")
     panel = val.valuation_panel(history, estimates)
@@ -35,9 +34,10 @@ def valuation_report(history: DataFrame, estimates: DataFrame, ledger: DataFrame
     parts = [
         _long(fva, "forecast_vs_actual", F.concat_ws(":", "measure", "vintage"), F.col("year"),
               F.col("forecast")),
-        _long(actual, "forecast_vs_actual", F.concat(F.col("measure"), F.lit(":actual")),
-              F.substring("vintage", 1, 4), F.col("actual")),
     ]
+    for measure in ("op", "rep"):
+        parts.append(_long(year_ends.where(f"{measure}_actual is not null"), "forecast_vs_actual",
+                           F.lit(f"{measure}:actual"), F.substring("yr_qtr", 1, 4), F.col(f"{measure}_actual")))
     for c in ("pe", "fix_proj_pe", "incr_proj_pe"):
         parts.append(_long(ppe, "pe", F.concat(F.col("measure"), F.lit(f":{c}")), F.col("yr_qtr"),
                            F.col(c)))

@@ -33,6 +33,8 @@ from valuelens.operators import sheets as sh
 from valuelens.operators.files import new_files, quarter_winners
 from valuelens.operators.validate import rate_checks, workbook_checks
 from valuelens.sources.store import VersionedStore
+from valuelens.sources.workbooks import (decode_workbooks, discover_landing, load_rate_workbooks,
+                                         rate_workbook_rows, rejected_rate_workbooks, workbook_cells)
 from valuelens.sources.tables import (ESTIMATE_COLUMNS, HISTORY_COLUMNS, SCHEMAS, SECTOR_COLUMNS,
                                       Tables)
 
@@ -94,22 +96,45 @@ class Refresh:
     parsed_cells: DataFrame
 
 
+def history_guard(loads: DataFrame, cells: DataFrame, history: DataFrame) -> DataFrame:
+    """Compare each entity's load with its stored history before anything is merged.
+
+    ``loads`` names one workbook per entity. A workbook that was cut off holds fewer
+    quarters than are stored; ``merged`` is false for it. ``lacking`` lists the
+    settled quarters that the workbook doesn't have. Quarters are bounded by time.
+    """
+    have = sh.load_actuals(cells).groupBy("file").agg(F.collect_set("yr_qtr").alias("loaded"))
+    settled = history.where("op_eps is not null").groupBy("entity").agg(F.collect_list("yr_qtr").alias("stored"))
+    none = F.array().cast("array<string>")
+    loaded, stored = F.coalesce("loaded", none), F.coalesce("stored", none)
+    return (loads.select("entity", "file").join(have, "file", "left").join(settled, "entity", "left").select(
+        "entity", "file", F.size(stored).cast("long").alias("stored_quarters"),
+        F.size(loaded).cast("long").alias("loaded_quarters"),
+        F.array_sort(F.array_except(stored, loaded)).alias("lacking"), (F.size(loaded) >= F.size(stored)).alias("merged")))
+
+
 def _identity(name: str, df: DataFrame) -> DataFrame:
     return df
 
 
 def refresh(to_read: DataFrame, cells: DataFrame, rate_obs: DataFrame, entity_info: DataFrame,
             history: DataFrame, estimates: DataFrame, sectors: DataFrame,
-            stage=_identity) -> Refresh:
+            stage=_identity, guarded: bool = False) -> Refresh:
     """Parse the new winners and merge them into the stored tables.
 
     ``stage(name, df)`` materialises a small intermediate (the files to read,
     each load) and returns it read back, so later steps start
-    from a short Parquet table instead of re-expanding its plan.
+    from a short Parquet table instead of re-expanding its plan. When ``guarded``,
+    entities whose newest workbook has lost quarters keep all their stored rows.
     """
     to_read = stage("to_read", to_read)
     read_cells = cells.join(to_read.select("file"), "file", "left_semi")
     newest = stage("newest", hist.newest_file(to_read.select("entity", "file", "file_date")))
+    if guarded:
+        loads = read_cells.join(newest.select("file"), "file", "left_semi")
+        refused = stage("history_guard", history_guard(newest, loads, history)).where("not merged").select("entity")
+        newest, to_read = (t.join(refused, "entity", "left_anti") for t in (newest, to_read))
+        read_cells = cells.join(to_read.select("file"), "file", "left_semi")
     h_cells = read_cells.join(newest.select("file"), "file", "left_semi")
     load = hist.enrich_workbooks(h_cells, rate_obs, entity_info, with_provisional=True)
     load = stage("history_load", hist.with_trailing_pe(load).select(*HISTORY_COLUMNS))
@@ -140,6 +165,12 @@ def run_summary(checked: DataFrame, rejects: DataFrame) -> DataFrame:
     return accepted.unionByName(rejected)
 
 
+def guard_rejects(guard: DataFrame) -> DataFrame:
+    """``source, kind, reason`` of the workbooks that the history guard refused."""
+    return guard.where("not merged").select(F.col("file").alias("source"), F.lit("workbook").alias("kind"),
+                                            F.lit("lost_quarters").alias("reason"))
+
+
 def rejects_table(checked: DataFrame, rate_obs: DataFrame) -> DataFrame:
     """``source, kind, reason`` for failed new workbooks and rate series ending in a gap."""
     wb = checked.where(F.col("reason").isNotNull()).select(
@@ -183,26 +214,31 @@ def stored_state(store: VersionedStore, initial: Tables | None,
 def run_update(store: VersionedStore, arrivals: DataFrame, cells: DataFrame, rate_obs: DataFrame,
                entity_info: DataFrame, initial: Tables | None = None,
                version: int | None = None, recorded_at: dt.datetime | None = None,
-               state: StoredState | None = None) -> int | None:
+               state: StoredState | None = None, guarded: bool = False,
+               rejected: DataFrame | None = None, even_idle: bool = False) -> int | None:
     """One update run into ``store``; returns the ledger's version, or None when idle.
 
     Does nothing when there is no valid new workbook or no rate series. With an
     explicit ``version`` the run commits versions ``version`` (tables) and
     ``version + 1`` (ledger); a replay writes fresh folders for the same
     versions and its newer commits win, so replaying gives the same tables.
+
+    ``guarded`` refuses workbooks with fewer quarters than are stored (see
+    :func:`history_guard`); they stay in the ledger and are reported as rejects.
+    ``rejected`` adds sources that were turned down before the run. ``even_idle``
+    publishes all tables also when there is nothing new or no rate.
     """
     store.new_attempt()
     if version is None:
         version = store.next_version()
     state = state or stored_state(store, initial, below=version)
     now = recorded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    if rate_obs.limit(1).count() == 0:
+    found = new_files(arrivals, state.ledger)
+    if not even_idle and not (rate_obs.take(1) and found.take(1)):
         return None
     spark = store.spark
-    store.write_files({"new_files": new_files(arrivals, state.ledger)}, version)
-    fresh = spark.read.parquet(store.table_dir("new_files", version))
-    if fresh.limit(1).count() == 0:
-        return None
+    store.write_files({"new_files": found}, version)
+    fresh = spark.read.schema(found.schema).parquet(store.table_dir("new_files", version))
     # The new files' cells are copied once into the version (the archive); the
     # checks and every parse read that copy, so the full cell table is scanned
     # once per run, filtered by a semi join on the (small) set of new files.
@@ -216,16 +252,22 @@ def run_update(store: VersionedStore, arrivals: DataFrame, cells: DataFrame, rat
 
     def stage(name: str, df: DataFrame) -> DataFrame:
         store.write_files({name: df}, version)
-        return spark.read.parquet(store.table_dir(name, version))
+        return spark.read.schema(df.schema).parquet(store.table_dir(name, version))
     r = refresh(to_read, archived, rate_obs, entity_info, state.history, state.estimates,
-                state.sectors, stage)
-    rejects = stage("rejects", rejects_table(checked, rate_obs))
+                state.sectors, stage, guarded)
+    turned_down = rejects_table(checked, rate_obs)
+    if guarded:
+        turned_down = turned_down.unionByName(guard_rejects(spark.read.parquet(store.table_dir("history_guard", version))))
+    if rejected is not None:
+        turned_down = turned_down.unionByName(rejected)
+    rejects = stage("rejects", turned_down)
     store.write_files({"quarterly_history": r.history, "estimate_vintages": r.estimates,
                        "sector_panel": r.sectors, "vintage_mismatch": r.mismatches,
                        "run_summary": run_summary(checked, rejects)},
                       version, partition_by={"estimate_vintages": ["vintage"]})
     store.commit(version, ["new_files", "intake", "to_read", "newest", "history_load",
-                           "estimates_load", "sectors_load", *RUN_TABLES], note="update")
+                           "estimates_load", "sectors_load", *(["history_guard"] if guarded else []),
+                           *RUN_TABLES], note="update")
     store.publish({"ledger": new_ledger(state.ledger, checked, won, now)}, version=version + 1,
                   note="ledger")
     return version + 1
@@ -252,7 +294,33 @@ def rebuild(store: VersionedStore, arrivals: DataFrame, cells: DataFrame, rate_o
     blank = StoredState(with_outcomes(empty(spark, "ledger_entries")),
                         empty(spark, "quarterly_history"), empty(spark, "estimate_vintages"),
                         empty(spark, "sector_panel"))
-    return run_update(store, arrivals, cells, rate_obs, entity_info, state=blank)
+    return run_update(store, arrivals, cells, rate_obs, entity_info, state=blank, even_idle=True)
+
+
+def update_from_workbooks(store: VersionedStore, folder: str, rate_folder: str, entity_info: DataFrame,
+                          initial: Tables | None = None, recorded_at: dt.datetime | None = None) -> int | None:
+    """One update run straight from a folder of workbooks and one of rate workbooks.
+
+    Files are chosen by name first; only unseen ones are opened. A broken one is
+    rejected as unreadable, and other files are ignored. The rates read become a
+    stored table of their own. Returns the ledger's version; with no unseen
+    workbook or no usable rate workbook, nothing is written and it returns None.
+    """
+    spark = store.spark
+    found = discover_landing(spark, folder)
+    fresh = new_files(found, stored_state(store, initial).ledger).select(F.col("file").alias("file_name"))
+    # Spark lists the folder on its driver anyway, so the names fit there.
+    paths = [r.path for r in found.join(fresh, "file_name", "left_semi").select("path").toLocalIterator()]
+    rates = rate_workbook_rows(decode_workbooks(spark, rate_folder))
+    if not paths or not load_rate_workbooks(rates).take(1):
+        return None
+    version = store.publish({"rates": rates}, note="rates")
+    rates = store.read("rates", version)
+    return run_update(store, found, workbook_cells(decode_workbooks(spark, paths)),
+                      load_rate_workbooks(rates).select("series", F.col("date").alias("obs_date"),
+                                                        F.col("real_int_rate").alias("rate")),
+                      entity_info, initial=initial, recorded_at=recorded_at,
+                      rejected=rejected_rate_workbooks(rates))
 
 
 def _rebuild_sql() -> str:

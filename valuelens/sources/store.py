@@ -5,11 +5,11 @@ Layout under ``root``::
     <table>/v=<N>/run=<attempt>/...     files of a table at version N, one folder per attempt
     _commits/v=<N>/run=<attempt>/...    the JSON commit record of that attempt
 
-Every write attempt writes fresh folders, so nothing is ever overwritten or
-deleted. A version exists for readers only once an attempt's commit record is
+Every write attempt writes fresh folders, so nothing is ever overwritten. A version exists for readers only once an attempt's commit record is
 written (after all its tables), so a crashed or unfinished write is never
 resolved; when a version was committed more than once (a replayed batch), the
-newest commit wins. Old versions stay readable (the backup).
+newest commit wins. Old versions stay readable (the backup) until ``retire``
+deletes them.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ class VersionedStore:
         self.spark, self.root = spark, root.rstrip("/")
         self.attempt = ""
         self._commits: dict[int, tuple[list[str], str]] | None = None
+        self._made: dict[tuple[int, str], set[str]] = {}
         self.new_attempt()
 
     def new_attempt(self) -> str:
@@ -107,6 +108,7 @@ class VersionedStore:
                     fmt: str = "parquet") -> None:
         """Write the tables' files for ``version`` (this attempt) without committing it."""
         for name, df in tables.items():
+            self._made.setdefault((version, self.attempt), set()).add(name)
             w = df.write.mode("errorifexists").format(fmt)
             cols = (partition_by or {}).get(name)
             if cols:
@@ -136,6 +138,31 @@ class VersionedStore:
         self.commit(version, list(tables), note)
         return version
 
+    def _delete(self, folder: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+    def retire(self, keep: int = 2) -> list[int]:
+        """Delete what this store object wrote, except each table's ``keep`` newest versions.
+
+        Unfinished writes go too. Only folders that this object made itself are
+        touched; what other runs wrote is theirs to retire. A version's commit
+        record is deleted first, so no reader finds a version that is half gone,
+        and a clean-up that was cut short is finished by the next. Returns the
+        retired versions.
+        """
+        tables = {t for names in self.committed().values() for t in names}
+        kept = {(v, self._resolved()[v][1]) for t in tables for v in self._candidates(t, None)[-keep:]}
+        gone = sorted(set(self._made) - kept)
+        for version, attempt in gone:
+            self._delete(f"{self.root}/_commits/v={version}/run={attempt}")
+            self._commits = None
+            for table in self._made[version, attempt]:
+                self._delete(self.table_dir(table, version, attempt))
+            del self._made[version, attempt]
+        return sorted({version for version, _ in gone})
+
     def roles(self, table: str) -> DataFrame:
         """``role, version, rows`` for the latest and previous committed versions of ``table``."""
         out = []

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -150,9 +150,9 @@ def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(rows, columns=cols).astype({"row": "Int32", "col": "Int32"})
 
 
-def decode_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx",
+def decode_workbooks(spark: SparkSession, path: str | list[str], glob: str = "*.xlsx",
                      recursive: bool = False) -> DataFrame:
-    """Decoded rows of every workbook under ``path``: cells, plus one row per unreadable file."""
+    """Decoded rows of every workbook under ``path`` (a folder, or files by name): cells, plus one row per unreadable file."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", str(recursive).lower()).load(path)
              .select("path", "content"))
@@ -169,6 +169,43 @@ def unreadable_files(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("error").isNotNull()).select("file", "error")
 
 
+#: Sheet row of a rate workbook's first observation; date and rate are in columns 1 and 2.
+FIRST_RATE_ROW = 12
+
+
+def rate_workbook_rows(decoded: DataFrame) -> DataFrame:
+    """Observations of decoded rate workbooks: ``series, date, real_int_rate, reason``.
+
+    The series is the file's name without its ending. A workbook whose last row
+    has no date is cut short or broken, so all its rows carry the ``reason``
+    ``no_last_date``; an unreadable one has a single row, ``unreadable``. Nothing above
+    the first observation or right of the rates counts; a date without a rate
+    keeps its row.
+    """
+    counts = (F.col("row") >= FIRST_RATE_ROW) & F.col("col").isin(1, 2)
+    lines = decoded.groupBy("file", F.when(counts, F.col("row")).otherwise(0).alias("line")).agg(
+        F.max(F.when(counts & (F.col("col") == 1), F.col("date"))).alias("date"),
+        F.max(F.when(counts & (F.col("col") == 2), F.col("num"))).alias("real_int_rate"),
+        F.max("error").alias("error"))
+    last = F.max(F.struct("line", "date")).over(Window.partitionBy("file"))
+    return (lines.withColumn("last", last)
+            .select(F.regexp_replace("file", r"\.xlsx$", "").alias("series"), "date", "real_int_rate",
+                    F.when(F.col("error").isNotNull(), "unreadable")
+                    .when(F.col("last.date").isNull(), "no_last_date").alias("reason"))
+            .where("date is not null or reason is not null"))
+
+
+def load_rate_workbooks(rows: DataFrame) -> DataFrame:
+    """One rate per series and date from the rows of all accepted rate workbooks."""
+    return rows.where("reason is null").groupBy("series", "date").agg(F.max("real_int_rate").alias("real_int_rate"))
+
+
+def rejected_rate_workbooks(rows: DataFrame) -> DataFrame:
+    """``source, kind, reason`` of the rate workbooks that were left out."""
+    return rows.where("reason is not null").select(
+        F.col("series").alias("source"), F.lit("rate_workbook").alias("kind"), "reason").distinct()
+
+
 def discover_landing(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
     """Workbook files present in a landing folder: ``path, file_name, size_bytes, modified``."""
     return (spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)

@@ -20,6 +20,7 @@ from valuelens.functions.periods import quarter_key
 from valuelens.sources.store import VersionedStore
 
 RESULT = "quarter_end_rate"
+UPDATES = "updates"
 KEYS = ["series", "yr_qtr"]
 
 
@@ -34,20 +35,22 @@ def quarter_end_updates(observations: DataFrame) -> DataFrame:
 def upsert_batch(store: VersionedStore, batch: DataFrame, epoch_id: int) -> None:
     """Replace the batch's quarters in the result table, as version ``epoch_id + 1``.
 
-    The batch's updates are first staged in the version's folder and read
-    back, which cuts the micro-batch lineage before the merge.
+    The batch's updates are written first and read back, which cuts the
+    micro-batch lineage before the merge; they are committed beside the result,
+    so readers find each batch's updated quarters as ``UPDATES``.
     """
     version = epoch_id + 1
     store.new_attempt()
-    store.write_files({"updates": batch}, version)
-    updates = store.spark.read.parquet(store.table_dir("updates", version))
+    store.write_files({UPDATES: batch}, version)
+    updates = store.spark.read.parquet(store.table_dir(UPDATES, version))
     prev_v = store.latest_version(RESULT, below=version)
     if prev_v is None:
         merged = updates
     else:
         prev = store.read(RESULT, prev_v)
         merged = prev.join(updates.select(*KEYS), KEYS, "left_anti").unionByName(updates)
-    store.publish({RESULT: merged}, version=version, note=f"epoch {epoch_id}")
+    store.write_files({RESULT: merged}, version)
+    store.commit(version, [RESULT, UPDATES], note=f"epoch {epoch_id}")
 
 
 def start_rate_stream(observations: DataFrame, store: VersionedStore, checkpoint: str,
