@@ -169,13 +169,24 @@ def test_quality_counts_and_verdict(docs, rows):
 
 
 def test_short_texts_are_not_judged_by_one_word_or_line(spark):
-    plain = [" ".join(f"word{i}" for i in range(n)) for n in (99, 100)]
+    plain = [" ".join(f"word{i}" for i in range(n)) for n in (100, 101)]
     texts = [*plain, "the cat sat on a mat\nthe cat sat on a mat\nand then it slept", "the cat\nthe cat\nthe cat\nand then it slept"]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
     rules = [r for r in quality.RULES if r.measure in ("duplicate_line_ratio", "stop_word_ratio")]
     assert {r.doc_id: r.kept for r in quality.judge(docs, rules).collect()} == {0: True, 1: False, 2: True, 3: False}
 
 
+def test_stop_words_judge_only_languages_that_have_a_list(spark):
+    # Made-up prose: long texts without any word of the lists.
+    russian = " ".join(f"{word}{i}" for i in range(60) for word in ("слово", "книга", "город"))
+    polish = " ".join(f"{word}{i}" for i in range(60) for word in ("rzeka", "miasto", "człowiek"))
+    rows = [(0, russian, "ru"), (1, polish, "pl"), (2, polish, None), (3, polish, "de"), (4, polish + " und die der", "de"),
+            (5, polish + " the of and", "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id: r.kept for r in quality.judge(docs).collect()} == {0: True, 1: True, 2: True, 3: False, 4: True, 5: False}
+    assert quality.judge(docs.drop("lang")).where("kept").count() == len(rows)
+
+
 def test_scores_are_finite_and_sum_over_all_segmentations(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     got = scoring.score_documents(docs.withColumn("train", F.col("doc_id") != 0), path).collect()

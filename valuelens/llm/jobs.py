@@ -38,7 +38,7 @@ def judged_documents(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     m = F.col("measures")
     failed = (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
-    return quality.judge(_documents(spark, root).select("doc_id", "text")).select(
+    return quality.judge(_documents(spark, root).select("doc_id", "text", "lang")).select(
         "doc_id", *[m[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"))
 

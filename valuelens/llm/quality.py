@@ -12,36 +12,31 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Frequent short words of English, French, German and Spanish prose.
-STOP_WORDS = (
-    "the of and to in that is was for with "
-    "le la les de des et en un une que "
-    "der die das und den von zu mit ist ein "
-    "el los las y del se por con para no").split()
+#: Frequent short words of prose, by language. Texts in other languages aren't judged by them.
+STOP_WORDS = {
+    "en": "the of and to in that is was for with",
+    "fr": "le la les de des et en un une que",
+    "de": "der die das und den von zu mit ist ein",
+    "es": "el los las y del se por con para no",
+}
 
 
 class Rule(NamedTuple):
-    """A measure, and the lowest and highest value a kept document may have.
-
-    Documents with less than ``enough`` of the count ``of`` are too short for the rule and meet it.
-    """
+    """A measure, and the lowest and highest value a kept document may have; a null measure meets it."""
 
     measure: str
     least: float | None
     most: float | None
-    of: str = "n_words"
-    enough: int = 0
 
 
 #: Rules of web-text filters in common use, with bounds that prose of any of the languages meets.
-#: Lines and stop words are judged from where a single one no longer settles the ratio.
 RULES = (
     Rule("n_words", 10, None),
     Rule("repeat_word_ratio", None, 0.2),
     Rule("mean_word_length", 2, 20),
     Rule("symbol_word_ratio", None, 0.1),
-    Rule("duplicate_line_ratio", None, 0.3, "n_lines", 4),
-    Rule("stop_word_ratio", 0.01, None, "n_words", 100),
+    Rule("duplicate_line_ratio", None, 0.3),
+    Rule("stop_word_ratio", 0.01, None),
 )
 
 
@@ -83,14 +78,19 @@ def repeated_words(words: Column, size: int = 5) -> Column:
         _covered_words(_repeated_positions(h), size)).otherwise(0)), F.lit(0)).cast("long")
 
 
-def measure(docs: DataFrame, text: str = "text") -> DataFrame:
+def measure(docs: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
     """Add the measures as one struct column ``measures``; a null text has no words.
 
     Counts: ``n_words``, ``word_chars`` (characters in words), ``n_symbols``,
     ``n_lines`` (lines with a word), ``n_dup_lines`` (those equal to an earlier
-    line), ``n_repeat_words`` (see ``repeated_words``), ``n_stop_words``. Ratios
-    of texts without words are 0.
+    line), ``n_repeat_words`` (see ``repeated_words``), ``n_stop_words`` (of the
+    document's language; null without a list for it, or without that column).
+    Ratios of texts without words are 0. The ratios of repeated lines and of stop
+    words allow for one line or word, which settles nothing in a short text and
+    ever less in a longer one.
     """
+    lists = F.create_map(*[F.lit(x) for k, v in STOP_WORDS.items() for x in (k, v)])
+    known = F.split(lists[F.col(language)] if language in docs.columns else F.lit(None).cast("string"), " ")
     body = F.coalesce(F.col(text), F.lit(""))
     words = F.filter(F.split(body, r"[\x20\x09-\x0D]+"), lambda w: w != "")
     lines = F.filter(F.split(body, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
@@ -98,7 +98,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         F.size(w).cast("long").alias("n_words"),
         F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
         repeated_words(w).alias("n_repeat_words"),
-        F.size(F.filter(w, lambda x: F.lower(x).isin(STOP_WORDS))).cast("long").alias("n_stop_words")))
+        _let(known, lambda k: F.when(k.isNotNull(), F.size(F.filter(w, lambda x: F.array_contains(k, F.lower(x))))))
+        .cast("long").alias("n_stop_words")))
     line_counts = _let(lines, lambda x: F.struct(
         F.size(x).cast("long").alias("n_lines"),
         (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines")))
@@ -116,19 +117,19 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             ratio(m["w"]["n_repeat_words"], m["w"]["n_words"]).alias("repeat_word_ratio"),
             ratio(m["w"]["word_chars"], m["w"]["n_words"]).alias("mean_word_length"),
             ratio(m["s"], m["w"]["n_words"]).alias("symbol_word_ratio"),
-            ratio(m["l"]["n_dup_lines"], m["l"]["n_lines"]).alias("duplicate_line_ratio"),
-            ratio(m["w"]["n_stop_words"], m["w"]["n_words"]).alias("stop_word_ratio"))))
+            ratio(F.greatest(m["l"]["n_dup_lines"] - 1, F.lit(0)), m["l"]["n_lines"] - 1).alias("duplicate_line_ratio"),
+            ratio(m["w"]["n_stop_words"] + 1, m["w"]["n_words"]).alias("stop_word_ratio"))))
 
 
 def passes(rules: Sequence[Rule] = RULES) -> Column:
     """Whether a measured document meets every rule."""
     met = F.lit(True)
     for rule in rules:
-        value, short = F.col("measures")[rule.measure], F.col("measures")[rule.of] < rule.enough
+        value = F.col("measures")[rule.measure]
         if rule.least is not None:
-            met &= short | (value >= rule.least)
+            met &= value.isNull() | (value >= rule.least)
         if rule.most is not None:
-            met &= short | (value <= rule.most)
+            met &= value.isNull() | (value <= rule.most)
     return met
 
 
