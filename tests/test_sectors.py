@@ -94,16 +94,10 @@ def test_cluster_order_on_tables(spark, folder):
 
 
 def test_cluster_leaves_out_series_with_null_correlations():
-    import pandas as pd
     names = ["a", "b", "c", "x"]
-    rows = []
-    for p in names:
-        for q in names:
-            d = None if {p, q} == {"x", "c"} else float(abs(names.index(p) - names.index(q)))
-            rows.append(("E", p, q, d))
-    pdf = pd.DataFrame(rows, columns=["entity", "series_a", "series_b", "distance"])
-    out = sec._cluster_group(pdf)
-    assert [list(m) for m in out["members"]] == [["a", "b"]]
+    dist = np.abs(np.subtract.outer(np.arange(4.0), np.arange(4.0)))
+    dist[2, 3] = dist[3, 2] = np.nan
+    assert [members for _, members, _ in sec.average_linkage(*sec._usable(names, dist))] == [["a", "b"]]
 
 
 def test_leaf_order_follows_merges():
