@@ -182,3 +182,32 @@ def test_retired_versions_leave_no_files(spark):
     assert other.read("t", 1).count() == 9  # written by another store object
     left = [os.path.basename(d) for d, _, files in os.walk(f"{root}/t") if any(f.endswith(".parquet") for f in files)]
     assert len(left) == 3
+
+
+def test_first_reported_history_ignores_later_revisions(spark):
+    def workbook(date, quarters):
+        file = f"ix-a-eps-est {date}.xlsx"
+        rows = {1: {1: "Date", 4: D(*map(int, date.split()))}, 2: {4: 1.0}, 4: {1: "ESTIMATES"}, 6: {1: "ACTUALS"}}
+        rows |= {7 + i: {1: day, 2: 100.0} | ({3: eps} if eps else {}) for i, (day, eps) in enumerate(quarters)}
+        return _cells(file, sh.ESTIMATES_SHEET, rows) + _cells(file, sh.QUARTERLY_SHEET, {1: {1: "END"}})
+    q3, q4 = D(2023, 9, 30), D(2023, 12, 31)
+    cells = workbook("2023 11 01", [(q3, 5.0)]) + workbook("2024 02 01", [(q4, None), (q3, 6.0)]) + workbook("2024 05 01", [(q4, 7.0), (q3, 8.0)])
+    arrivals = [(i, "p", f, 1, None) for i, f in enumerate(sorted({c[0] for c in cells}) + ["ix-a-eps-est 2024 05 02.xlsx"])]
+    none = spark.createDataFrame([], SCHEMAS["rate_obs"]), spark.createDataFrame([], SCHEMAS["entity_info"])
+    got = rev.first_reported_history(spark.createDataFrame(arrivals, SCHEMAS["file_arrivals"]),
+                                     spark.createDataFrame(cells, SCHEMAS["sheet_cells"]), *none)
+    assert _rows(got, "yr_qtr", "file", "op_eps", "price") == [
+        ("2023-Q3", "ix-a-eps-est 2023 11 01.xlsx", 5.0, 100.0), ("2023-Q4", "ix-a-eps-est 2024 05 01.xlsx", 7.0, 100.0),
+        ("2024-Q2", "ix-a-eps-est 2024 05 01.xlsx", None, 1.0)]
+
+
+def test_rebuild_without_rates_or_usable_files(spark, cells):
+    arrivals = spark.createDataFrame([(1, "p", ODD, 1, None)], SCHEMAS["file_arrivals"])
+    info, none = spark.createDataFrame([("IX-A", "a", "R", "USD", "x")], SCHEMAS["entity_info"]), spark.createDataFrame([], SCHEMAS["rate_obs"])
+    store = VersionedStore(spark, tempfile.mkdtemp(prefix="rebuild-"))
+    upd.rebuild(store, arrivals, cells, none, info)
+    assert {r.yr_qtr: r.real_int_rate for r in store.read("quarterly_history").collect()} == dict.fromkeys(
+        ("2023-Q3", "2023-Q4", "2024-Q1", "2024-Q2"))
+    store = VersionedStore(spark, tempfile.mkdtemp(prefix="rebuild-"))
+    upd.rebuild(store, arrivals.where("false"), cells, none, info)
+    assert store.read("quarterly_history").count() == store.read("ledger").count() == 0

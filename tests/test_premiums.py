@@ -5,8 +5,8 @@ import datetime as dt
 import pytest
 
 from table_helpers import data_dir
-from valuelens.operators import premiums, validate, valuation
-from valuelens.plans import jobs
+from valuelens.operators import premiums, rates, validate, valuation
+from valuelens.plans import jobs, reports
 
 HISTORY = "entity string, yr_qtr string, price double, op_eps_12m double, rep_eps_12m double, real_int_rate double"
 ESTIMATES = ("entity string, vintage string, date date, yr_qtr string, op_eps double, rep_eps double, "
@@ -69,3 +69,60 @@ def test_labels_first_quarters_in_full(spark):
 def test_keys_are_unique_on_odd_tables(spark, name, key):
     rows = getattr(jobs, name)(spark, data_dir("odd")).toPandas()
     assert not rows.duplicated(key).any()
+
+
+def test_premium_changes_add_up(spark):
+    history = _history(spark, [("A", "2023-Q4", 100.0, 5.0, 1.0), ("A", "2024-Q1", 125.0, 5.0, 1.5), ("A", "2024-Q3", 100.0, 6.0, 1.0),
+                               ("A", "2024-Q4", 100.0, None, 1.0), ("B", "2024-Q1", 100.0, 5.0, 1.0)])
+    rows = premiums.premium_drivers(history, spark.createDataFrame([], ESTIMATES)).collect()
+    assert [(r.kind, r.entity, r.yr_qtr) for r in rows] == [("trailing", "A", "2024-Q1")]
+    r = rows[0]
+    assert (r.premium, r.change, r.earnings_effect, r.price_effect, r.rate_effect) == pytest.approx((2.5, -1.5, 0.0, -1.0, -0.5))
+
+
+def test_correction_uses_only_outcomes_known_at_the_time(spark):
+    quarters = [f"{y}-Q{q}" for y in (2020, 2021, 2022) for q in (1, 2, 3, 4)]
+    history = spark.createDataFrame(
+        [("A", q, 100.0, None, None, 1.0, 22.5 if i < 4 else 27.0, None) for i, q in enumerate(quarters)],
+        HISTORY + ", op_eps double, rep_eps double")
+
+    def vintage(first, eps):
+        at = quarters.index(first)
+        return [("A", first, dt.date(2020, 3, 31), q, eps, *[1.0] * 5) for q in quarters[at:at + 4]]
+    estimates = spark.createDataFrame(vintage("2020-Q1", 25.0) + vintage("2021-Q1", 30.0) + vintage("2022-Q1", 50.0), ESTIMATES)
+    got = {r.yr_qtr: r for r in premiums.corrected_premium(history, estimates).where("measure = 'op'").collect()}
+    assert {q: r.past for q, r in got.items()} == {"2020-Q1": 0, "2021-Q1": 1, "2022-Q1": 2}
+    assert got["2020-Q1"].ratio is None and got["2020-Q1"].corrected_premium is None
+    last = got["2022-Q1"]
+    assert (last.fwd_eps, last.ratio, last.corrected_eps, last.corrected_premium) == pytest.approx((200.0, 0.9, 180.0, 179.0))
+
+
+def test_fundamental_ratios_need_four_quarters_in_a_row(spark):
+    cols = "entity string, yr_qtr string, price double, rep_eps_12m double, div_ps double, sales_ps double, bk_val_ps double, capex_ps double"
+    rows = [("A", q, 1000.0, 40.0, 5.0, 100.0, 500.0, 10.0) for q in ("2023-Q2", "2023-Q3", "2023-Q4", "2024-Q1", "2024-Q3")]
+    got = {r.yr_qtr: tuple(r)[2:] for r in premiums.fundamental_ratios(spark.createDataFrame(rows + [("B", "2024-Q1", 1.0, 0.0, 1.0, 0.0, 0.0, None)], cols))
+           .where("entity = 'A'").collect()}
+    assert got["2024-Q1"] == (2.0, 50.0, 2.5, 2.0, 8.0, 10.0)
+    assert got["2023-Q4"] == got["2024-Q3"] == (None, None, None, 2.0, 8.0, None)
+
+
+def test_missing_rates_name_the_last_one_before(spark):
+    day = dt.date
+    files = spark.createDataFrame([("A", day(2024, 5, 4)), ("B", day(2024, 5, 4)), ("A", day(2024, 5, 3)), ("C", day(2024, 5, 4)),
+                                   ("D", day(2024, 5, 4))], "entity string, file_date date")
+    info = spark.createDataFrame([("A", "R"), ("B", "R"), ("C", None), ("D", "absent")], "entity string, rate_series string")
+    obs = spark.createDataFrame([("R", day(2024, 5, 3), 1.5), ("R", day(2024, 5, 3), 1.5), ("R", day(2024, 5, 4), None), ("R", day(2024, 5, 6), 2.0)],
+                                "series string, obs_date date, rate double")
+    assert sorted(map(tuple, rates.missing_rates(files, info, obs).collect())) == [
+        ("R", day(2024, 5, 4), 2, day(2024, 5, 3), 1.5), ("absent", day(2024, 5, 4), 1, None, None)]
+
+
+def test_report_shows_earnings_of_years_without_a_year_end_forecast(spark):
+    # The vintage of 2023-Q4 has no forecast for that quarter, so no forecast row carries the year's earnings.
+    history = spark.createDataFrame([("A", "2023-Q4", dt.date(2023, 12, 31), 100.0, 8.0, 7.0, 1.0, 0.1, 2.0, 2.0)],
+                                    "entity string, yr_qtr string, date date, price double, op_eps_12m double, rep_eps_12m double, "
+                                    "real_int_rate double, op_margin double, op_eps double, rep_eps double")
+    estimates = spark.createDataFrame([("A", "2023-Q4", dt.date(2024, 3, 31), "2024-Q1", *[1.0] * 6)], ESTIMATES)
+    ledger = spark.createDataFrame([("A", "f", dt.date(2023, 12, 31), "2023-Q4", True)], LEDGER)
+    rows = reports.valuation_report(history, estimates, ledger).where("series like '%actual'").collect()
+    assert sorted((r.series, r.period, r.value) for r in rows) == [("op:actual", "2023", 8.0), ("rep:actual", "2023", 7.0)]

@@ -7,7 +7,7 @@ safe to broadcast into joins with history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuelens.functions.periods import quarter_key as quarter_key_expr
@@ -58,3 +58,34 @@ SELECT DISTINCT series, yr_qtr, obs_date, rate FROM (
            AS last_date
   FROM rate_obs) WHERE obs_date = last_date
 """
+
+
+def latest_rate(dates: DataFrame, rate_obs: DataFrame) -> DataFrame:
+    """Add ``rate_date`` and ``rate``: the newest observation with a rate up to each row's ``date``.
+
+    Each observation is spread over the days until the next one, so this is an
+    equal join on series and day; a series has one row a day, however many dates ask.
+    """
+    known = (rate_obs.where("rate is not null").groupBy(F.col("series").alias("rate_series"), "obs_date")
+             .agg(F.max("rate").alias("rate")))
+    following = F.lead("obs_date").over(Window.partitionBy("rate_series").orderBy("obs_date"))
+    known = known.withColumn("following", following)
+    days = known.where("following is not null").select(
+        "rate_series", F.explode(F.sequence("obs_date", F.date_sub("following", 1))).alias("date"),
+        F.struct("obs_date", "rate").alias("known"))
+    newest = known.where("following is null").select("rate_series", F.struct("obs_date", "rate").alias("newest"))
+    found = F.coalesce("known", F.when(F.col("date") >= F.col("newest.obs_date"), F.col("newest")))
+    return (dates.join(days, ["rate_series", "date"], "left").join(newest, "rate_series", "left")
+            .select(*[F.col(c) for c in dates.columns], found["obs_date"].alias("rate_date"), found["rate"].alias("rate")))
+
+
+def missing_rates(new_files: DataFrame, entity_info: DataFrame, rate_obs: DataFrame) -> DataFrame:
+    """Dates of new workbooks on which their rate series has no rate, with the last known one before.
+
+    Workbooks whose entity names no series are left out. ``workbooks`` counts those waiting for the rate.
+    """
+    asked = (new_files.select("entity", F.col("file_date").alias("date")).join(entity_info.select("entity", "rate_series"), "entity")
+             .where("rate_series is not null").groupBy("rate_series", "date").agg(F.count(F.lit(1)).alias("workbooks")))
+    return latest_rate(asked, rate_obs).where("rate_date is null or rate_date < date").select(
+        F.col("rate_series").alias("series"), "date", "workbooks", F.col("rate_date").alias("last_date"),
+        F.col("rate").alias("last_rate"))

@@ -116,6 +116,20 @@ def premium_return_fit(spark: SparkSession, root: str) -> DataFrame:
     return prem.premium_return_fit(_t(spark, root).history)
 
 
+def premium_drivers(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return prem.premium_drivers(t.history, t.estimates)
+
+
+def corrected_premium(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return prem.corrected_premium(t.history, t.estimates)
+
+
+def fundamental_ratios(spark: SparkSession, root: str) -> DataFrame:
+    return prem.fundamental_ratios(_t(spark, root).history)
+
+
 def valuation_panel(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return val.valuation_panel(t.history, t.estimates)
@@ -234,6 +248,11 @@ def quarter_end_rate(spark: SparkSession, root: str) -> DataFrame:
     return rat.quarter_end_rate(_t(spark, root).rates)
 
 
+def missing_rates(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return rat.missing_rates(fil.new_files(t.arrivals, t.ledger), t.entities, t.rates)
+
+
 # --- workbook sheets -------------------------------------------------------------------
 
 def cell_date(spark: SparkSession, root: str) -> DataFrame:
@@ -423,6 +442,11 @@ def actual_revisions(spark: SparkSession, root: str) -> DataFrame:
     return rev.actual_revisions(t.cells, t.history)
 
 
+def first_reported_history(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return rev.first_reported_history(t.arrivals, t.cells, t.rates, t.entities)
+
+
 def weekly_premium(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return rev.weekly_premium(t.cells, t.rates, t.entities)
