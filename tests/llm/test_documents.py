@@ -209,3 +209,11 @@ def test_empty_tables_give_empty_results(spark, docs):
     assert word_repeats.drop_repeated_words(none).count() == byte_repeats.drop_repeated_bytes(none).count() == 0
     assert shingle_join.near_duplicates(none).count() == lines.drop_repeated_lines(none).count() == 0
     assert contamination.find_benchmark(docs, items).where("n_hit > 0").count() == 0
+
+
+def test_line_dedup_keeps_columns_of_any_name(spark):
+    passage = "a b\nc d\ne f"
+    docs = spark.createDataFrame([(1, passage, "x", "y"), (2, f"{passage}\nown", "z", None), (3, None, None, None)],
+                                 "doc_id long, text string, _key string, _lines string")
+    got = {r.doc_id: tuple(r)[1:] for r in lines.drop_repeated_lines(docs).collect()}
+    assert got == {1: (passage, "x", "y", 0), 2: ("own", "z", None, 3), 3: (None, None, None, 0)}

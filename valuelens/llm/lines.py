@@ -59,8 +59,9 @@ def drop_repeated_lines(docs: DataFrame, size: int = 3, key: str = "doc_id",
                         text: str = "text", words: int = 50) -> DataFrame:
     """Documents without the lines of passages that occurred before; adds ``removed_lines``.
 
-    All rows and other columns stay; a text of which nothing is left is empty,
-    and a text without repeated passages is unchanged, null included.
+    All rows and other columns stay, whatever their names (but ``removed_lines`` is
+    replaced); a text of which nothing is left is empty, and a text without
+    repeated passages is unchanged, null included.
     """
     found = repeated_lines(docs, size, key, text, words)
 
@@ -68,8 +69,9 @@ def drop_repeated_lines(docs: DataFrame, size: int = 3, key: str = "doc_id",
         left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_lines"))
         return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
 
-    kept = F.transform(F.array(F.split(F.col(text), "\n")), without)[0]
-    return (docs.join(found, F.col(key) == F.col("_key"), "left")
-            .withColumn(text, F.when(F.col("_lines").isNull(), F.col(text)).otherwise(kept))
-            .withColumn("removed_lines", F.coalesce(F.size("_lines"), F.lit(0)))
-            .drop("_key", "_lines"))
+    doc = F.col("doc")
+    kept = F.transform(F.array(F.split(doc[text], "\n")), without)[0]
+    left = F.when(F.col("_lines").isNull(), doc[text]).otherwise(kept)
+    return (docs.select(F.struct(*docs.columns).alias("doc")).join(found, doc[key] == F.col("_key"), "left")
+            .select(*[(left if c == text else doc[c]).alias(c) for c in docs.columns if c != "removed_lines"],
+                    F.coalesce(F.size("_lines"), F.lit(0)).alias("removed_lines")))
