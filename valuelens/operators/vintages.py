@@ -28,8 +28,7 @@ def vintages_wide(estimates: DataFrame, vintages: list[str] | None = None) -> Da
     w = Window.partitionBy("entity", "vintage").orderBy("yr_qtr")
     rows = estimates.select("entity", "vintage", (F.row_number().over(w) - 1).alias("pos"),
                             F.struct(*FIELDS).alias("target"))
-    return (rows.groupBy("entity", "pos").pivot("vintage", names).agg(F.first("target"))
-                .orderBy("entity", "pos"))
+    return rows.groupBy("entity", "pos").pivot("vintage", names).agg(F.first("target"))
 
 
 def vintages_tall(wide: DataFrame) -> DataFrame:

@@ -365,9 +365,12 @@ def validate_inputs(spark: SparkSession, root: str, store: VersionedStore | None
     """Sources that cannot be used; ``reject_counts`` in the store counts them by kind and reason."""
     t = _t(spark, root)
     store = store or VersionedStore(spark, new_run_dir(spark, "input-checks"))
-    version = store.publish({"rejects": vld.validate_inputs(t.arrivals, t.cells, t.rates)})
-    rejects = store.read("rejects", version)
-    store.publish({"reject_counts": rejects.groupBy("kind", "reason").agg(F.count(F.lit(1)).alias("sources"))})
+    version, found = store.next_version(), vld.validate_inputs(t.arrivals, t.cells, t.rates)
+    store.new_attempt()
+    store.write_files({"rejects": found}, version)
+    rejects = spark.read.schema(found.schema).parquet(store.table_dir("rejects", version))
+    store.write_files({"reject_counts": rejects.groupBy("kind", "reason").agg(F.count(F.lit(1)).alias("sources"))}, version)
+    store.commit(version, ["rejects", "reject_counts"], note="input checks")
     return rejects
 
 
