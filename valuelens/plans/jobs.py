@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from valuelens.operators import accuracy as acc
 from valuelens.operators import estimates as est
 from valuelens.operators import history as hist
+from valuelens.operators import peers
 from valuelens.operators import premiums as prem
 from valuelens.operators import revisions as rev
 from valuelens.operators import sheets as sh
@@ -130,6 +131,10 @@ def fundamental_ratios(spark: SparkSession, root: str) -> DataFrame:
     return prem.fundamental_ratios(_t(spark, root).history)
 
 
+def index_peers(spark: SparkSession, root: str) -> DataFrame:
+    return peers.index_peers(_t(spark, root).history)
+
+
 def valuation_panel(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return val.valuation_panel(t.history, t.estimates)
