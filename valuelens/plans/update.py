@@ -45,7 +45,7 @@ LEDGER_COLUMNS = ["entity", "file", "file_date", "yr_qtr", "used", "recorded_at"
 OUTCOME_COLUMNS = ["entity", "file", "file_date", "yr_qtr", "outcome", "reason"]
 #: Tables a run publishes together, before the ledger.
 RUN_TABLES = ("quarterly_history", "estimate_vintages", "sector_panel", "rejects",
-              "vintage_mismatch", "run_summary", "archive")
+              "vintage_mismatch", "run_summary")
 
 
 def empty(spark: SparkSession, name: str) -> DataFrame:
@@ -215,7 +215,8 @@ def run_update(store: VersionedStore, arrivals: DataFrame, cells: DataFrame, rat
                entity_info: DataFrame, initial: Tables | None = None,
                version: int | None = None, recorded_at: dt.datetime | None = None,
                state: StoredState | None = None, guarded: bool = False,
-               rejected: DataFrame | None = None, even_idle: bool = False) -> int | None:
+               rejected: DataFrame | None = None, even_idle: bool = False,
+               copy_cells: bool = True) -> int | None:
     """One update run into ``store``; returns the ledger's version, or None when idle.
 
     Does nothing when there is no valid new workbook or no rate series. With an
@@ -226,7 +227,8 @@ def run_update(store: VersionedStore, arrivals: DataFrame, cells: DataFrame, rat
     ``guarded`` refuses workbooks with fewer quarters than are stored (see
     :func:`history_guard`); they stay in the ledger and are reported as rejects.
     ``rejected`` adds sources that were turned down before the run. ``even_idle``
-    publishes all tables also when there is nothing new or no rate.
+    publishes all tables also when there is nothing new or no rate. Without
+    ``copy_cells`` the cells are parsed where they are and not archived again.
     """
     store.new_attempt()
     if version is None:
@@ -239,11 +241,12 @@ def run_update(store: VersionedStore, arrivals: DataFrame, cells: DataFrame, rat
     spark = store.spark
     store.write_files({"new_files": found}, version)
     fresh = spark.read.schema(found.schema).parquet(store.table_dir("new_files", version))
-    # The new files' cells are copied once into the version (the archive); the
-    # checks and every parse read that copy, so the full cell table is scanned
-    # once per run, filtered by a semi join on the (small) set of new files.
-    store.write_files({"archive": cells.join(fresh.select("file"), "file", "left_semi")}, version)
-    archived = spark.read.parquet(store.table_dir("archive", version))
+    archived = cells.join(fresh.select("file"), "file", "left_semi")
+    if copy_cells:
+        # The checks and every parse read the copy, so the full cell table is scanned
+        # once per run, filtered by a semi join on the (small) set of new files.
+        store.write_files({"archive": archived}, version)
+        cells = archived = spark.read.parquet(store.table_dir("archive", version))
     store.write_files({"intake": workbook_checks(fresh, archived)}, version)
     checked = spark.read.parquet(store.table_dir("intake", version))
     won = winners(state.ledger, checked)
@@ -253,7 +256,7 @@ def run_update(store: VersionedStore, arrivals: DataFrame, cells: DataFrame, rat
     def stage(name: str, df: DataFrame) -> DataFrame:
         store.write_files({name: df}, version)
         return spark.read.schema(df.schema).parquet(store.table_dir(name, version))
-    r = refresh(to_read, archived, rate_obs, entity_info, state.history, state.estimates,
+    r = refresh(to_read, cells, rate_obs, entity_info, state.history, state.estimates,
                 state.sectors, stage, guarded)
     turned_down = rejects_table(checked, rate_obs)
     if guarded:
@@ -267,7 +270,7 @@ def run_update(store: VersionedStore, arrivals: DataFrame, cells: DataFrame, rat
                       version, partition_by={"estimate_vintages": ["vintage"]})
     store.commit(version, ["new_files", "intake", "to_read", "newest", "history_load",
                            "estimates_load", "sectors_load", *(["history_guard"] if guarded else []),
-                           *RUN_TABLES], note="update")
+                           *RUN_TABLES, *(["archive"] if copy_cells else [])], note="update")
     store.publish({"ledger": new_ledger(state.ledger, checked, won, now)}, version=version + 1,
                   note="ledger")
     return version + 1
@@ -283,7 +286,8 @@ def rebuild(store: VersionedStore, arrivals: DataFrame, cells: DataFrame, rate_o
     """Reinitialise every stored table from all archived workbooks with an empty ledger.
 
     The tables being replaced are first published as their own version, so
-    they stay readable as the previous version.
+    they stay readable as the previous version. Nearly all cells are read, so
+    they are parsed in place: a rebuild writes only its results and loads.
     """
     spark = store.spark
     if current is not None:
@@ -294,7 +298,8 @@ def rebuild(store: VersionedStore, arrivals: DataFrame, cells: DataFrame, rate_o
     blank = StoredState(with_outcomes(empty(spark, "ledger_entries")),
                         empty(spark, "quarterly_history"), empty(spark, "estimate_vintages"),
                         empty(spark, "sector_panel"))
-    return run_update(store, arrivals, cells, rate_obs, entity_info, state=blank, even_idle=True)
+    return run_update(store, arrivals, cells, rate_obs, entity_info, state=blank, even_idle=True,
+                      copy_cells=False)
 
 
 def update_from_workbooks(store: VersionedStore, folder: str, rate_folder: str, entity_info: DataFrame,
