@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from valuelens.llm import (byte_repeats, components, contamination, lines, packing, quality, scoring,
                            sharding, shingle_join, token_files, word_repeats)
+from valuelens.llm.repeats import Runs, narrowed
 
 SCHEMA = "doc_id long, text string, source string, block string, length string"
 
@@ -217,3 +218,20 @@ def test_line_dedup_keeps_columns_of_any_name(spark):
                                  "doc_id long, text string, _key string, _lines string")
     got = {r.doc_id: tuple(r)[1:] for r in lines.drop_repeated_lines(docs).collect()}
     assert got == {1: (passage, "x", "y", 0), 2: ("own", "z", None, 3), 3: (None, None, None, 0)}
+
+
+def test_runs_keep_only_the_windows_that_repeat():
+    runs = Runs(*map(np.array, ([10, 20, 30], [13, 22, 34], [7, 8, 9], [0, 0, 1])))
+    kept = narrowed(runs, np.array([1, 0, 1, 1, 1, 0, 1, 1, 0], bool))
+    assert [c.tolist() for c in (kept.first, kept.end, kept.key, kept.doc)] == [
+        [10, 12, 20, 31], [11, 13, 22, 33], [7, 7, 8, 9], [0, 0, 0, 1]]
+
+
+def test_surroundings_of_a_popular_passage_are_kept(spark):
+    """Made-up texts: all share one passage, between words of their own."""
+    passage = "this passage stands in every one of these made-up texts, word for word"
+    rows = [(i, f"{i * 7919 % 10007} begins it. {passage}. {i * 104729 % 99991} ends it.") for i in range(300)]
+    got = {r.doc_id: r for r in byte_repeats.drop_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string"), 50, 2000).collect()}
+    assert got[0].n_removed == 0
+    assert all(got[i].n_spans == 1 and got[i].n_removed >= len(passage) and str(i * 7919 % 10007).encode() in got[i].kept
+               for i in range(1, 300))

@@ -149,6 +149,6 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 50, block_bytes: int = 4
             "kept": pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(at) - 1, [
                 None, pa.py_buffer(at), pa.py_buffer(kept)]).cast(pa.binary())})
 
-    return Finder(read, ask, answer).search(
+    return Finder(read, ask, answer, sift=True).search(
         docs, result, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary",
         block_bytes)

@@ -1,7 +1,7 @@
 """Text that earlier documents already have, found by exchanging short keys between blocks of documents.
 
 Documents are dealt into blocks that one task can hold. A block asks about its
-content in three rounds, and the tasks that answer see only keys from all blocks:
+content in rounds, and the tasks that answer see only keys from all blocks:
 
 1. Is this long stretch (cut where the content says so) also in an earlier
    document? Most copied text is settled here.
@@ -9,6 +9,10 @@ content in three rounds, and the tasks that answer see only keys from all blocks
    in two documents or more?
 3. Which whole windows behind those keys started in an earlier document?
 
+A search that sends text in the third round first asks, by hashes alone, which of
+those windows occur in two documents or more. What surrounds a popular passage
+differs between documents, so it stays where it is.
+
 Within a block each key is sent once, however many documents share it, so no
 task gathers a popular passage. The documents cross the network once: every
 round reads the same shuffled blocks. What a round settled travels along with
@@ -31,8 +35,8 @@ from valuelens.llm.text import covered, mixed
 MESSAGE = pa.schema([("block", pa.int32()), ("bucket", pa.int32()), ("kind", pa.int32()),
                      ("a", pa.binary()), ("b", pa.binary()), ("c", pa.binary()), ("d", pa.binary())])
 _MESSAGE = "block int, bucket int, kind int, a binary, b binary, c binary, d binary"
-#: What a message holds: an open question, or what rounds 1, 2 and 3 settled.
-ASK, STRETCHES, KEYS, SPANS = range(4)
+#: What a message holds: an open question, or what the rounds settled.
+ASK, STRETCHES, KEYS, SPANS, WINDOWS = range(5)
 _SLICE = 1 << 20
 
 
@@ -58,6 +62,22 @@ class Runs:
     doc: np.ndarray  # the document's number in its block
 
 
+def single_windows(runs: Runs) -> tuple[np.ndarray, np.ndarray]:
+    """Every window of the runs: where it starts, and the number of its run."""
+    n = runs.end - runs.first
+    start = np.repeat(runs.first - np.cumsum(n) + n, n) + np.arange(n.sum())
+    return start, np.repeat(np.arange(len(n)), n)
+
+
+def narrowed(runs: Runs, keep: np.ndarray) -> Runs:
+    """The runs' parts whose windows, in the order of ``single_windows``, are all to be kept."""
+    start, of = single_windows(runs)
+    follows = np.zeros(len(start) + 1, dtype=bool)
+    follows[1:-1] = keep[1:] & keep[:-1] & (of[1:] == of[:-1])
+    head = np.flatnonzero(keep & ~follows[:-1])
+    return Runs(start[head], start[keep & ~follows[1:]] + 1, runs.key[of[head]], runs.doc[of[head]])
+
+
 def sliding_min(values: np.ndarray, size: int) -> np.ndarray:
     """The smallest of each ``size`` neighbouring values."""
     done = 1
@@ -154,12 +174,14 @@ class Finder:
 
     ``ask_windows`` gets the runs that may hold repeated windows and returns
     question rows and the spans already known; ``answer_windows`` answers all
-    blocks' rows of a bucket with spans.
+    blocks' rows of a bucket with spans. With ``sift``, only runs of windows that
+    occur in two documents or more reach ``ask_windows``.
     """
 
     read: Callable[[pa.Table], Sequence]
     ask_windows: Callable[[int, int, Sequence, Runs], list[tuple]]
     answer_windows: Callable[[pa.Table], list[tuple]]
+    sift: bool = False
 
     def _block(self, table: pa.Table) -> tuple[int, Sequence, Runs]:
         table = table.sort_by([("doc_id", "ascending")])
@@ -223,31 +245,61 @@ class Finder:
         return run
 
     @staticmethod
-    def answer_keys(table: pa.Table) -> pa.Table:
+    def answer_keys(table: pa.Table, kind: int = KEYS) -> pa.Table:
+        """Which keys two documents or more have; hashes of windows come as 32 bits, other keys as 64."""
         rows = table.to_pylist()
         asked = [r for r in rows if r["kind"] == ASK]
         done = [tuple(r.values()) for r in rows if r["kind"] != ASK]
         if asked:
-            keys = [np.frombuffer(r["a"], np.uint64) for r in asked]
+            keys = [np.frombuffer(r["a"], np.uint32 if kind == WINDOWS else np.uint64) for r in asked]
             shared = np.concatenate([np.unpackbits(np.frombuffer(r["b"], np.uint8), count=len(k))
                                      for r, k in zip(asked, keys)])
             _, code, count = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
             shared = (count + np.bincount(code, shared) > 1)[code]
             at = np.cumsum([0, *map(len, keys)])
-            done += [message(r["block"], r["bucket"], KEYS, np.packbits(shared[a:b]))
+            done += [message(r["block"], r["bucket"], kind, np.packbits(shared[a:b]))
                      for r, a, b in zip(asked, at, at[1:])]
         return messages(done)
 
+    def _shared_runs(self, seq: Sequence, runs: Runs, buckets: int, answers: pa.Table):
+        """Runs whose key two documents or more have, and the spans of later stretches."""
+        left, _, starts, ends = self._open_runs(seq, runs, buckets, answers, settled=True)
+        keys, _ = _distinct_keys(left)
+        shared = settled_bits(answers, KEYS, np.diff(bucket_bounds(keys, buckets)))
+        keep = shared[np.searchsorted(keys, left.key)] if len(keys) else np.zeros(0, bool)
+        return Runs(left.first[keep], left.end[keep], left.key[keep], left.doc[keep]), starts, ends
+
+    @staticmethod
+    def _window_hashes(seq: Sequence, runs: Runs) -> Runs:
+        """Each window of the runs as a run of its own, with the hash of its whole content as key."""
+        start, of = single_windows(runs)
+        return Runs(start, start, seq.gram(seq.symbols, seq.window)[start], runs.doc[of])
+
+    def ask_repeats(self, buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        def run(table: pa.Table, answers: pa.Table) -> pa.Table:
+            if not len(table):
+                return messages([])
+            block, seq, runs = self._block(table)
+            keys, shared = _distinct_keys(self._window_hashes(seq, self._shared_runs(seq, runs, buckets, answers)[0]))
+            at = bucket_bounds(keys, buckets)
+            # A bucket fixes the upper bits. Should the lower half of two hashes agree by
+            # chance, a window too many is compared in full.
+            return messages([tuple(r.values()) for r in answers.to_pylist()] + [
+                message(block, i, ASK, keys[a:b].astype(np.uint32), np.packbits(shared[a:b]))
+                for i, (a, b) in enumerate(zip(at, at[1:])) if b > a])
+        return run
+
     def ask_spans(self, buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         def run(table: pa.Table, answers: pa.Table) -> pa.Table:
             if not len(table):
                 return messages([])
             block, seq, runs = self._block(table)
-            left, _, starts, ends = self._open_runs(seq, runs, buckets, answers, settled=True)
-            keys, _ = _distinct_keys(left)
-            shared = settled_bits(answers, KEYS, np.diff(bucket_bounds(keys, buckets)))
-            keep = shared[np.searchsorted(keys, left.key)] if len(keys) else np.zeros(0, bool)
-            left = Runs(left.first[keep], left.end[keep], left.key[keep], left.doc[keep])
+            left, starts, ends = self._shared_runs(seq, runs, buckets, answers)
+            if self.sift:
+                windows = self._window_hashes(seq, left)
+                keys = np.unique(windows.key)
+                again = settled_bits(answers, WINDOWS, np.diff(bucket_bounds(keys, buckets)))
+                left = narrowed(left, again[np.searchsorted(keys, windows.key)])
             return messages([message(block, block, SPANS, starts, ends),
                              *self.ask_windows(block, buckets, seq, left)])
         return run
@@ -282,6 +334,8 @@ class Finder:
         stretches = answered(blocks.groupBy("block").applyInArrow(self.ask_stretches(n), _MESSAGE),
                              self.answer_stretches)
         keys = answered(with_blocks(stretches, self.ask_keys(n)), self.answer_keys)
+        if self.sift:
+            keys = answered(with_blocks(keys, self.ask_repeats(n)), lambda table: self.answer_keys(table, WINDOWS))
         spans = answered(with_blocks(keys, self.ask_spans(n)), self.answer_spans)
         return with_blocks(spans, finish, schema)
 

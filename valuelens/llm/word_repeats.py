@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from valuelens.llm.repeats import (ASK, SPANS, Finder, Runs, Sequence, by_bucket, local_leaders,
-                                   message, smallest_doc)
+                                   message, single_windows, smallest_doc)
 from valuelens.llm.text import Texts, hash_runs, hash_words, split_words
 
 
@@ -22,15 +22,14 @@ def _extended(seq: Sequence, runs: Runs) -> tuple[np.ndarray, np.ndarray, np.nda
     A window's hash joins those of its two halves, which overlap by a word if
     its length is odd.
     """
-    n = runs.end - runs.first
-    start = np.repeat(runs.first - np.cumsum(n) + n, n) + np.arange(n.sum())
+    start, of = single_windows(runs)
     half = (seq.window + 1) // 2
     pairs = np.empty((len(start), 2), dtype=np.uint64)
     for seed in (0, 1):
         halves = hash_runs(seq.symbols, half, seed)
         pairs[:, seed] = hash_runs(np.stack([halves[start], halves[start + seq.window - half]], 1).reshape(-1),
                                    2, seed)[::2] if len(start) else 0
-    return start, pairs, seq.doc_ids[np.repeat(runs.doc, n)]
+    return start, pairs, seq.doc_ids[runs.doc[of]]
 
 
 def drop_repeated_words(docs: DataFrame, window: int = 13, block_bytes: int = 4 << 20) -> DataFrame:
