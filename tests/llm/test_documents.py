@@ -231,7 +231,8 @@ def test_surroundings_of_a_popular_passage_are_kept(spark):
     """Made-up texts: all share one passage, between words of their own."""
     passage = "this passage stands in every one of these made-up texts, word for word"
     rows = [(i, f"{i * 7919 % 10007} begins it. {passage}. {i * 104729 % 99991} ends it.") for i in range(300)]
-    got = {r.doc_id: r for r in byte_repeats.drop_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string"), 50, 2000).collect()}
-    assert got[0].n_removed == 0
-    assert all(got[i].n_spans == 1 and got[i].n_removed >= len(passage) and str(i * 7919 % 10007).encode() in got[i].kept
-               for i in range(1, 300))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in byte_repeats.drop_repeated_bytes(docs, 50, 2000).collect()}
+    for (key, _), (data, gone) in zip(rows, _later([text.encode() for _, text in rows], 50), strict=True):
+        assert bytes(got[key].kept) == bytes(b for b, x in zip(data, gone) if not x)
+        assert got[key].n_removed >= len(passage) * (key > 0)

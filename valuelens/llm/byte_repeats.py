@@ -112,11 +112,6 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 50, block_bytes: int = 4
         windows = size - length + 1
         piece = np.repeat(np.arange(len(size)), windows)
         at = np.repeat(bounds[:-1] - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
-        _, code, count = np.unique(hash_bytes(data, length)[at], return_inverse=True, return_counts=True)
-        again = count[code] > 1
-        at, piece = at[again], piece[again]
-        if not len(at):
-            return []
         order, common = suffix_array(data, at, bounds[piece + 1])
         at, piece = at[order], piece[order]
         inner = at > bounds[piece]

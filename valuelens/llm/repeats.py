@@ -38,6 +38,7 @@ _MESSAGE = "block int, bucket int, kind int, a binary, b binary, c binary, d bin
 #: What a message holds: an open question, or what the rounds settled.
 ASK, STRETCHES, KEYS, SPANS, WINDOWS = range(5)
 _SLICE = 1 << 20
+_PART = 1 << 15
 
 
 @dataclass
@@ -296,10 +297,9 @@ class Finder:
             block, seq, runs = self._block(table)
             left, starts, ends = self._shared_runs(seq, runs, buckets, answers)
             if self.sift:
-                windows = self._window_hashes(seq, left)
-                keys = np.unique(windows.key)
+                keys, code = np.unique(self._window_hashes(seq, left).key, return_inverse=True)
                 again = settled_bits(answers, WINDOWS, np.diff(bucket_bounds(keys, buckets)))
-                left = narrowed(left, again[np.searchsorted(keys, windows.key)])
+                left = narrowed(left, again[code])
             return messages([message(block, block, SPANS, starts, ends),
                              *self.ask_windows(block, buckets, seq, left)])
         return run
@@ -343,8 +343,9 @@ class Finder:
 def _distinct_keys(runs: Runs) -> tuple[np.ndarray, np.ndarray]:
     """Ascending keys, and whether two documents or more have each."""
     order = np.argsort(runs.key, kind="stable")  # documents stay in order
-    keys, first = np.unique(runs.key[order], return_index=True)
-    doc = runs.doc[order]
+    keys, doc = runs.key[order], runs.doc[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    keys = keys[first]
     last = np.append(first[1:], len(order)) - 1
     return keys, doc[first] != doc[last] if len(keys) else np.zeros(0, bool)
 
@@ -362,10 +363,13 @@ def by_bucket(key: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_bytes(data: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of each run of ``length`` (at least 8) neighbouring bytes."""
-    n = max(0, len(data) - length + 1)
-    if not n:
-        return np.zeros(0, np.uint64)
-    eight = data.astype(np.uint64)
+    # Parts of this size stay in the processor's cache.
+    parts = [_hash_part(data[at:at + _PART + length - 1], length) for at in range(0, len(data) - length + 1, _PART)]
+    return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
+
+
+def _hash_part(data: np.ndarray, length: int) -> np.ndarray:
+    n, eight = len(data) - length + 1, data.astype(np.uint64)
     for step in (1, 2, 4):
         eight = eight[:-step] | eight[step:] << np.uint64(8 * step)
     out, factor = np.zeros(n, np.uint64), 0x9E3779B97F4A7C15
