@@ -47,6 +47,16 @@ def _later(sequences, size):
         yield sequence, gone
 
 
+@pytest.mark.parametrize("length", [8, 33, 50])
+def test_suffixes_are_ordered_by_their_first_bytes(length):
+    data = np.frombuffer(b"banana " * 40 + bytes(range(200, 256)) * 2 + b"bandana" * 20, np.uint8)
+    starts = np.arange(len(data) - length + 1)[::-1]
+    order, new = byte_repeats.suffix_array(data, starts, length)
+    ranked = [data[i:i + length].tobytes() for i in starts[order]]
+    assert sorted(order) == list(range(len(starts))) and ranked == sorted(ranked)
+    assert new.tolist() == [True] + [a != b for a, b in zip(ranked, ranked[1:])]
+
+
 @pytest.mark.parametrize("block_bytes", [2_000, 4 << 20])
 def test_repeated_words_and_bytes_match_brute_force(docs, rows, block_bytes):
     got = {r.doc_id: r for r in word_repeats.drop_repeated_words(docs, 13, block_bytes).collect()}

@@ -1,15 +1,12 @@
 """Removal of long byte strings that earlier documents have, by suffix arrays.
 
-The common-prefix intervals of a suffix array form a tree. Scanning it with a
-stack gives each repeated string with all its occurrences; a string whose
-occurrences all have the same byte before them is part of a longer one and is
-passed over.
+In a suffix array, all occurrences of a string stand next to each other. Those
+that begin with the same bytes are compared by document: all but the earliest
+document's go.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -23,45 +20,26 @@ _SHORT = 25
 _RUN = 32
 
 
-def suffix_array(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the strings ``data[start:end]``, and the common prefix of each with the one before."""
-    size = ends - starts
-    width = -(-int(size.max()) // 8) * 8
-    padded = np.append(data, np.zeros(width, np.uint8))
-    text = np.lib.stride_tricks.sliding_window_view(padded, width)[starts]
-    text[np.arange(width) >= size[:, None]] = 0
-    columns = text.view(">u8")
-    order = np.lexsort((size, *columns.T[::-1]))
-    text = text[order]
-    same = np.concatenate([text[1:] == text[:-1], np.zeros((len(order) - 1, 1), bool)], axis=1)
-    common = np.minimum(same.argmin(axis=1), np.minimum(size[order][1:], size[order][:-1]))
-    return order, np.concatenate([[0], common])
-
-
-def maximal_repeats(common: np.ndarray, before: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
-    """Maximal repeats of at least ``least`` bytes: first and end in the suffix array, and length.
+def suffix_array(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the suffixes at ``starts`` by their first ``length`` bytes (at least 8, all within ``data``).
 
-    ``common`` and ``before`` are the common prefixes and the byte before each
-    suffix, in the order of the suffix array; a negative byte differs from all.
+    The second array tells which suffixes, in that order, begin otherwise than the one before.
     """
-    stack: list[list[int]] = []  # length, first suffix, the byte before all of them or -1 if they differ
-    values = common.tolist() + [0]
-    left = before.tolist()
-    for i in range(1, len(values)):
-        depth, first, byte = values[i], i - 1, left[i - 1]
-        if depth < least and not stack:
-            continue
-        while stack and stack[-1][0] > depth:
-            length, first, held = stack.pop()
-            byte = held if held == byte else -1
-            if byte < 0:
-                yield first, i, length
-        if depth >= least:
-            if stack and stack[-1][0] == depth:
-                if stack[-1][2] != byte:
-                    stack[-1][2] = -1
-            else:
-                stack.append([depth, first, byte])
+    padded = np.append(data, np.zeros(7, np.uint8))
+    eight = np.lib.stride_tricks.sliding_window_view(padded, 8).copy().view(">u8").ravel().astype(np.uint64)
+    key, done = eight[starts], 8
+    order = np.argsort(key)
+    ranked = key[order]
+    while True:
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = ranked[1:] != ranked[:-1]
+        if done == length:
+            return order, new
+        # Suffixes that agree so far share a rank; the next four bytes tell them apart.
+        done = min(done + 4, length)
+        key = np.cumsum(new).astype(np.uint64) << np.uint64(32) | eight[starts[order] + done - 4] >> np.uint64(32)
+        again = np.argsort(key)
+        order, ranked = order[again], key[again]
 
 
 def drop_repeated_bytes(docs: DataFrame, length: int = 50, block_bytes: int = 4 << 20) -> DataFrame:
@@ -80,7 +58,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 50, block_bytes: int = 4
         return Sequence(texts.data, texts.bounds, table["doc_id"].to_numpy(), length, _SHORT, hash_bytes)
 
     def ask(block: int, buckets: int, seq: Sequence, runs: Runs) -> list[tuple]:
-        # Text that repeats itself makes long runs; cut, no suffix compared is long.
+        # Text that repeats itself makes long runs; cut, their parts recur and are sent once.
         parts = -(-(runs.end - runs.first) // _RUN)
         of = np.repeat(np.arange(len(parts)), parts)
         first = runs.first[of] + _RUN * (np.arange(len(of)) - np.repeat(np.cumsum(parts) - parts, parts))
@@ -107,27 +85,23 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 50, block_bytes: int = 4
         data = np.frombuffer(b"".join(r["a"] for r in rows), np.uint8)
         doc, place = (np.frombuffer(b"".join(r[c] for r in rows), np.int64) for c in "bc")
         size = np.frombuffer(b"".join(r["d"] for r in rows), np.int32).astype(np.int64)
-        block = np.repeat([r["block"] for r in rows], [len(r["b"]) // 8 for r in rows])
         bounds = np.concatenate([[0], np.cumsum(size)])
         windows = size - length + 1
         piece = np.repeat(np.arange(len(size)), windows)
         at = np.repeat(bounds[:-1] - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
-        order, common = suffix_array(data, at, bounds[piece + 1])
-        at, piece = at[order], piece[order]
-        inner = at > bounds[piece]
-        before = np.where(inner, data[at - 1].astype(np.int64), -1)
-        owner, start, found = doc[piece], place[piece] + at - bounds[piece], []
-        for first, end, size_ in maximal_repeats(common, before, length):
-            docs = owner[first:end]
-            later = np.flatnonzero(docs > docs.min()) + first
-            if len(later):
-                found.append((later, np.full(len(later), size_)))
-        if not found:
-            return []
-        later, long = map(np.concatenate, zip(*found))
-        home = block[piece[later]]
-        return [message(b, rows[0]["bucket"], SPANS, start[later[home == b]], (start[later] + long)[home == b])
-                for b in np.unique(home).tolist()]
+        order, new = suffix_array(data, at, length)
+        first, owner = np.flatnonzero(new), doc[piece]
+        earliest = np.minimum.reduceat(owner[order], first)
+        later = np.empty(len(at), dtype=bool)
+        later[order] = owner[order] > np.repeat(earliest, np.diff(np.append(first, len(at))))
+        # Neighbouring windows that are all to go make one span.
+        follows = np.zeros(len(at) + 1, dtype=bool)
+        follows[1:-1] = later[1:] & later[:-1] & (piece[1:] == piece[:-1])
+        start = place[piece] + at - bounds[piece]
+        head, tail = np.flatnonzero(later & ~follows[:-1]), np.flatnonzero(later & ~follows[1:])
+        parts = np.searchsorted(piece[head], np.cumsum([0, *[len(r["b"]) // 8 for r in rows]]))
+        return [message(r["block"], r["bucket"], SPANS, start[head[a:b]], start[tail[a:b]] + length)
+                for r, a, b in zip(rows, parts, parts[1:]) if b > a]
 
     def result(table: pa.Table, seq: Sequence, gone: np.ndarray) -> pa.Table:
         removed = np.concatenate([[0], np.cumsum(gone)])[seq.bounds]

@@ -342,12 +342,12 @@ class Finder:
 
 def _distinct_keys(runs: Runs) -> tuple[np.ndarray, np.ndarray]:
     """Ascending keys, and whether two documents or more have each."""
-    order = np.argsort(runs.key, kind="stable")  # documents stay in order
+    order = np.argsort(runs.key)
     keys, doc = runs.key[order], runs.doc[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
-    keys = keys[first]
-    last = np.append(first[1:], len(order)) - 1
-    return keys, doc[first] != doc[last] if len(keys) else np.zeros(0, bool)
+    if not len(first):
+        return keys, np.zeros(0, bool)
+    return keys[first], np.minimum.reduceat(doc, first) != np.maximum.reduceat(doc, first)
 
 
 def local_leaders(pairs: np.ndarray, docs: np.ndarray) -> np.ndarray:
