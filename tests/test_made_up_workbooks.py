@@ -4,6 +4,7 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from valuelens.operators import revisions as rev
 from valuelens.operators import sheets as sh
@@ -211,3 +212,19 @@ def test_rebuild_without_rates_or_usable_files(spark, cells):
     store = VersionedStore(spark, tempfile.mkdtemp(prefix="rebuild-"))
     upd.rebuild(store, arrivals.where("false"), cells, none, info)
     assert store.read("quarterly_history").count() == store.read("ledger").count() == 0
+
+
+def _most_rows_in_a_task(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+@pytest.fixture
+def many_files(spark, cells, monkeypatch):
+    """The cells of 60 copies of each made-up workbook, with room for few of them in a task."""
+    monkeypatch.setattr(sh, "CELLS_PER_TASK", 100)
+    return cells.crossJoin(spark.range(60)).withColumn("file", F.concat("id", F.lit("-"), "file")).drop("id")
+
+
+def test_more_sectors_are_parsed_by_more_tasks(many_files):
+    rows = sh.sector_measures(many_files)
+    assert rows.count() == 240 and _most_rows_in_a_task(rows) <= 40
