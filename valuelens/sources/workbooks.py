@@ -1,7 +1,7 @@
 """Decode .xlsx workbook files into the cell table, on the executors.
 
 Files are read with Spark's ``binaryFile`` source (whole files, packed into
-partitions by size) and decoded by ``mapInPandas``: each task unzips its
+partitions by size) and decoded by ``mapInArrow``: each task unzips its
 workbooks with the standard library and streams every sheet's XML, emitting
 one row per non-blank cell. Cached values are read (formulas are not
 evaluated). A file that cannot be decoded yields one row with ``error`` set
@@ -11,6 +11,7 @@ and no cell, so unreadable files are reported rather than failing the job.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import io
 import posixpath
 import re
@@ -18,7 +19,7 @@ import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,6 +44,7 @@ _EPOCH_1900 = dt.date(1899, 12, 30)
 _EPOCH_1904 = dt.date(1904, 1, 1)
 
 
+@functools.cache
 def _col_number(letters: str) -> int:
     n = 0
     for ch in letters:
@@ -98,22 +100,20 @@ class _Workbook:
 
     def cells(self, file: str) -> Iterator[tuple]:
         for name, path in self.sheets:
-            row = col = 0
+            row = 0
             with self.zf.open(path) as fh:
-                for event, el in ET.iterparse(fh, ("start", "end")):
-                    if event == "start":
-                        if el.tag == _M + "row":
-                            row, col = int(el.get("r", row + 1)), 0
+                for _, line in ET.iterparse(fh):
+                    if line.tag != _M + "row":
                         continue
-                    if el.tag != _M + "c":
-                        continue
-                    # A cell without a reference follows the one before it.
-                    m = _REF.fullmatch(el.get("r", ""))
-                    row, col = (int(m.group(2)), _col_number(m.group(1))) if m else (row, col + 1)
-                    out = self._cell(file, name, row, col, el)
-                    el.clear()
-                    if out is not None:
-                        yield out
+                    row, col = int(line.get("r", row + 1)), 0
+                    for el in line.iter(_M + "c"):
+                        # A cell without a reference follows the one before it.
+                        m = _REF.fullmatch(el.get("r", ""))
+                        row, col = (int(m.group(2)), _col_number(m.group(1))) if m else (row, col + 1)
+                        out = self._cell(file, name, row, col, el)
+                        if out is not None:
+                            yield out
+                    line.clear()
 
     def _cell(self, file: str, sheet: str, row: int, col: int, el) -> tuple | None:
         kind = el.get("t", "n")
@@ -138,16 +138,17 @@ class _Workbook:
         return file, sheet, row, col, None, num, None
 
 
-def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = [f.name for f in DECODED_SCHEMA.fields]
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):  # one workbook in memory at a time
-            file = posixpath.basename(str(path))
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    types = [pa.string(), pa.string(), pa.int32(), pa.int32(), pa.string(), pa.float64(), pa.date32(), pa.string()]
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):  # one workbook in memory at a time
+            file = posixpath.basename(path.as_py())
             try:
-                rows = [r + (None,) for r in _Workbook(bytes(content)).cells(file)]
+                rows = [r + (None,) for r in _Workbook(content.as_py()).cells(file)]
             except Exception as exc:
                 rows = [(file, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}")]
-            yield pd.DataFrame(rows, columns=cols).astype({"row": "Int32", "col": "Int32"})
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], DECODED_SCHEMA.names)
 
 
 def decode_workbooks(spark: SparkSession, path: str | list[str], glob: str = "*.xlsx",
@@ -156,7 +157,7 @@ def decode_workbooks(spark: SparkSession, path: str | list[str], glob: str = "*.
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", str(recursive).lower()).load(path)
              .select("path", "content"))
-    return files.mapInPandas(_decode, DECODED_SCHEMA)
+    return files.mapInArrow(_decode, DECODED_SCHEMA)
 
 
 def workbook_cells(decoded: DataFrame) -> DataFrame:
