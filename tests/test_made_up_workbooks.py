@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from valuelens.operators import history as hist
 from valuelens.operators import revisions as rev
 from valuelens.operators import sheets as sh
 from valuelens.plans import update as upd
@@ -228,3 +229,9 @@ def many_files(spark, cells, monkeypatch):
 def test_more_sectors_are_parsed_by_more_tasks(many_files):
     rows = sh.sector_measures(many_files)
     assert rows.count() == 240 and _most_rows_in_a_task(rows) <= 40
+
+
+def test_more_rows_are_enriched_by_more_tasks(spark, many_files):
+    rates, entities = (spark.createDataFrame([], SCHEMAS[t]) for t in ("rate_obs", "entity_info"))
+    rows = hist.enrich_workbooks(many_files, rates, entities)
+    assert rows.count() == 120 and _most_rows_in_a_task(rows) <= 20
