@@ -235,3 +235,8 @@ def test_more_rows_are_enriched_by_more_tasks(spark, many_files):
     rates, entities = (spark.createDataFrame([], SCHEMAS[t]) for t in ("rate_obs", "entity_info"))
     rows = hist.enrich_workbooks(many_files, rates, entities)
     assert rows.count() == 120 and _most_rows_in_a_task(rows) <= 20
+
+
+def test_more_actual_rows_are_parsed_by_more_tasks(many_files):
+    rows = sh.load_actuals(many_files)
+    assert rows.count() == 120 and _most_rows_in_a_task(rows) <= 20
