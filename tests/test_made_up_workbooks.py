@@ -240,3 +240,8 @@ def test_more_rows_are_enriched_by_more_tasks(spark, many_files):
 def test_more_actual_rows_are_parsed_by_more_tasks(many_files):
     rows = sh.load_actuals(many_files)
     assert rows.count() == 120 and _most_rows_in_a_task(rows) <= 20
+
+
+def test_more_provisional_rows_are_added_by_more_tasks(many_files):
+    rows = hist.append_provisional(many_files)
+    assert rows.count() == 240 and _most_rows_in_a_task(rows) <= 40
