@@ -245,3 +245,8 @@ def test_more_actual_rows_are_parsed_by_more_tasks(many_files):
 def test_more_provisional_rows_are_added_by_more_tasks(many_files):
     rows = hist.append_provisional(many_files)
     assert rows.count() == 240 and _most_rows_in_a_task(rows) <= 40
+
+
+def test_more_operating_sectors_are_parsed_by_more_tasks(many_files):
+    rows = sh.load_sectors(many_files)
+    assert rows.count() == 240 and _most_rows_in_a_task(rows) <= 40
