@@ -250,3 +250,17 @@ def test_more_provisional_rows_are_added_by_more_tasks(many_files):
 def test_more_operating_sectors_are_parsed_by_more_tasks(many_files):
     rows = sh.load_sectors(many_files)
     assert rows.count() == 240 and _most_rows_in_a_task(rows) <= 40
+
+
+@pytest.fixture
+def some_files(spark, cells, monkeypatch):
+    """The cells of 60 copies of each made-up workbook, for fewer tasks than Spark shuffles to by default."""
+    many = cells.crossJoin(spark.range(60)).withColumn("file", F.concat("id", F.lit("-"), "file")).drop("id")
+    monkeypatch.setattr(sh, "CELLS_PER_TASK", many.count() // 6)
+    return many
+
+
+def test_few_enriched_rows_stay_in_several_tasks(spark, some_files):
+    rates, entities = (spark.createDataFrame([], SCHEMAS[t]) for t in ("rate_obs", "entity_info"))
+    rows = hist.enrich_workbooks(some_files, rates, entities)
+    assert rows.count() == 120 and _most_rows_in_a_task(rows) <= 120 // 2
