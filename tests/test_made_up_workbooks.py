@@ -270,3 +270,8 @@ def test_few_rows_for_gaps_stay_in_several_tasks(spark, some_files):
     rates, entities = (spark.createDataFrame([], SCHEMAS[t]) for t in ("rate_obs", "entity_info"))
     rows = hist.enrich_workbooks(some_files, rates, entities).where("op_eps is not null")
     assert rows.count() == 120 and _most_rows_in_a_task(rows) <= 120 // 2
+
+
+def test_few_actual_rows_stay_in_several_tasks(some_files):
+    rows = sh.load_actuals(some_files)
+    assert rows.count() == 120 and _most_rows_in_a_task(rows) <= 120 // 2
