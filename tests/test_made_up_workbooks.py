@@ -275,3 +275,8 @@ def test_few_rows_for_gaps_stay_in_several_tasks(spark, some_files):
 def test_few_actual_rows_stay_in_several_tasks(some_files):
     rows = sh.load_actuals(some_files)
     assert rows.count() == 120 and _most_rows_in_a_task(rows) <= 120 // 2
+
+
+def test_few_provisional_rows_stay_in_several_tasks(some_files):
+    rows = hist.append_provisional(some_files)
+    assert rows.count() == 240 and _most_rows_in_a_task(rows) <= 240 // 2
