@@ -280,3 +280,8 @@ def test_few_actual_rows_stay_in_several_tasks(some_files):
 def test_few_provisional_rows_stay_in_several_tasks(some_files):
     rows = hist.append_provisional(some_files)
     assert rows.count() == 240 and _most_rows_in_a_task(rows) <= 240 // 2
+
+
+def test_few_operating_sectors_stay_in_several_tasks(some_files):
+    rows = sh.load_sectors(some_files)
+    assert rows.count() == 240 and _most_rows_in_a_task(rows) <= 240 // 2
