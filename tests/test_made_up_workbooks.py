@@ -1,6 +1,7 @@
 """Parsers and what builds on them, against results worked out by hand. All workbooks are made up for the tests."""
 
 import datetime as dt
+import re
 import tempfile
 
 import pytest
@@ -285,3 +286,25 @@ def test_few_provisional_rows_stay_in_several_tasks(some_files):
 def test_few_operating_sectors_stay_in_several_tasks(some_files):
     rows = sh.load_sectors(some_files)
     assert rows.count() == 240 and _most_rows_in_a_task(rows) <= 240 // 2
+
+
+def _tasks_fed_by_the_table(df):
+    """To how many tasks the cells go straight from the table; for over 200 Spark gathers them in memory first."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return int(re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan)[-1])
+
+
+@pytest.fixture
+def very_many_files(many_files, monkeypatch):
+    """Cells for more tasks than Spark can send them to without gathering them."""
+    monkeypatch.setattr(sh, "CELLS_PER_TASK", many_files.count() // 250)
+    return many_files
+
+
+def test_cells_for_gaps_are_not_gathered_when_read(spark, very_many_files):
+    blank = dict.fromkeys(HISTORY_COLUMNS)
+    stored = blank | {"entity": "0-IX-A", "yr_qtr": "2023-Q4", "date": D(2023, 12, 31), "price": 470.0, "op_eps": 9.0}
+    rates, entities = (spark.createDataFrame([], SCHEMAS[t]) for t in ("rate_obs", "entity_info"))
+    rows = rev.backfill_history(spark.createDataFrame([tuple(stored.values())], SCHEMAS["quarterly_history"]),
+                                very_many_files, rates, entities)
+    assert _tasks_fed_by_the_table(rows) <= 200 and rows.first().op_eps_12m == 35.0
