@@ -308,3 +308,9 @@ def test_cells_for_gaps_are_not_gathered_when_read(spark, very_many_files):
     rows = rev.backfill_history(spark.createDataFrame([tuple(stored.values())], SCHEMAS["quarterly_history"]),
                                 very_many_files, rates, entities)
     assert _tasks_fed_by_the_table(rows) <= 200 and rows.first().op_eps_12m == 35.0
+
+
+def test_revised_cells_are_not_gathered_when_read(spark, very_many_files):
+    history = spark.createDataFrame([("0-IX-A", "2023-Q4", 5.5, None)], "entity string, yr_qtr string, op_eps double, rep_eps double")
+    rows = rev.actual_revisions(very_many_files, history)
+    assert _tasks_fed_by_the_table(rows) <= 200 and rows.where("stored_eps = 5.5").count() == 1
