@@ -314,3 +314,8 @@ def test_revised_cells_are_not_gathered_when_read(spark, very_many_files):
     history = spark.createDataFrame([("0-IX-A", "2023-Q4", 5.5, None)], "entity string, yr_qtr string, op_eps double, rep_eps double")
     rows = rev.actual_revisions(very_many_files, history)
     assert _tasks_fed_by_the_table(rows) <= 200 and rows.where("stored_eps = 5.5").count() == 1
+
+
+def test_actual_cells_are_not_gathered_when_read(very_many_files):
+    rows = sh.load_actuals(very_many_files)
+    assert _tasks_fed_by_the_table(rows) <= 200 and rows.count() == 120
