@@ -319,3 +319,8 @@ def test_revised_cells_are_not_gathered_when_read(spark, very_many_files):
 def test_actual_cells_are_not_gathered_when_read(very_many_files):
     rows = sh.load_actuals(very_many_files)
     assert _tasks_fed_by_the_table(rows) <= 200 and rows.count() == 120
+
+
+def test_provisional_cells_are_not_gathered_when_read(very_many_files):
+    rows = hist.append_provisional(very_many_files)
+    assert _tasks_fed_by_the_table(rows) <= 200 and rows.count() == 240
