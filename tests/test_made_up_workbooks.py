@@ -324,3 +324,8 @@ def test_actual_cells_are_not_gathered_when_read(very_many_files):
 def test_provisional_cells_are_not_gathered_when_read(very_many_files):
     rows = hist.append_provisional(very_many_files)
     assert _tasks_fed_by_the_table(rows) <= 200 and rows.count() == 240
+
+
+def test_operating_sector_cells_are_not_gathered_when_read(very_many_files):
+    rows = sh.load_sectors(very_many_files)
+    assert _tasks_fed_by_the_table(rows) <= 200 and rows.count() == 240
